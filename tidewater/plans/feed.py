@@ -215,9 +215,6 @@ f AS (SELECT tick, coalesce(n, 0)::BIGINT AS n FROM ticks LEFT JOIN c USING (tic
 SELECT tick, n, (sum(n) OVER (ORDER BY tick))::BIGINT AS total FROM f
 """
 
-FEED_RESUME_COUNT_SQL = f"""WITH {_RULES_SQL}
-SELECT tick, count(*) AS n FROM records WHERE is_new GROUP BY tick
-"""
 
 
 def feed_tick_value_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -498,29 +495,13 @@ STREAM_WATCH_KEY_SQL = f"""WITH {_RULES_SQL}
 SELECT tick, file_name, line_no, value FROM records WHERE is_new AND reason IS NULL AND key = 'Key_40'
 """
 
-STREAM_LINES_SQL = f"""WITH {_RULES_SQL}
-SELECT tick, file_name, line_no, line FROM records WHERE is_new
-"""
 
-FEED_INGEST_SQL = f"""WITH {_RULES_SQL}
-SELECT tick, file_name, line_no, key, category, value FROM records WHERE is_new AND reason IS NULL
-"""
 
 STREAM_NEW_FILES_SQL = f"""WITH {_RULES_SQL}
 SELECT file_name, min(tick) AS tick, count(*) AS n_lines FROM records WHERE is_new GROUP BY file_name
 """
 
-FEED_KEY_RUNNING_COUNT_SQL = f"""WITH {_RULES_SQL}
-SELECT tick, file_name, line_no, key,
-       row_number() OVER (PARTITION BY key ORDER BY modified_at, file_name, line_no) AS n
-FROM records WHERE is_new AND reason IS NULL
-"""
 
-FEED_RUNNING_CATEGORY_COUNT_SQL = f"""WITH {_RULES_SQL}
-SELECT tick, file_name, line_no, category,
-       row_number() OVER (PARTITION BY category ORDER BY modified_at, file_name, line_no) AS n
-FROM records WHERE is_new AND reason IS NULL
-"""
 
 PUBLISH_FEED_SQL = f"""WITH {_RULES_SQL}
 SELECT tick, concat(key, ',', category, ',', CAST(value AS VARCHAR)) AS line FROM records WHERE is_new AND reason IS NULL
