@@ -3,8 +3,8 @@
 Column expressions are preferred everywhere because Catalyst can see through them; these helpers are for
 logic a user can only give as Python. Scalar maps and predicates run as pandas UDFs. Per-key reduce and
 combine run in two steps, like Spark's own partial aggregation: every input partition folds its rows into
-one combiner per key (``mapInPandas``), and only those combiners are shuffled and merged per key. A key's
-merge step therefore sees at most one combiner per input partition, however many rows the key has.
+one combiner per key (``mapInPandas``), and only those combiners are shuffled, by key, and merged. A
+key's merge therefore sees at most one combiner per input partition, however many rows the key has.
 """
 
 from __future__ import annotations
@@ -99,17 +99,23 @@ def combine_by_key(
         if combiners:
             yield rows_of(combiners)
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        columns = [_python_values(pdf[f.name], f.dataType) for f in cschema.fields]
-        for row in zip(*columns):
-            if all(x is None for x in row):
-                continue
-            total = tuple(row) if total is None else tuple(merge_combiners(total, tuple(row)))
-        return rows_of({_python_values(pdf[key].iloc[:1], key_field.dataType)[0]: total})
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict = {}
+        for pdf in batches:
+            keys = _python_values(pdf[key], key_field.dataType)
+            columns = [_python_values(pdf[f.name], f.dataType) for f in cschema.fields]
+            for k, row in zip(keys, zip(*columns)):
+                if all(x is None for x in row):
+                    totals.setdefault(k, None)
+                    continue
+                c = totals.get(k)
+                totals[k] = tuple(row) if c is None else tuple(merge_combiners(c, tuple(row)))
+        if totals:
+            yield rows_of(totals)
 
     partials = df.select(key, value).mapInPandas(partial, out_schema)
-    return partials.groupBy(key).applyInPandas(merge, out_schema)
+    # Hash-partition the combiners by key; each partition then merges all of its keys in one pass.
+    return partials.repartition(key).mapInPandas(merge, out_schema)
 
 
 def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any], Any], value_type: str, alias: str = "value") -> DataFrame:

@@ -40,6 +40,13 @@ def key_average(df: DataFrame, key: str, value: str) -> DataFrame:
     return key_sum_count(df, key, value).select(key, average_of("total", "n").alias("average"))
 
 
+def map_pairs_average(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The per-key average computed by mapping whole (key, (sum, count)) pairs in one projection; it must
+    equal ``key_average``, which maps only the values."""
+    pairs = df.groupBy(key).agg(F.struct(F.sum(F.col(value).cast("long")).alias("s"), F.count(value).alias("c")).alias("sc"))
+    return pairs.select(key, average_of(F.col("sc.s"), F.col("sc.c")).alias("average"))
+
+
 def key_last(df: DataFrame, key: str, value: str, order: str, alias: str = "value") -> DataFrame:
     """For each key, the non-null value with the highest ``order``: the survivor when pairs become a map."""
     return df.groupBy(key).agg(F.max_by(value, _nonnull_order(value, order)).alias(alias))

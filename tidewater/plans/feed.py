@@ -142,11 +142,12 @@ def fan_out_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def finish_fan_out(spark: SparkSession, per_tick: DataFrame) -> DataFrame:
-    filled = ticks.fill_ticks(spark, per_tick, FEED_TICKS, ["n_lines", "n_watched", "n_valid", "n_negative"])
+def finish_fan_out(spark: SparkSession, per_tick: DataFrame, n_ticks: int = FEED_TICKS, start_us: int = START_US) -> DataFrame:
+    """Every tick with its batch time, line and watched counts, and the negative share of valid records."""
+    filled = ticks.fill_ticks(spark, per_tick, n_ticks, ["n_lines", "n_watched", "n_valid", "n_negative"])
     return filled.select(
         "tick",
-        ticks.batch_time("tick", START_US).alias("batch_time"),
+        ticks.batch_time("tick", start_us).alias("batch_time"),
         "n_lines",
         "n_watched",
         F.when(F.col("n_valid") > 0, F.col("n_negative").cast("double") / F.col("n_valid")).alias("negative_fraction"),
@@ -413,17 +414,18 @@ SELECT tick, category, max(m) OVER (PARTITION BY category ORDER BY tick) AS peak
 """
 
 
-def category_grid(spark: SparkSession) -> DataFrame:
+def category_grid(spark: SparkSession, n_ticks: int = FEED_TICKS) -> DataFrame:
+    """Every (tick, category) pair: a fixed n_ticks x 4 grid."""
     cats = spark.createDataFrame([(c,) for c in CATEGORIES], "category string")
-    return ticks.tick_range(spark, FEED_TICKS).crossJoin(cats)
+    return ticks.tick_range(spark, n_ticks).crossJoin(F.broadcast(cats))
 
 
-def tick_category_running(spark: SparkSession, per_tick_category: DataFrame) -> DataFrame:
+def tick_category_running(spark: SparkSession, per_tick_category: DataFrame, n_ticks: int = FEED_TICKS) -> DataFrame:
     """Running count per category at the end of every tick, from per-(tick, category) counts.
 
     The grid is ticks x the four categories, so the window per category covers a fixed number of rows.
     """
-    grid = category_grid(spark).join(per_tick_category, ["tick", "category"], "left")
+    grid = category_grid(spark, n_ticks).join(per_tick_category, ["tick", "category"], "left")
     grid = grid.select("tick", "category", F.coalesce("n", F.lit(0)).alias("n"))
     return ticks.running_sum(grid, "n", "total", ["category"]).select("tick", "category", "total")
 
@@ -441,11 +443,11 @@ SELECT tick, category, (sum(n) OVER (PARTITION BY category ORDER BY tick))::BIGI
 """
 
 
-def first_seen(first_ticks: DataFrame) -> DataFrame:
+def first_seen(first_ticks: DataFrame, n_ticks: int = FEED_TICKS) -> DataFrame:
     """From one row per key with its ``first_tick``: keys new in each tick and keys seen so far."""
     spark = first_ticks.sparkSession
     per = first_ticks.groupBy(F.col("first_tick").alias("tick")).agg(F.count(F.lit(1)).alias("n_new"))
-    filled = ticks.fill_ticks(spark, per, FEED_TICKS, ["n_new"])
+    filled = ticks.fill_ticks(spark, per, n_ticks, ["n_new"])
     return ticks.running_sum(filled, "n_new", "n_seen")
 
 

@@ -1,9 +1,10 @@
 """Replay-safe outputs for micro-batches.
 
 A micro-batch may run again after a failure, with the same input. Every writer here puts a batch's
-rows under partitions that include its batch id and overwrites exactly those partitions (dynamic
-partition overwrite), so a replay replaces its own earlier output and never touches another batch's.
-Spark's commit protocol moves finished files into place, so readers never see a partial file.
+rows in a folder of its own, ``batch_id=<id>``, and replaces that folder, so a replay replaces its own
+earlier output and never touches another batch's. Spark's commit protocol moves finished files into
+place, so readers never see a partial file. Reading the parent folder discovers ``batch_id`` (and any
+inner partition columns) as columns.
 """
 
 from __future__ import annotations
@@ -13,16 +14,23 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write one micro-batch under ``out``, partitioned by ``partition_cols`` then ``batch_id``."""
-    cols = [*(partition_cols or []), "batch_id"]
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .format(fmt)
-        .save(out)
-    )
+    """Write one micro-batch to ``out/batch_id=<id>``, partitioned inside by ``partition_cols``.
+
+    The batch's folder is replaced as a whole, so a replay rewrites exactly its own output. Rows are
+    clustered by the partition columns first, so each partition gets one file per batch.
+    """
+    target = f"{out.rstrip('/')}/batch_id={int(batch_id)}"
+    if partition_cols:
+        # An explicit count keeps adaptive execution from merging the writers into one task, which
+        # would then write every partition's file alone.
+        writers = df.sparkSession.sparkContext.defaultParallelism
+        writer_df = df.repartition(writers, *partition_cols)
+    else:
+        writer_df = df
+    writer = writer_df.write.mode("overwrite").format(fmt)
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.save(target)
 
 
 def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:

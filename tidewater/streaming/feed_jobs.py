@@ -67,8 +67,8 @@ def ingest(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, reco
         p = ops.parsed(batch).persist()
         good = p.where(F.col("reason").isNull()).select("tick", "file_name", "line_no", "key", "category", "value")
         bad = p.where(F.col("reason").isNotNull()).select("tick", "file_name", "line_no", "line", "reason")
-        write_batch(good.repartition("tick"), f"{out}/records", batch_id, ["tick"])
-        write_batch(bad.repartition("tick"), f"{out}/quarantine", batch_id, ["tick"])
+        write_batch(good, f"{out}/records", batch_id, ["tick"])
+        write_batch(bad, f"{out}/quarantine", batch_id, ["tick"])
         p.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, "feed_ingest", recover)
@@ -142,7 +142,7 @@ def tick_category_running(spark: SparkSession, src: FeedSource, out: str, checkp
     _run(spark, src.lines(spark), handle, checkpoint, "tick_category_running", recover)
     parts = read_batches(spark, out, "tick int, category string, n long, batch_id long")
     per = parts.groupBy("tick", "category").agg(F.sum("n").alias("n"))
-    return plans.tick_category_running(spark, per)
+    return plans.tick_category_running(spark, per, src.n_ticks)
 
 
 # ---------------------------------------------------------------- one read, several outputs
@@ -175,7 +175,7 @@ def fan_out(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, rec
     negative = read_batches(spark, f"{out}/negative", "tick int, n_valid long, n_negative long, batch_id long")
     negative = negative.groupBy("tick").agg(F.sum("n_valid").alias("n_valid"), F.sum("n_negative").alias("n_negative"))
     per_tick = lines.join(watched, "tick", "full").join(negative, "tick", "full")
-    return plans.finish_fan_out(spark, per_tick)
+    return plans.finish_fan_out(spark, per_tick, src.n_ticks, src.start_us)
 
 
 def watched_values(spark: SparkSession, out: str) -> DataFrame:
@@ -277,7 +277,7 @@ def first_seen_keys(spark: SparkSession, src: FeedSource, out: str, checkpoint:
 
     _run(spark, firsts, handle, checkpoint, "first_seen_keys", recover, output_mode="update")
     keys = read_batches(spark, out, "key string, first_tick int, batch_id long")
-    return plans.first_seen(keys.groupBy("key").agg(F.min("first_tick").alias("first_tick")))
+    return plans.first_seen(keys.groupBy("key").agg(F.min("first_tick").alias("first_tick")), src.n_ticks)
 
 
 # ---------------------------------------------------------------- key table upsert
