@@ -149,3 +149,18 @@ def test_user_functions_equal_column_forms(spark):
     got = {r["key"]: (r["total"], r["n"]) for r in combined.collect()}
     want = {r["key"]: (r["total"], r["n"] if r["n"] else None) for r in keyed.key_sum_count(df, "key", "value").collect()}
     assert got == want
+
+
+def test_nesting_round_trips(spark):
+    point = "struct<x:double,y:double>"
+    routes = spark.createDataFrame(
+        [(1, [(0.0, 0.0), (2.0, 4.0), (1.0, -1.0)]), (2, [(5.0, None)]), (3, [])], f"route_id long, points array<{point}>"
+    )
+    flat = nested.flatten_array(routes, "route_id", "points")
+    back = {r["route_id"]: [tuple(p) for p in r["points"]] for r in nested.nest_array(flat, "route_id", "idx", ["x", "y"]).collect()}
+    # an empty array has no rows to rebuild from
+    assert back == {1: [(0.0, 0.0), (2.0, 4.0), (1.0, -1.0)], 2: [(5.0, None)]}
+    sets = spark.createDataFrame([(1, {"p1": (1.0, 2.0), "P2": (3.0, 4.0)}), (2, {"p1 ": (0.0, 0.0)})], f"set_id long, points map<string,{point}>")
+    entries = nested.flatten_map(sets, "set_id", "points")
+    rebuilt = {r["set_id"]: {k: tuple(v) for k, v in r["points"].items()} for r in nested.nest_map(entries, "set_id", "label", ["x", "y"]).collect()}
+    assert rebuilt == {1: {"p1": (1.0, 2.0), "P2": (3.0, 4.0)}, 2: {"p1 ": (0.0, 0.0)}}

@@ -57,6 +57,7 @@ CASES = [
     (feed.feed_key_latest_table, feed.FEED_KEY_LATEST_SQL),
     (feed.stream_watch_key_table, feed.STREAM_WATCH_KEY_SQL),
     (feed.stream_new_files_table, feed.STREAM_NEW_FILES_SQL),
+    (feed.category_keyed_records, feed.CATEGORY_KEYED_RECORDS_SQL),
 ]
 
 

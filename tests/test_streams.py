@@ -105,3 +105,39 @@ def test_peaks_first_seen_and_latest(spark, feed):
     assert seen == [(0, 2, 2), (1, 1, 3), (2, 0, 3), (3, 2, 5), (4, 1, 6), (5, 0, 6)]
     latest = {r["key"]: (r["value"], r["tick"]) for r in feed_jobs.key_latest(spark, src, f"{root}/t", f"{root}/c4").collect()}
     assert latest == {"Key_1": (-4, 4), "Key_40": (8, 3), "Key_2": (6, 5), "Key_3": (-9, 3), "Key_4": (-2, 3), "key_40": (1, 4)}
+
+
+def test_replayed_writes_leave_no_duplicates(spark, tmp_path):
+    from tidewater.sources.sinks import read_batches, write_batch
+
+    out = str(tmp_path / "sink")
+    df = spark.createDataFrame([(0, "a"), (1, "b")], "tick int, v string")
+    write_batch(df, out, 0, ["tick"])
+    write_batch(spark.createDataFrame([(1, "c")], "tick int, v string"), out, 1, ["tick"])
+    write_batch(df, out, 0, ["tick"])
+    got = rows(read_batches(spark, out), "batch_id", "tick", "v")
+    assert got == [(0, 0, "a"), (0, 1, "b"), (1, 1, "c")]
+
+
+def test_key_table_merge_is_idempotent(spark, tmp_path):
+    table = str(tmp_path / "latest")
+    schema = "key string, value int, tick int, file_name string, line_no int, modified_at timestamp"
+    first = spark.createDataFrame([("a", 1, 0, "f0", 1, None), ("b", 2, 0, "f0", 2, None)], schema).selectExpr(
+        "key", "value", "tick", "file_name", "line_no", "timestamp_micros(tick * 1000000 + line_no) AS modified_at"
+    )
+    later = spark.createDataFrame([("a", 5, 3, "f3", 1, None)], schema).selectExpr(
+        "key", "value", "tick", "file_name", "line_no", "timestamp_micros(tick * 1000000 + line_no) AS modified_at"
+    )
+    feed_jobs.upsert_latest(spark, first, table, 4)
+    feed_jobs.upsert_latest(spark, later, table, 4)
+    once = rows(spark.read.parquet(table), "key", "value", "tick")
+    feed_jobs.upsert_latest(spark, later, table, 4)
+    feed_jobs.upsert_latest(spark, first, table, 4)
+    assert rows(spark.read.parquet(table), "key", "value", "tick") == once == [("a", 5, 3), ("b", 2, 0)]
+
+
+def test_incremental_window_counts(spark, feed):
+    root, src = feed
+    got = rows(feed_jobs.window_counts(spark, src, f"{root}/out", f"{root}/ck"), "tick", "total_3", "total_5")
+    # per-tick lines 2, 2, 0, 5, 3, 2
+    assert got == [(0, 2, None), (1, 4, 4), (2, 4, None), (3, 7, 9), (4, 8, None), (5, 10, 12)]

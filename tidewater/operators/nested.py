@@ -33,3 +33,20 @@ def flatten_map(df: DataFrame, id_col: str, map_col: str) -> DataFrame:
     return df.select(id_col, F.explode(map_col).alias("label", "__point")).select(
         id_col, "label", F.col("__point.x").alias("x"), F.col("__point.y").alias("y")
     )
+
+
+def nest_array(df: DataFrame, id_col: str, idx_col: str, value_cols: list[str], alias: str = "points") -> DataFrame:
+    """Rebuild one array of structs per ``id_col`` from flat rows, in ``idx_col`` order.
+
+    Rows are grouped by id, so each collected list holds one id's elements only.
+    """
+    items = F.sort_array(F.collect_list(F.struct(F.col(idx_col).alias("__i"), *[F.col(c) for c in value_cols])))
+    return df.groupBy(id_col).agg(
+        F.transform(items, lambda e: F.struct(*[e[c].alias(c) for c in value_cols])).alias(alias)
+    )
+
+
+def nest_map(df: DataFrame, id_col: str, label_col: str, value_cols: list[str], alias: str = "points") -> DataFrame:
+    """Rebuild one map from label to struct per ``id_col`` from flat rows (labels unique per id)."""
+    entries = F.array_sort(F.collect_list(F.struct(F.col(label_col), F.struct(*[F.col(c) for c in value_cols]))))
+    return df.groupBy(id_col).agg(F.map_from_entries(entries).alias(alias))

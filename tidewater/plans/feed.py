@@ -8,14 +8,13 @@ to no tick. Tick k is second k after the start, and the feed covers ``FEED_TICKS
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.lines import CATEGORIES, format_line
 from tidewater.operators import feed as ops
-from tidewater.operators import ticks
-from tidewater.functions.lines import CATEGORIES
+from tidewater.operators import keyed, ticks
 from tidewater.session import work_root
-from tidewater.functions.lines import format_line
 from tidewater.sources.tables import read_table
 
 FEED_LINES = "feed_lines"
@@ -388,8 +387,6 @@ def running_peak(recs: DataFrame, group: str) -> DataFrame:
     row per tick, however many records a group has.
     """
     per = recs.groupBy("tick", group).agg(F.max("value").alias("__max"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy(group).orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select("tick", group, F.max("__max").over(w).alias("peak"))
 
@@ -524,7 +521,9 @@ def publish(valid_records: DataFrame, out: str) -> DataFrame:
     dynamic partition overwrite replaces exactly the tick folders being written and leaves the others.
     """
     lines = valid_records.select("tick", format_line("key", "category", "value").alias("value"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").text(out)
+    # One writer per tick folder: without clustering, every task would write a file into every folder.
+    writers = valid_records.sparkSession.sparkContext.defaultParallelism
+    lines.repartition(writers, "tick").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").text(out)
     return valid_records.sparkSession.read.schema("value string, tick int").text(out).select("tick", F.col("value").alias("line"))
 
 
@@ -532,3 +531,14 @@ def publish_feed(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Valid new records written back as canonical text lines under ``out/tick=<k>/``, then read back."""
     out = out or f"{work_root(spark)}/publish_feed/lines"
     return publish(ops.valid(feed_new_lines(spark, root)), out)
+
+
+def category_keyed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid new record keyed by its category, the record kept whole (flattened beside its key)."""
+    recs = ops.valid(feed_new_lines(spark, root)).select("tick", "file_name", "line_no", "key", "category", "value")
+    return keyed.key_by(recs, "category").select("group_key", "record.*")
+
+
+CATEGORY_KEYED_RECORDS_SQL = f"""WITH {_RULES_SQL}
+SELECT category AS group_key, tick, file_name, line_no, key, category, value FROM records WHERE is_new AND reason IS NULL
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +146,55 @@ def tick_category_running(spark: SparkSession, src: FeedSource, out: str, checkp
     return plans.tick_category_running(spark, per, src.n_ticks)
 
 
+def window_counts(
+    spark: SparkSession,
+    src: FeedSource,
+    out: str,
+    checkpoint: str,
+    recover: bool = False,
+    specs: tuple[tuple[int, int], ...] = ((3, 1), (5, 2)),
+    delay: str = "10 seconds",
+) -> DataFrame:
+    """Sliding line counts kept incrementally in the state store, one column per (length, slide) spec.
+
+    Each line is sent to the windows that contain its tick (for every spec, from one read) and counted
+    per window end. The window end is the event-time column with a watermark, so a window's state is
+    dropped once the feed has moved ``delay`` past it. In update mode each micro-batch writes the windows
+    it changed; the result keeps each window's latest (largest) count. Ticks without lines report 0 where
+    a window ends, null where no window of a spec ends.
+    """
+    lines = src.lines(spark)
+    ends = F.array(
+        *[
+            F.struct(F.lit(i).alias("spec"), ticks.window_ends("tick", length, slide, src.last_tick).alias("ends"))
+            for i, (length, slide) in enumerate(specs)
+        ]
+    )
+    per_window = (
+        lines.select(F.explode(ends).alias("w"))
+        .select(F.col("w.spec").alias("spec"), F.explode("w.ends").alias("end_tick"))
+        .withColumn("end_time", F.timestamp_micros(F.lit(src.start_us) + F.col("end_tick").cast("long") * F.lit(ticks.MICROS)))
+        .withWatermark("end_time", delay)
+        .groupBy("spec", "end_time", "end_tick")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("spec", "end_tick", "n"), out, batch_id)
+
+    _run(spark, per_window, handle, checkpoint, "window_counts", recover, output_mode="update")
+    counts = read_batches(spark, out, "spec int, end_tick int, n long, batch_id long")
+    final = counts.groupBy("spec", F.col("end_tick").alias("tick")).agg(F.max("n").alias("n"))
+    result = ticks.tick_range(spark, src.n_ticks)
+    for i, (length, slide) in enumerate(specs):
+        one = final.where(F.col("spec") == i).select("tick", F.col("n").alias(f"total_{length}"))
+        ends_here = (F.col("tick") + 1) % slide == 0
+        result = result.join(one, "tick", "left").withColumn(
+            f"total_{length}", F.when(ends_here, F.coalesce(f"total_{length}", F.lit(0))).cast("long")
+        )
+    return result
+
+
 # ---------------------------------------------------------------- one read, several outputs
 
 
@@ -341,8 +391,8 @@ def batch_callback(spark: SparkSession, src: FeedSource, callback: BatchCallback
         recs = ops.valid(batch).select("tick", "file_name", "line_no", "key", "category", "value").persist()
         last = recs.agg(F.max("tick")).first()[0]
         if last is not None:
-            when = recs.sparkSession.range(1).select(ticks.batch_time(F.lit(last), src.start_us)).first()[0]
-            callback(recs, when, batch_id)
+            end_us = src.start_us + (int(last) + 1) * ticks.MICROS
+            callback(recs, datetime.fromtimestamp(end_us / ticks.MICROS, tz=timezone.utc), batch_id)
         recs.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, "batch_callback", recover)
