@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.lines import CATEGORIES, format_line
 from tidewater.operators import feed as ops
 from tidewater.operators import keyed, ticks
-from tidewater.session import work_root
+from tidewater.session import output_folder
 from tidewater.sources.tables import read_table
 
 FEED_LINES = "feed_lines"
@@ -529,7 +529,7 @@ def publish(valid_records: DataFrame, out: str) -> DataFrame:
 
 def publish_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid new records written back as canonical text lines under ``out/tick=<k>/``, then read back."""
-    out = out or f"{work_root(spark)}/publish_feed/lines"
+    out = out or output_folder(spark, "publish_feed", root)
     return publish(ops.valid(feed_new_lines(spark, root)), out)
 
 

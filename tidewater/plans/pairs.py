@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import user
 from tidewater.operators import keyed, sequences
-from tidewater.session import work_root
+from tidewater.session import output_folder
 from tidewater.sources.tables import read_table
 
 PAIR_LOG = "pair_log"
@@ -73,7 +73,7 @@ def row_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFram
     Each task writes its own part files and the job commits them together, so every row lands exactly
     once whatever order the tasks run in; the overwrite mode makes a rerun replace the folder's contents.
     """
-    out = out or f"{work_root(spark)}/row_sink/{PAIR_LOG}"
+    out = out or output_folder(spark, "row_sink", root)
     pair_log(spark, root, ["ord", "key", "value"]).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

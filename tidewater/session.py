@@ -6,6 +6,7 @@ names in ``spark.checkpoint.dir``. That folder is shared by all executors, unlik
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,10 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder path under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The standing output folder of ``job`` for one input folder: reruns on the same input write to the
+    same place, different inputs never share one."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{job}/{tag}"

@@ -61,15 +61,15 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string,
 
 
 def ingest(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
-    """Parse every new line; valid records go to ``out/records`` and bad lines, with their file, line
-    number, text and reason, to ``out/quarantine``; both are partitioned by tick."""
+    """Parse every new line; valid records go to ``out/records``, a table partitioned by tick, and bad
+    lines, with their file, line number, text, reason and tick, to ``out/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         p = ops.parsed(batch).persist()
         good = p.where(F.col("reason").isNull()).select("tick", "file_name", "line_no", "key", "category", "value")
         bad = p.where(F.col("reason").isNotNull()).select("tick", "file_name", "line_no", "line", "reason")
         write_batch(good, f"{out}/records", batch_id, ["tick"])
-        write_batch(bad, f"{out}/quarantine", batch_id, ["tick"])
+        write_batch(bad, f"{out}/quarantine", batch_id)
         p.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, "feed_ingest", recover)
