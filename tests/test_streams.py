@@ -141,3 +141,11 @@ def test_incremental_window_counts(spark, feed):
     got = rows(feed_jobs.window_counts(spark, src, f"{root}/out", f"{root}/ck"), "tick", "total_3", "total_5")
     # per-tick lines 2, 2, 0, 5, 3, 2
     assert got == [(0, 2, None), (1, 4, 4), (2, 4, None), (3, 7, 9), (4, 8, None), (5, 10, 12)]
+
+
+def test_table_running_counts_per_category(spark, feed):
+    root, src = feed
+    cats = rows(feed_jobs.table_running_counts(spark, src, "category", f"{root}/o1", f"{root}/c1"), "category", "n", "file_name", "line_no")
+    assert [c[:2] for c in cats] == [("HUGE", 1), ("LARGE", 1), ("LARGE", 2), ("MEDIUM", 1), ("MEDIUM", 2), ("MEDIUM", 3), ("MEDIUM", 4), ("SMALL", 1), ("SMALL", 2), ("SMALL", 3)]
+    order = {c[2:]: c[1] for c in cats if c[0] == "MEDIUM"}
+    assert order == {("landing/f0.txt", 2): 1, ("landing/f1.txt", 1): 2, ("landing/f3a.txt", 2): 3, ("landing/f3b.txt", 2): 4}

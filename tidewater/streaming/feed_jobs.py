@@ -275,26 +275,32 @@ def keyed_peaks(
     return reports.groupBy("tick", group).agg(F.max("peak").alias("peak"))
 
 
-def key_running_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
-    """For every valid record, how many valid records of its key have arrived so far in record order.
+def table_running_counts(spark: SparkSession, src: FeedSource, group: str, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """For every valid record, how many valid records of its ``group`` (key or category) have arrived so
+    far in record order, 1 for the first.
 
-    The count per key is kept as a versioned state table in ``checkpoint``; the numbering runs in the
-    JVM with a per-batch window and a join on the previous state version, however many keys there are.
+    The count per group is kept as a versioned state table in ``checkpoint``; numbering runs in the JVM
+    and splits a hot group by file (see ``table_state.number_records``).
     """
-    store = VersionedState(f"{checkpoint}/key_counts", "key string, n long")
-    schema = "tick int, file_name string, line_no int, key string, n long"
+    store = VersionedState(f"{checkpoint}/{group}_counts", f"{group} string, n long")
+    schema = f"tick int, file_name string, line_no int, {group} string, n long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = ops.valid(batch).select("tick", "file_name", "line_no", "key", "modified_at")
-        numbered, nxt, ranked = number_records(recs, "key", store, batch_id)
-        write_batch(numbered.select("tick", "file_name", "line_no", "key", "n"), out, batch_id)
+        recs = ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at").persist()
+        numbered, nxt = number_records(recs, group, store, batch_id)
+        write_batch(numbered.select("tick", "file_name", "line_no", group, "n"), out, batch_id)
         store.commit(nxt, batch_id)
-        ranked.unpersist()
+        recs.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "key_running_counts", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
+def key_running_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """For every valid record, how many valid records of its key have arrived so far."""
+    return table_running_counts(spark, src, "key", out, checkpoint, recover)
+
+
 def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """Per tick and key with valid records: the highest value the key has reached so far.
 

@@ -51,25 +51,34 @@ class VersionedState:
         return spark.read.schema(self.schema).parquet(self._path(last_batch_id))
 
 
-def number_records(batch: DataFrame, key: str, state: VersionedState, batch_id: int) -> DataFrame:
-    """Number each record 1, 2, 3 ... per key in record order, continuing from the saved counts.
+def number_records(batch: DataFrame, key: str, state: VersionedState, batch_id: int):
+    """Number each record 1, 2, 3 ... per ``key`` in record order, continuing from the saved counts.
 
-    Returns the numbered batch and writes the next state version (key, n). Records of one key in one
-    micro-batch are ranked by one task; the micro-batch size bounds that work.
+    Numbering is split in two levels so that no task holds a whole key, however hot: records are ranked
+    within their (key, file), a file being bounded, and each file is offset by the running sum of the
+    key's earlier files, computed on one row per (key, file). Within a file all records share the arrival
+    time, so record order there is line order. Returns (numbered batch, next state).
     """
     spark = batch.sparkSession
-    prior = state.before(spark, batch_id)
-    ranked = batch.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(c) for c in RECORD_ORDER]))
-    ).persist()
-    counts = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("__added"))
-    numbered = ranked.join(prior.withColumnRenamed("n", "__before"), key, "left").withColumn(
-        "n", F.coalesce("__before", F.lit(0)).cast("long") + F.col("__rank")
-    ).drop("__rank", "__before")
-    nxt = prior.join(counts, key, "full").select(
-        key, (F.coalesce("n", F.lit(0)) + F.coalesce("__added", F.lit(0))).cast("long").alias("n")
+    prior = state.before(spark, batch_id).withColumnRenamed("n", "__before")
+    in_file = Window.partitionBy(key, "file_name").orderBy("line_no")
+    ranked = batch.withColumn("__rank", F.row_number().over(in_file))
+    per_file = batch.groupBy(key, "modified_at", "file_name").agg(F.count(F.lit(1)).alias("__in_file"))
+    earlier = Window.partitionBy(key).orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.join(prior, key, "left").select(
+        key,
+        "file_name",
+        "__in_file",
+        (F.coalesce("__before", F.lit(0)) + F.coalesce(F.sum("__in_file").over(earlier), F.lit(0))).alias("__offset"),
+    )
+    numbered = ranked.join(offsets.drop("__in_file"), [key, "file_name"]).withColumn(
+        "n", (F.col("__offset") + F.col("__rank")).cast("long")
+    ).drop("__rank", "__offset")
+    added = per_file.groupBy(key).agg(F.sum("__in_file").alias("__added"))
+    nxt = prior.join(added, key, "full").select(
+        key, (F.coalesce("__before", F.lit(0)) + F.coalesce("__added", F.lit(0))).cast("long").alias("n")
     )
-    return numbered, nxt, ranked
+    return numbered, nxt
 
 
 def running_peaks(batch: DataFrame, key: str, state: VersionedState, batch_id: int):
