@@ -149,3 +149,13 @@ def test_table_running_counts_per_category(spark, feed):
     assert [c[:2] for c in cats] == [("HUGE", 1), ("LARGE", 1), ("LARGE", 2), ("MEDIUM", 1), ("MEDIUM", 2), ("MEDIUM", 3), ("MEDIUM", 4), ("SMALL", 1), ("SMALL", 2), ("SMALL", 3)]
     order = {c[2:]: c[1] for c in cats if c[0] == "MEDIUM"}
     assert order == {("landing/f0.txt", 2): 1, ("landing/f1.txt", 1): 2, ("landing/f3a.txt", 2): 3, ("landing/f3b.txt", 2): 4}
+
+
+def test_per_batch_category_counts(spark, feed):
+    root, src = feed
+    got = rows(feed_jobs.category_counts(spark, src, f"{root}/o1", f"{root}/c1"), "tick", "category", "n")
+    assert [g for g in got if g[0] == 3] == [(3, "HUGE", 1), (3, "LARGE", 1), (3, "MEDIUM", 2)]
+    medium = rows(feed_jobs.one_category_counts(spark, src, f"{root}/o2", f"{root}/c2"), "tick", "n")
+    assert medium == [(0, 1), (1, 1), (2, 0), (3, 2), (4, 0), (5, 0)]
+    running = rows(feed_jobs.tick_category_running(spark, src, f"{root}/o3", f"{root}/c3"), "tick", "category", "total")
+    assert (2, "MEDIUM", 2) in running and (5, "SMALL", 3) in running and (0, "HUGE", 0) in running

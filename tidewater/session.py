@@ -38,3 +38,10 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
     same place, different inputs never share one."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{job}/{tag}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (checked through Hadoop's API)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

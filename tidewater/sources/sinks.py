@@ -10,7 +10,6 @@ inner partition columns) as columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tidewater.operators import feed as ops
 from tidewater.operators import ticks
 from tidewater.plans import feed as plans
+from tidewater.session import path_exists
 from tidewater.sources.landed import landed_lines
 from tidewater.sources.sinks import read_batches, write_batch
 from tidewater.streaming import state
 from tidewater.streaming.table_state import VersionedState, number_records, running_peaks
-from tidewater.streaming.runner import checkpoint_exists, drain, for_each_batch
+from tidewater.streaming.runner import drain, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -108,21 +109,56 @@ def new_files(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, r
 # ---------------------------------------------------------------- per-tick counts
 
 
-def tick_line_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
-    """Lines per tick with at least one line, valid or not.
+def tick_partials(
+    spark: SparkSession,
+    src: FeedSource,
+    partial: Callable[[DataFrame], DataFrame],
+    schema: str,
+    out: str,
+    checkpoint: str,
+    name: str,
+    recover: bool = False,
+) -> DataFrame:
+    """Run ``partial`` on every micro-batch and keep its rows; returns all of them.
 
-    Each micro-batch writes its own partial counts; the result sums them per tick, so a tick whose files
-    arrive in two micro-batches (or across a restart) is counted whole and once.
+    ``partial`` turns a batch of lines into per-tick partial aggregates (counts, sums) that the caller
+    merges by summing. Nothing is held in state between batches, so a tick whose files arrive in two
+    micro-batches, or across a restart, is still counted whole and once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(plans.line_counts(batch), out, batch_id)
+        write_batch(partial(batch), out, batch_id)
+
+    _run(spark, src.lines(spark), handle, checkpoint, name, recover)
+    return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
-    _run(spark, src.lines(spark), handle, checkpoint, "tick_line_counts", recover)
-    parts = read_batches(spark, out, "tick int, n long, batch_id long")
+
+def tick_line_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """Lines per tick with at least one line, valid or not."""
+    parts = tick_partials(spark, src, plans.line_counts, "tick int, n long", out, checkpoint, "tick_line_counts", recover)
     return parts.groupBy("tick").agg(F.sum("n").cast("long").alias("n"))
 
 
+def category_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """Valid records per tick and category, with no carry-over between ticks."""
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return ops.valid(batch).groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
+
+    parts = tick_partials(spark, src, partial, "tick int, category string, n long", out, checkpoint, "category_counts", recover)
+    return parts.groupBy("tick", "category").agg(F.sum("n").cast("long").alias("n"))
+
+
+def one_category_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, category: str = "MEDIUM", recover: bool = False) -> DataFrame:
+    """Valid records of one category per tick, every tick reported (0 when none)."""
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return plans.line_counts(ops.valid(batch).where(F.col("category") == category))
+
+    parts = tick_partials(spark, src, partial, "tick int, n long", out, checkpoint, "one_category_counts", recover)
+    return ticks.fill_ticks(spark, parts.groupBy("tick").agg(F.sum("n").alias("n")), src.n_ticks, ["n"])
+
+
 def line_count(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """Lines per tick, every tick of the feed reported (0 when none)."""
     return ticks.fill_ticks(spark, tick_line_counts(spark, src, out, checkpoint, recover), src.n_ticks, ["n"])
@@ -135,14 +171,7 @@ def running_total(spark: SparkSession, src: FeedSource, out: str, checkpoint: st
 
 def tick_category_running(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """Running count of valid records per category at the end of every tick."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per = ops.valid(batch).groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(per, out, batch_id)
-
-    _run(spark, src.lines(spark), handle, checkpoint, "tick_category_running", recover)
-    parts = read_batches(spark, out, "tick int, category string, n long, batch_id long")
-    per = parts.groupBy("tick", "category").agg(F.sum("n").alias("n"))
+    per = category_counts(spark, src, out, checkpoint, recover)
     return plans.tick_category_running(spark, per, src.n_ticks)
 
 
@@ -349,7 +378,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, n_buckets
     checkpointed before the write, so the overwrite never reads the partitions it replaces.
     """
     fresh = updates.withColumn("bucket", F.pmod(F.hash("key"), F.lit(n_buckets)))
-    if checkpoint_exists_path(spark, table):
+    if path_exists(spark, table):
         touched = fresh.select("bucket").distinct()
         # At most n_buckets rows: a fixed bound, so broadcasting it is safe.
         old = spark.read.schema(LATEST_SCHEMA).parquet(table).join(F.broadcast(touched), "bucket")
@@ -361,12 +390,6 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, n_buckets
     merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
-def checkpoint_exists_path(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def key_latest(spark: SparkSession, src: FeedSource, table: str, checkpoint: str, recover: bool = False, n_buckets: int = 16) -> DataFrame:
     """A table with the latest valid record of every key, merged in as each micro-batch arrives."""
 

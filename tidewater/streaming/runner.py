@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.session import path_exists
+
 
 class NoCheckpoint(RuntimeError):
     """Recovery was requested but the checkpoint folder holds no progress to resume from."""
@@ -14,10 +16,7 @@ class NoCheckpoint(RuntimeError):
 
 def checkpoint_exists(spark: SparkSession, checkpoint: str) -> bool:
     """Whether ``checkpoint`` already records committed progress (an ``offsets`` folder)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/offsets")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return path_exists(spark, checkpoint.rstrip("/") + "/offsets")
 
 
 def drain(

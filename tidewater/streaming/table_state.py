@@ -12,19 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.feed import RECORD_ORDER
+from tidewater.session import path_exists
 
 
 class StateLost(RuntimeError):
     """The state version a micro-batch builds on is missing."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 class VersionedState:
     """State rows (one per key) stored as ``<folder>/v=<batch_id>``."""
 
@@ -40,7 +34,7 @@ class VersionedState:
         if batch_id == 0:
             return spark.createDataFrame([], self.schema)
         path = self._path(batch_id - 1)
-        if not _exists(spark, f"{path}/_SUCCESS"):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
             raise StateLost(f"state before batch {batch_id} is missing at {path}")
         return spark.read.schema(self.schema).parquet(path)
 
