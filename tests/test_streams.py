@@ -159,3 +159,23 @@ def test_per_batch_category_counts(spark, feed):
     assert medium == [(0, 1), (1, 1), (2, 0), (3, 2), (4, 0), (5, 0)]
     running = rows(feed_jobs.tick_category_running(spark, src, f"{root}/o3", f"{root}/c3"), "tick", "category", "total")
     assert (2, "MEDIUM", 2) in running and (5, "SMALL", 3) in running and (0, "HUGE", 0) in running
+
+
+def test_continuous_query_drains_then_stops(spark, feed):
+    from tidewater.operators.feed import parsed
+    from tidewater.sources.sinks import read_batches, write_batch
+    from tidewater.streaming.runner import for_each_batch, start
+
+    root, src = feed
+    out = f"{root}/out"
+
+    def handle(batch, batch_id):
+        write_batch(parsed(batch).select("tick", "file_name", "line_no", "reason"), out, batch_id)
+
+    query = start(for_each_batch(src.lines(spark), handle), f"{root}/ck", interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.isActive
+    assert read_batches(spark, out).count() == 14

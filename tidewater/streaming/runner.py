@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater.session import path_exists
 
@@ -55,3 +55,24 @@ def drain(
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``handle``."""
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+
+def start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str = "1 second",
+    name: str | None = None,
+    recover: bool = False,
+    spark: SparkSession | None = None,
+) -> StreamingQuery:
+    """Start a query that runs one micro-batch every ``interval`` until stopped.
+
+    Stop it at once with ``query.stop()``, or first let it finish everything that has landed with
+    ``query.processAllAvailable()``. Progress and state go to ``checkpoint`` as with ``drain``.
+    """
+    if recover and (spark is None or not checkpoint_exists(spark, checkpoint)):
+        raise NoCheckpoint(f"no checkpoint to resume from at {checkpoint}")
+    w = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+    if name:
+        w = w.queryName(name)
+    return w.start()
