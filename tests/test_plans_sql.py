@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_dir):
-    folder = os.path.join(data_dir, request.param) if request.param != "odd" else os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    folder = os.path.join(data_dir, request.param)
     return folder, duck(folder)
 
 

@@ -179,3 +179,50 @@ def test_continuous_query_drains_then_stops(spark, feed):
         query.stop()
     assert not query.isActive
     assert read_batches(spark, out).count() == 14
+
+
+def test_results_do_not_depend_on_batching(spark, tmp_path):
+    root = str(tmp_path)
+    landing = land(root, FILES)
+    results = []
+    for per_trigger in (1, 3, 100):
+        src = FeedSource(landing=landing, names_from=root, start_us=START, n_ticks=6, files_per_trigger=per_trigger)
+        run = f"{root}/run{per_trigger}"
+        results.append(rows(feed_jobs.running_total(spark, src, f"{run}/out", f"{run}/ck"), "tick", "n", "total"))
+    assert results[0] == results[1] == results[2]
+
+
+def test_failed_batch_is_replayed_without_duplicates(spark, tmp_path):
+    from tidewater.plans.feed import line_counts
+    from tidewater.sources.sinks import read_batches, write_batch
+    from tidewater.streaming.runner import StreamFailed, drain, for_each_batch
+
+    root = str(tmp_path)
+    src = FeedSource(landing=land(root, FILES), names_from=root, start_us=START, n_ticks=6, files_per_trigger=2)
+    out, ck = f"{root}/out", f"{root}/ck"
+    failures = []
+
+    def handle(batch, batch_id):
+        write_batch(line_counts(batch), out, batch_id)
+        if batch_id == 1 and not failures:
+            failures.append(batch_id)
+            # a failure made up for the test: the sink has written, the batch is not committed
+            raise RuntimeError("sink failed after writing")
+
+    with pytest.raises(StreamFailed):
+        drain(for_each_batch(src.lines(spark), handle), ck)
+    drain(for_each_batch(src.lines(spark), handle), ck)
+    got = rows(read_batches(spark, out).groupBy("tick").sum("n"), "tick", "sum(n)")
+    assert failures == [1]
+    assert got == [(0, 2), (1, 2), (3, 5), (4, 3), (5, 2)]
+
+
+def test_lost_state_version_is_refused(spark, tmp_path):
+    from tidewater.streaming.table_state import StateLost, VersionedState
+
+    store = VersionedState(str(tmp_path / "state"), "key string, n long")
+    assert store.before(spark, 0).count() == 0
+    store.commit(spark.createDataFrame([("a", 1)], "key string, n long"), 0)
+    assert store.before(spark, 1).count() == 1
+    with pytest.raises(StateLost):
+        store.before(spark, 5)

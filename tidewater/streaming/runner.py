@@ -14,6 +14,10 @@ class NoCheckpoint(RuntimeError):
     """Recovery was requested but the checkpoint folder holds no progress to resume from."""
 
 
+class StreamFailed(RuntimeError):
+    """A streaming query stopped with an error; its checkpoint keeps the last committed batch."""
+
+
 def checkpoint_exists(spark: SparkSession, checkpoint: str) -> bool:
     """Whether ``checkpoint`` already records committed progress (an ``offsets`` folder)."""
     return path_exists(spark, checkpoint.rstrip("/") + "/offsets")
@@ -42,14 +46,16 @@ def drain(
     query = w.start()
     try:
         finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream {name or query.id} did not finish within {timeout_s} s")
+    except Exception as err:
+        raise StreamFailed(f"stream {name or query.id} failed: {err}") from err
     finally:
         if query.isActive:
             query.stop()
+    if not finished:
+        raise TimeoutError(f"stream {name or query.id} did not finish within {timeout_s} s")
     err = query.exception()
     if err is not None:
-        raise RuntimeError(f"stream {name or query.id} failed: {err}")
+        raise StreamFailed(f"stream {name or query.id} failed: {err}")
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> DataStreamWriter:
