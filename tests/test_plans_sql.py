@@ -14,6 +14,7 @@ CASES = [
     (pairs.row_count, pairs.ROW_COUNT_SQL),
     (pairs.pair_key_summary, pairs.PAIR_KEY_SUMMARY_SQL),
     (pairs.key_maps, pairs.KEY_MAPS_SQL),
+    (pairs.pair_key_average_pairs, pairs.PAIR_KEY_AVERAGE_PAIRS_SQL),
     (pairs.custom_map, pairs.CUSTOM_MAP_SQL),
     (pairs.custom_key_reduce, pairs.CUSTOM_KEY_REDUCE_SQL),
     (pairs.custom_key_combine, pairs.CUSTOM_KEY_COMBINE_SQL),

@@ -113,6 +113,18 @@ FROM g
 """
 
 
+def pair_key_average_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per-key average computed by mapping whole (key, (sum, count)) pairs in one projection; it equals the
+    average of ``pair_key_summary``, which maps only the values."""
+    return keyed.map_pairs_average(pair_log(spark, root, ["key", "value"]), "key", "value")
+
+
+PAIR_KEY_AVERAGE_PAIRS_SQL = """
+SELECT key, CASE WHEN count(value) > 0 THEN sum(value)::DOUBLE / count(value) END AS average
+FROM pair_log GROUP BY key
+"""
+
+
 def key_maps(spark: SparkSession, root: str) -> DataFrame:
     """Per-key minimum as lookup maps, one map per bucket of keys sharing their last character."""
     df = pair_log(spark, root, ["key", "value"])
