@@ -226,3 +226,14 @@ def test_lost_state_version_is_refused(spark, tmp_path):
     assert store.before(spark, 1).count() == 1
     with pytest.raises(StateLost):
         store.before(spark, 5)
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, feed):
+    from dataclasses import replace
+
+    root, src = feed
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = rows(feed_jobs.first_seen_keys(spark, replace(src, state_partitions=3), f"{root}/o", f"{root}/ck"), "tick", "n_seen")
+    assert got[-1] == (5, 6)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(p for p in os.listdir(f"{root}/ck/state/0") if p.isdigit()) == ["0", "1", "2"]

@@ -32,7 +32,9 @@ class FeedSource:
     """Where the feed lands and how to cut it into ticks.
 
     ``landing`` is the folder files land in; file names are reported relative to ``names_from``.
-    Files modified before ``start_us`` pre-exist the stream and are skipped.
+    Files modified before ``start_us`` pre-exist the stream and are skipped. ``files_per_trigger`` bounds
+    a micro-batch; ``state_partitions`` sets how many partitions a stateful job keeps its state in (fixed
+    by the checkpoint once the job has started; the session's shuffle partitions when not given).
     """
 
     landing: str
@@ -40,6 +42,7 @@ class FeedSource:
     start_us: int = plans.START_US
     n_ticks: int = plans.FEED_TICKS
     files_per_trigger: int | None = None
+    state_partitions: int | None = None
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The stream of new lines, with their tick."""
@@ -51,8 +54,9 @@ class FeedSource:
         return self.n_ticks - 1
 
 
-def _run(spark: SparkSession, stream: DataFrame, handle, checkpoint: str, name: str, recover: bool, output_mode: str = "append") -> None:
-    drain(for_each_batch(stream, handle, output_mode), checkpoint, name=name, recover=recover, spark=spark)
+def _run(spark: SparkSession, stream: DataFrame, handle, checkpoint: str, name: str, recover: bool, output_mode: str = "append", src: FeedSource | None = None) -> None:
+    partitions = src.state_partitions if src is not None else None
+    drain(for_each_batch(stream, handle, output_mode), checkpoint, name=name, recover=recover, spark=spark, state_partitions=partitions)
 
 
 # ---------------------------------------------------------------- ingest and quarantine
@@ -73,7 +77,7 @@ def ingest(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, reco
         write_batch(bad, f"{out}/quarantine", batch_id)
         p.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "feed_ingest", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "feed_ingest", recover, src=src)
     return read_batches(spark, f"{out}/records", RECORD_SCHEMA).select("tick", "file_name", "line_no", "key", "category", "value")
 
 
@@ -90,7 +94,7 @@ def stream_lines(spark: SparkSession, src: FeedSource, out: str, checkpoint: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("tick", "file_name", "line_no", "line"), out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, "stream_lines", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "stream_lines", recover, src=src)
     return read_batches(spark, out, "tick int, file_name string, line_no int, line string, batch_id long").drop("batch_id")
 
 
@@ -101,7 +105,7 @@ def new_files(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, r
         per_file = batch.groupBy("file_name").agg(F.min("tick").alias("tick"), F.count(F.lit(1)).alias("n_lines"))
         write_batch(per_file, out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, "stream_new_files", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "stream_new_files", recover, src=src)
     files = read_batches(spark, out, "file_name string, tick int, n_lines long, batch_id long")
     return files.groupBy("file_name").agg(F.min("tick").alias("tick"), F.sum("n_lines").cast("long").alias("n_lines"))
 
@@ -129,7 +133,7 @@ def tick_partials(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, name, recover)
+    _run(spark, src.lines(spark), handle, checkpoint, name, recover, src=src)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
@@ -211,7 +215,7 @@ def window_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("spec", "end_tick", "n"), out, batch_id)
 
-    _run(spark, per_window, handle, checkpoint, "window_counts", recover, output_mode="update")
+    _run(spark, per_window, handle, checkpoint, "window_counts", recover, output_mode="update", src=src)
     counts = read_batches(spark, out, "spec int, end_tick int, n long, batch_id long")
     final = counts.groupBy("spec", F.col("end_tick").alias("tick")).agg(F.max("n").alias("n"))
     result = ticks.tick_range(spark, src.n_ticks)
@@ -247,7 +251,7 @@ def fan_out(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, rec
         write_batch(negative, f"{out}/negative", batch_id)
         p.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "fan_out", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "fan_out", recover, src=src)
     lines = read_batches(spark, f"{out}/lines", "tick int, n long, batch_id long").groupBy("tick").agg(F.sum("n").alias("n_lines"))
     watched = read_batches(spark, f"{out}/watched", "tick int, file_name string, line_no int, value int, batch_id long")
     watched = watched.groupBy("tick").agg(F.count(F.lit(1)).alias("n_watched"))
@@ -275,7 +279,7 @@ def running_counts(spark: SparkSession, src: FeedSource, group: str, out: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    _run(spark, counted, handle, checkpoint, f"running_count_{group}", recover)
+    _run(spark, counted, handle, checkpoint, f"running_count_{group}", recover, src=src)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
@@ -297,7 +301,7 @@ def keyed_peaks(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    _run(spark, peaks, handle, checkpoint, f"peaks_{group}", recover)
+    _run(spark, peaks, handle, checkpoint, f"peaks_{group}", recover, src=src)
     # A tick whose files arrive in two micro-batches is reported by both; the later report covers the
     # whole tick, and reports never decrease, so the largest one per (tick, group) is the final one.
     reports = read_batches(spark, out, schema + ", batch_id long")
@@ -321,7 +325,7 @@ def table_running_counts(spark: SparkSession, src: FeedSource, group: str, out:
         store.commit(nxt, batch_id)
         recs.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover, src=src)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
@@ -344,7 +348,7 @@ def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint
         store.commit(nxt, batch_id)
         reports.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover, src=src)
     reports = read_batches(spark, out, schema + ", batch_id long")
     return reports.groupBy("tick", "key").agg(F.max("peak").alias("peak"))
 
@@ -360,7 +364,7 @@ def first_seen_keys(spark: SparkSession, src: FeedSource, out: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    _run(spark, firsts, handle, checkpoint, "first_seen_keys", recover, output_mode="update")
+    _run(spark, firsts, handle, checkpoint, "first_seen_keys", recover, output_mode="update", src=src)
     keys = read_batches(spark, out, "key string, first_tick int, batch_id long")
     return plans.first_seen(keys.groupBy("key").agg(F.min("first_tick").alias("first_tick")), src.n_ticks)
 
@@ -400,7 +404,7 @@ def key_latest(spark: SparkSession, src: FeedSource, table: str, checkpoint: str
         ).select("key", "r.value", "r.tick", "r.file_name", "r.line_no", "r.modified_at")
         upsert_latest(spark, latest, table, n_buckets)
 
-    _run(spark, src.lines(spark), handle, checkpoint, "key_latest", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "key_latest", recover, src=src)
     return spark.read.schema(LATEST_SCHEMA).parquet(table).select("key", "value", "tick", "file_name", "line_no")
 
 
@@ -424,4 +428,4 @@ def batch_callback(spark: SparkSession, src: FeedSource, callback: BatchCallback
             callback(recs, datetime.fromtimestamp(end_us / ticks.MICROS, tz=timezone.utc), batch_id)
         recs.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "batch_callback", recover)
+    _run(spark, src.lines(spark), handle, checkpoint, "batch_callback", recover, src=src)

@@ -23,6 +23,23 @@ def checkpoint_exists(spark: SparkSession, checkpoint: str) -> bool:
     return path_exists(spark, checkpoint.rstrip("/") + "/offsets")
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession | None, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions``, the query keeps its state in that many partitions.
+
+    A stream copies the session's settings when it starts and its checkpoint then fixes the number of
+    state partitions, so the setting is changed only around the start and restored right after.
+    """
+    if not state_partitions or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def drain(
     writer: DataStreamWriter,
     checkpoint: str,
@@ -30,6 +47,7 @@ def drain(
     timeout_s: float = 1800.0,
     recover: bool = False,
     spark: SparkSession | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a query until every file available now is processed, then stop.
 
@@ -43,7 +61,7 @@ def drain(
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query = w.start()
+    query = _start(w, spark, state_partitions)
     try:
         finished = query.awaitTermination(timeout_s)
     except Exception as err:
@@ -70,6 +88,7 @@ def start(
     name: str | None = None,
     recover: bool = False,
     spark: SparkSession | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that runs one micro-batch every ``interval`` until stopped.
 
@@ -81,4 +100,4 @@ def start(
     w = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
     if name:
         w = w.queryName(name)
-    return w.start()
+    return _start(w, spark, state_partitions)
