@@ -30,7 +30,7 @@ def accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_state_filter(spark: SparkSession, root: str, state: str = "CA") -> DataFrame:
-    """Accounts whose state is exactly ``state``."""
+    """Accounts whose state is exactly ``state`` ("CA" by default; "ca", " CA" and null do not match)."""
     return accounts(spark, root).where(F.col("state") == state)
 
 
@@ -38,7 +38,7 @@ ACCOUNT_STATE_FILTER_SQL = "SELECT id, name, sales, discount, state FROM account
 
 
 def account_state_sales(spark: SparkSession, root: str, state: str = "CA") -> DataFrame:
-    """sales and state of the accounts in ``state``, retyped strictly as ``StateSales`` records."""
+    """sales and state of the accounts in ``state`` ("CA" by default), retyped strictly as ``StateSales`` records."""
     projected = accounts(spark, root).select("sales", "state").where(F.col("state") == state)
     return records.conform(projected, records.record_schema(StateSales))
 

@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 
 
 def segment_far_ends(spark: SparkSession, root: str, min_x: float = 7.0) -> DataFrame:
-    """End points of segments that start right of ``min_x``."""
+    """End points of segments that start right of ``min_x`` (x = 7 by default)."""
     seg = read_table(spark, root, "line_segments")
     return seg.where(nested.field("from", "x") > min_x).select(
         "seg_id", nested.field("to", "x").alias("to_x"), nested.field("to", "y").alias("to_y")
@@ -23,7 +23,7 @@ SEGMENT_FAR_ENDS_SQL = 'SELECT seg_id, "to".x AS to_x, "to".y AS to_y FROM line_
 
 
 def route_third_point_filter(spark: SparkSession, root: str, min_y: float = 7.0) -> DataFrame:
-    """Routes whose third point lies above ``min_y``, with their point counts; short routes drop out."""
+    """Routes whose third point lies above ``min_y`` (y = 7 by default), with their point counts; short routes drop out."""
     routes = read_table(spark, root, "routes")
     return routes.where(nested.element("points", 2).getField("y") > min_y).select(
         "route_id", "name", F.size("points").cast("int").alias("n_points")

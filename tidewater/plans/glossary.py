@@ -25,7 +25,7 @@ class Word:
 
 
 def glossary_value_filter(spark: SparkSession, root: str, above: int = 12) -> DataFrame:
-    """The glossary numbers as a one-column table, keeping values above ``above``."""
+    """The glossary numbers as a one-column table, keeping values above ``above`` (12 by default)."""
     values = records.value_view(read_table(spark, root, GLOSSARY, ["i"]), "i")
     return values.where(F.col("value") > above)
 
@@ -34,7 +34,7 @@ GLOSSARY_VALUE_FILTER_SQL = "SELECT i AS value FROM glossary WHERE i > 12"
 
 
 def glossary_tuple_filter(spark: SparkSession, root: str, above: int = 2) -> DataFrame:
-    """Rows as (_1 = i, _2 = english, _3 = french) tuples; the words of numbers above ``above``."""
+    """Rows as (_1 = i, _2 = english, _3 = french) tuples; the words of numbers above ``above`` (2 by default)."""
     tuples = records.tuple_view(read_table(spark, root, GLOSSARY, ["i", "english", "french"]), ["i", "english", "french"])
     return tuples.where(F.col("_1") > above).select("_2", "_3")
 
@@ -43,7 +43,7 @@ GLOSSARY_TUPLE_FILTER_SQL = "SELECT english AS _2, french AS _3 FROM glossary WH
 
 
 def glossary_record_filter(spark: SparkSession, root: str, above: int = 2) -> DataFrame:
-    """Rows read as ``Word`` records; english and french of numbers above ``above``."""
+    """Rows read as ``Word`` records; english and french of numbers above ``above`` (2 by default)."""
     words = records.conform(read_table(spark, root, GLOSSARY), records.record_schema(Word))
     return words.where(F.col("i") > above).select("english", "french")
 

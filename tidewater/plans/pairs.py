@@ -60,7 +60,7 @@ SCALE_VALUES_SQL = "SELECT ord, value::DOUBLE / 10 AS scaled FROM pair_log ORDER
 
 
 def leading_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of the log by ord."""
+    """The first ``n`` rows of the log by ord (20 by default)."""
     return sequences.leading_rows(pair_log(spark, root, ["ord", "key", "value"]), "ord", n)
 
 
