@@ -26,8 +26,17 @@ def record_order() -> Column:
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) once; repeated listings are exact copies, so any one may stay."""
-    return df.dropDuplicates(LINE_ID)
+    """Each (file_name, line_no) once.
+
+    Repeated listings of a line are exact copies of the whole row, so a DISTINCT over the selected
+    columns removes them. It plans as a hash aggregate with nothing but grouping keys, where keeping the
+    first of each group (``dropDuplicates``) would buffer the line text and fall back to sorting the whole
+    feed. The selection must include file_name and line_no.
+    """
+    missing = set(LINE_ID) - set(df.columns)
+    if missing:
+        raise ValueError(f"distinct lines need {sorted(missing)}")
+    return df.distinct()
 
 
 def arrived_since(df: DataFrame, start_us: int) -> DataFrame:
@@ -43,6 +52,11 @@ def new_lines(df: DataFrame, start_us: int) -> DataFrame:
     return distinct_lines(arrived_since(df, start_us)).withColumn("tick", tick_of("modified_at", start_us))
 
 
+def new_line_ids(df: DataFrame, start_us: int) -> DataFrame:
+    """Like ``new_lines`` but without the line text, for jobs that only count lines."""
+    return new_lines(df.select(*LINE_ID, "modified_at"), start_us)
+
+
 def parsed(lines: DataFrame) -> DataFrame:
     """Lines with ``reason`` (null when valid), ``key``, ``category`` and ``value``."""
     return with_parsed(lines, "line")

@@ -34,6 +34,11 @@ def feed_new_lines(spark: SparkSession, root: str) -> DataFrame:
     return ops.new_lines(feed_table(spark, root), START_US)
 
 
+def feed_new_line_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct new lines without their text (file_name, line_no, modified_at, tick), for counting."""
+    return ops.new_line_ids(feed_table(spark, root), START_US)
+
+
 # ---------------------------------------------------------------- whole-table parsing and audit
 
 
@@ -106,7 +111,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def feed_line_count(spark: SparkSession, root: str) -> DataFrame:
     """Lines per one-second tick, every tick reported (0 when none)."""
-    return ticks.fill_ticks(spark, line_counts(feed_new_lines(spark, root)), FEED_TICKS, ["n"])
+    return ticks.fill_ticks(spark, line_counts(feed_new_line_ids(spark, root)), FEED_TICKS, ["n"])
 
 
 _TICKS_SQL = "ticks AS (SELECT CAST(range AS INTEGER) AS tick FROM range(3600))"
@@ -182,7 +187,7 @@ SELECT tick, category, count(*) AS n FROM records WHERE is_new AND reason IS NUL
 
 def feed_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Line counts over 3-second windows every second and 5-second windows every 2 seconds."""
-    per_tick = line_counts(feed_new_lines(spark, root))
+    per_tick = line_counts(feed_new_line_ids(spark, root))
     w3 = ticks.window_totals(per_tick, ["n"], 3, 1, LAST_TICK).withColumnRenamed("n", "total_3")
     w5 = ticks.window_totals(per_tick, ["n"], 5, 2, LAST_TICK).withColumnRenamed("n", "total_5")
     out = ticks.tick_range(spark, FEED_TICKS).join(w3, "tick", "left").join(w5, "tick", "left")
@@ -205,7 +210,7 @@ FROM f
 
 def feed_running_total_table(spark: SparkSession, root: str) -> DataFrame:
     """Lines per tick and the running total since the start (every tick reported)."""
-    filled = ticks.fill_ticks(spark, line_counts(feed_new_lines(spark, root)), FEED_TICKS, ["n"])
+    filled = ticks.fill_ticks(spark, line_counts(feed_new_line_ids(spark, root)), FEED_TICKS, ["n"])
     return ticks.running_sum(filled, "n", "total")
 
 
@@ -509,7 +514,7 @@ SELECT tick, concat(key, ',', category, ',', CAST(value AS VARCHAR)) AS line FRO
 
 def stream_new_files_table(spark: SparkSession, root: str) -> DataFrame:
     """Files that arrived after the start: tick and number of distinct lines."""
-    return feed_new_lines(spark, root).groupBy("file_name").agg(
+    return feed_new_line_ids(spark, root).groupBy("file_name").agg(
         F.min("tick").alias("tick"), F.count(F.lit(1)).alias("n_lines")
     )
 
