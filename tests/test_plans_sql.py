@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL in DuckDB, on the sf0.01 tables and on the odd-rows tables."""
+"""Every batch job against its expected-result SQL in DuckDB, on the sf0.01 tables and on the odd-rows tables."""
 
 import os
 

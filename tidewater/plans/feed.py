@@ -48,7 +48,7 @@ def parse_lines(spark: SparkSession, root: str) -> DataFrame:
     return ops.valid(lines).select("file_name", "line_no", "key", "category", "value")
 
 
-# The strict line rules in DuckDB, shared by the reference SQL below.
+# The strict line rules in DuckDB, shared by the expected-result SQL below.
 _RULES_SQL = """
 lines AS (SELECT DISTINCT file_name, line_no, line, modified_at FROM feed_lines),
 split_lines AS (
