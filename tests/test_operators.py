@@ -66,7 +66,7 @@ def test_slices_of_ten(spark):
     df = spark.createDataFrame([(o * 7 + 3, o + 1) for o in range(10)], "ord long, value int")
     sizes = {r["slice"]: r["n_rows"] for r in sequences.slice_sizes(df, "ord", 4).collect()}
     assert sizes == {0: 2, 1: 3, 2: 2, 3: 3}
-    rep = {r["slice"]: r["joined"] for r in sequences.slice_report(df, "ord", "value", 4, range_width=8).collect()}
+    rep = {r["slice"]: r["joined"] for r in sequences.slice_report(df, "ord", "value", 4, range_bits=3).collect()}
     assert rep == {0: "1 2 ", 1: "3 4 5 ", 2: "6 7 ", 3: "8 9 10 "}
 
 
@@ -79,9 +79,9 @@ def test_slices_keep_empty_slices(spark):
 def test_positions_are_dense_across_ranges(spark):
     import random
 
-    ords = random.Random(7).sample(range(-5000, 100000), 3000)
+    ords = random.Random(7).sample(range(-5000, 100000), 3000) + [2**62 + 1, -(2**62), 2**53 + 1, 2**53 + 2]
     df = spark.createDataFrame([(o,) for o in ords], "ord long")
-    got = {r["ord"]: r["pos"] for r in sequences.with_positions(df, "ord", range_width=64).collect()}
+    got = {r["ord"]: r["pos"] for r in sequences.with_positions(df, "ord", range_bits=6).collect()}
     assert got == {o: i for i, o in enumerate(sorted(ords))}
 
 
@@ -164,3 +164,13 @@ def test_nesting_round_trips(spark):
     entries = nested.flatten_map(sets, "set_id", "points")
     rebuilt = {r["set_id"]: {k: tuple(v) for k, v in r["points"].items()} for r in nested.nest_map(entries, "set_id", "label", ["x", "y"]).collect()}
     assert rebuilt == {1: {"p1": (1.0, 2.0), "P2": (3.0, 4.0)}, 2: {"p1 ": (0.0, 0.0)}}
+
+
+def test_range_width_fits_sparse_and_dense_orders(spark):
+    dense = spark.range(0, 1 << 20).withColumnRenamed("id", "ord")
+    sparse = spark.range(0, 1000).selectExpr("id * 1000000007 AS ord")
+    assert sequences.fit_range_bits(dense, "ord") == 17
+    bits = sequences.fit_range_bits(sparse, "ord")
+    assert (1000 * 1000000007) >> bits <= 8
+    got = {r["ord"]: r["pos"] for r in sequences.with_positions(sparse, "ord").collect()}
+    assert got == {i * 1000000007: i for i in range(1000)}

@@ -1,24 +1,47 @@
 """Ordered sequences: dense positions, contiguous slices, per-slice reports and ordered output.
 
-A position is the 0-based rank of a row by a unique ordering column. It is computed without a
-single-partition window over all rows: rows are grouped into ranges of the ordering value (each range
-holds at most ``range_width`` rows because the values are unique), the per-range counts are turned into
-running offsets on that much smaller table, and each row's rank within its own range is added.
+A position is the 0-based rank of a row by a unique integral ordering column. It is computed without a
+single-partition window over all rows: rows are grouped into ranges of 2^range_bits consecutive ordering
+values (each range holds at most that many rows because the values are unique; by default the width is
+fitted to the data), the per-range counts are turned into running offsets on that much smaller table, and
+each row's rank within its own range is added.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of one range of ordering values; with unique values a range holds at most this many rows.
-DEFAULT_RANGE_WIDTH = 1 << 18
+# Rows a range should hold on average when its width is derived from the data.
+TARGET_RANGE_ROWS = 1 << 17
+
+
+def fit_range_bits(df: DataFrame, order: str) -> int:
+    """A range width (as a power of two) giving about TARGET_RANGE_ROWS rows per range.
+
+    One aggregate over the ordering column (min, max, count) sizes the ranges, so both the number of
+    ranges (the running-offset window) and the rows per range (each ranked by one task) stay bounded
+    whether the ordering values are dense or sparse.
+    """
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    if not n:
+        return 0
+    span = int(hi) - int(lo) + 1
+    return max(0, min(62, math.ceil(math.log2(max(1.0, span * TARGET_RANGE_ROWS / n)))))
+
+
+def range_of(order: str, range_bits: int) -> Column:
+    """The range an ordering value falls in: an arithmetic shift, i.e. exact floor division."""
+    return F.shiftright(F.col(order).cast("long"), range_bits)
 
 
-def with_positions(df: DataFrame, order: str, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def with_positions(df: DataFrame, order: str, range_bits: int | None = None) -> DataFrame:
     """Add ``pos`` (0-based rank by the unique column ``order``) and ``n_total`` (row count)."""
-    rng = F.floor(F.col(order) / F.lit(range_width)).alias("__range")
-    ranged = df.withColumn("__range", rng)
+    if range_bits is None:
+        range_bits = fit_range_bits(df, order)
+    ranged = df.withColumn("__range", range_of(order, range_bits))
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
     everything = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,9 +66,9 @@ def slice_of(pos: Column | str, n_total: Column | str, n_slices: int) -> Column:
     return F.floor(((p + 1) * n_slices - 1) / n).cast("int")
 
 
-def with_slices(df: DataFrame, order: str, n_slices: int, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def with_slices(df: DataFrame, order: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
     """Add ``slice``: which of ``n_slices`` contiguous runs of the ``order`` sequence each row falls in."""
-    pos = with_positions(df, order, range_width)
+    pos = with_positions(df, order, range_bits)
     return pos.withColumn("slice", slice_of("pos", "n_total", n_slices)).drop("pos", "n_total")
 
 
@@ -53,7 +76,7 @@ def all_slices(spark, n_slices: int) -> DataFrame:
     return spark.range(n_slices).select(F.col("id").cast("int").alias("slice"))
 
 
-def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
     """One row per slice, empty slices included: its row count and its non-null values as text.
 
     ``joined`` writes each value in plain decimal followed by one space, in ``order``. The text is built in
@@ -61,8 +84,10 @@ def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_wid
     range order, so no task sorts a whole slice row by row.
     """
     spark = df.sparkSession
-    sliced = with_slices(df, order, n_slices, range_width).withColumn(
-        "__range", F.floor(F.col(order) / F.lit(range_width))
+    if range_bits is None:
+        range_bits = fit_range_bits(df, order)
+    sliced = with_slices(df, order, n_slices, range_bits).withColumn(
+        "__range", range_of(order, range_bits)
     )
     piece_items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
     pieces = sliced.groupBy("slice", "__range").agg(
@@ -80,10 +105,10 @@ def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_wid
     )
 
 
-def slice_sizes(df: DataFrame, order: str, n_slices: int, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def slice_sizes(df: DataFrame, order: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
     """Rows per slice, empty slices included."""
     spark = df.sparkSession
-    counts = with_slices(df.select(order), order, n_slices, range_width).groupBy("slice").count()
+    counts = with_slices(df.select(order), order, n_slices, range_bits).groupBy("slice").count()
     return all_slices(spark, n_slices).join(counts, "slice", "left").select(
         "slice", F.coalesce("count", F.lit(0)).cast("long").alias("n_rows")
     )
