@@ -174,3 +174,12 @@ def test_range_width_fits_sparse_and_dense_orders(spark):
     assert (1000 * 1000000007) >> bits <= 8
     got = {r["ord"]: r["pos"] for r in sequences.with_positions(sparse, "ord").collect()}
     assert got == {i * 1000000007: i for i in range(1000)}
+
+
+def test_vectorized_user_functions(spark):
+    df = pairs_df(spark).union(spark.createDataFrame([(99, "9", None)], "ord long, key string, value int"))
+    per_value = {r["ord"]: r["m"] for r in user.map_values(df, "value", lambda v: v / 10, "double", "m").collect()}
+    whole = {r["ord"]: r["m"] for r in user.map_values(df, "value", lambda s: s / 10, "double", "m", vectorized=True).collect()}
+    assert whole == per_value
+    kept = sorted(r["value"] for r in user.filter_values(df, "value", lambda s: s > 2, vectorized=True).collect())
+    assert kept == sorted(r["value"] for r in df.where("value > 2").collect())

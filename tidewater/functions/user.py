@@ -33,25 +33,41 @@ def _python_values(series: pd.Series, dtype: T.DataType) -> list:
     return [None if (x is None or x != x) else (int(x) if integral else x) for x in series.tolist()]
 
 
-def map_values(df: DataFrame, column: str, fn: Callable[[Any], Any], return_type: str | T.DataType, alias: str) -> DataFrame:
-    """Apply ``fn`` to each non-null value of ``column`` (null stays null), adding column ``alias``."""
+def map_values(
+    df: DataFrame,
+    column: str,
+    fn: Callable[[Any], Any],
+    return_type: str | T.DataType,
+    alias: str,
+    vectorized: bool = False,
+) -> DataFrame:
+    """Apply ``fn`` to each non-null value of ``column`` (null stays null), adding column ``alias``.
 
+    With ``vectorized=True``, ``fn`` takes and returns a whole pandas Series (nulls as missing values) and
+    runs once per Arrow batch instead of once per value.
+    """
     dtype = df.schema[column].dataType
 
     @F.pandas_udf(return_type)
     def apply(values: pd.Series) -> pd.Series:
+        if vectorized:
+            return fn(values)
         return pd.Series([None if v is None else fn(v) for v in _python_values(values, dtype)], dtype=object)
 
     return df.withColumn(alias, apply(F.col(column)))
 
 
-def filter_values(df: DataFrame, column: str, predicate: Callable[[Any], bool]) -> DataFrame:
-    """Keep rows whose ``column`` satisfies ``predicate``; a null value never passes."""
+def filter_values(df: DataFrame, column: str, predicate: Callable[[Any], bool], vectorized: bool = False) -> DataFrame:
+    """Keep rows whose ``column`` satisfies ``predicate``; a null value never passes.
 
+    With ``vectorized=True``, ``predicate`` maps a pandas Series to a boolean Series.
+    """
     dtype = df.schema[column].dataType
 
     @F.pandas_udf(T.BooleanType())
     def keep(values: pd.Series) -> pd.Series:
+        if vectorized:
+            return (predicate(values) & values.notna()).fillna(False).astype(bool)
         return pd.Series([v is not None and bool(predicate(v)) for v in _python_values(values, dtype)], dtype=bool)
 
     return df.where(keep(F.col(column)))
