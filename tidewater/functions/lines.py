@@ -35,9 +35,8 @@ def line_fields(line: Column | str) -> Column:
     return F.split(stripped, ",", -1)
 
 
-def reject_reason(line: Column | str) -> Column:
-    """'arity', 'category' or 'value' for a line a strict parser refuses; null for a valid line."""
-    fields = line_fields(line)
+def _reason_of(fields: Column) -> Column:
+    """The refusal reason for split fields, checked in order: arity, category, value; null when valid."""
     category = F.get(fields, 1)
     value_text = F.get(fields, 2)
     value_ok = value_text.rlike(_INTEGER_TEXT) & value_text.try_cast("int").isNotNull()
@@ -48,6 +47,11 @@ def reject_reason(line: Column | str) -> Column:
     )
 
 
+def reject_reason(line: Column | str) -> Column:
+    """'arity', 'category' or 'value' for a line a strict parser refuses; null for a valid line."""
+    return _reason_of(line_fields(line))
+
+
 def parsed_fields(line: Column | str) -> tuple[Column, Column, Column]:
     """(key, category, value) of a line; meaningful only where ``reject_reason`` is null."""
     fields = line_fields(line)
@@ -59,22 +63,14 @@ def with_parsed(df, line: str = "line"):
 
     The line is split once into a helper column, so the parse is a single projection.
     """
-    fields = "__fields"
-    out = df.withColumn(fields, line_fields(line))
-    category = F.get(F.col(fields), 1)
-    value_text = F.get(F.col(fields), 2)
-    value = value_text.try_cast("int")
-    reason = (
-        F.when(F.size(fields) != 3, F.lit(REASON_ARITY))
-        .when(~category.isin(*CATEGORIES), F.lit(REASON_CATEGORY))
-        .when(~(value_text.rlike(_INTEGER_TEXT) & value.isNotNull()), F.lit(REASON_VALUE))
-    )
+    fields = F.col("__fields")
     return (
-        out.withColumn("reason", reason)
-        .withColumn("key", F.get(F.col(fields), 0))
-        .withColumn("category", category)
-        .withColumn("value", value)
-        .drop(fields)
+        df.withColumn("__fields", line_fields(line))
+        .withColumn("reason", _reason_of(fields))
+        .withColumn("key", F.get(fields, 0))
+        .withColumn("category", F.get(fields, 1))
+        .withColumn("value", F.get(fields, 2).try_cast("int"))
+        .drop("__fields")
     )
 
 
