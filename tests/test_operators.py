@@ -183,3 +183,29 @@ def test_vectorized_user_functions(spark):
     assert whole == per_value
     kept = sorted(r["value"] for r in user.filter_values(df, "value", lambda s: s > 2, vectorized=True).collect())
     assert kept == sorted(r["value"] for r in df.where("value > 2").collect())
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    import os
+
+    from tidewater.plans import feed, pairs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs = [pairs.sequence_slices, pairs.pair_key_summary, feed.feed_key_window_counts]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, job(spark, folder).collect()), key=repr) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "ord long, key string, value int")
+    report = sorted((r["slice"], r["n_rows"], r["joined"]) for r in sequences.slice_report(empty, "ord", "value", 4).collect())
+    assert report == [(0, 0, ""), (1, 0, ""), (2, 0, ""), (3, 0, "")]
+    assert keyed.key_summary(empty, "key", "value", "ord").count() == 0
+    assert keyed.key_maps(empty, "key", "value", F.substring("key", -1, 1)).count() == 0
