@@ -525,10 +525,10 @@ def publish(valid_records: DataFrame, out: str) -> DataFrame:
     Spark's commit protocol moves each finished file into place, so readers never see a partial file;
     dynamic partition overwrite replaces exactly the tick folders being written and leaves the others.
     """
-    lines = valid_records.select("tick", format_line("key", "category", "value").alias("value"))
-    # One writer per tick folder: without clustering, every task would write a file into every folder.
-    writers = valid_records.sparkSession.sparkContext.defaultParallelism
-    lines.repartition(writers, "tick").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").text(out)
+    # Rebalanced by tick: one writer per tick folder (without it every task would write a file into
+    # every folder), with adaptive execution splitting an oversized tick over several writers.
+    lines = valid_records.hint("rebalance", "tick").select("tick", format_line("key", "category", "value").alias("value"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").text(out)
     return valid_records.sparkSession.read.schema("value string, tick int").text(out).select("tick", F.col("value").alias("line"))
 
 

@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 def write_batch(df: DataFrame, out: str, batch_id: int, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write one micro-batch to ``out/batch_id=<id>``, partitioned inside by ``partition_cols``.
 
-    The batch's folder is replaced as a whole, so a replay rewrites exactly its own output. Rows are
-    clustered by the partition columns first, so each partition gets one file per batch.
+    The batch's folder is replaced as a whole, so a replay rewrites exactly its own output. With
+    partition columns, rows are rebalanced by them first (the REBALANCE hint): each output partition is
+    written by one task, so it gets one file, and adaptive execution splits a partition that is too large
+    over several tasks and merges small ones.
     """
     target = f"{out.rstrip('/')}/batch_id={int(batch_id)}"
-    if partition_cols:
-        # An explicit count keeps adaptive execution from merging the writers into one task, which
-        # would then write every partition's file alone.
-        writers = df.sparkSession.sparkContext.defaultParallelism
-        writer_df = df.repartition(writers, *partition_cols)
-    else:
-        writer_df = df
+    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
     writer = writer_df.write.mode("overwrite").format(fmt)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
