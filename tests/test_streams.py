@@ -237,3 +237,27 @@ def test_state_partitions_apply_to_the_stream_only(spark, feed):
     assert got[-1] == (5, 6)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(p for p in os.listdir(f"{root}/ck/state/0") if p.isdigit()) == ["0", "1", "2"]
+
+
+RESTARTABLE = {
+    "key_counts": lambda spark, src, out, ck, rec: feed_jobs.table_running_counts(spark, src, "key", out, ck, rec),
+    "category_counts_state_store": lambda spark, src, out, ck, rec: feed_jobs.running_counts(spark, src, "category", out, ck, rec),
+    "key_peaks": lambda spark, src, out, ck, rec: feed_jobs.key_running_peaks(spark, src, out, ck, rec),
+    "category_peaks_state_store": lambda spark, src, out, ck, rec: feed_jobs.keyed_peaks(spark, src, "category", out, ck, rec),
+    "first_seen": lambda spark, src, out, ck, rec: feed_jobs.first_seen_keys(spark, src, out, ck, rec),
+    "latest": lambda spark, src, out, ck, rec: feed_jobs.key_latest(spark, src, f"{out}/table", ck, rec),
+    "windows": lambda spark, src, out, ck, rec: feed_jobs.window_counts(spark, src, out, ck, rec),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESTARTABLE))
+def test_restart_equals_uninterrupted_run(spark, tmp_path, name):
+    job = RESTARTABLE[name]
+    whole_root, split_root = str(tmp_path / "whole"), str(tmp_path / "split")
+    whole = FeedSource(landing=land(whole_root, FILES), names_from=whole_root, start_us=START, n_ticks=6, files_per_trigger=2)
+    want = sorted(map(tuple, job(spark, whole, f"{whole_root}/out", f"{whole_root}/ck", False).collect()), key=repr)
+    split = FeedSource(landing=land(split_root, FILES[:3]), names_from=split_root, start_us=START, n_ticks=6, files_per_trigger=2)
+    job(spark, split, f"{split_root}/out", f"{split_root}/ck", False).collect()
+    land(split_root, FILES[3:])
+    got = sorted(map(tuple, job(spark, split, f"{split_root}/out", f"{split_root}/ck", True).collect()), key=repr)
+    assert got == want
