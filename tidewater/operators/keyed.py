@@ -75,34 +75,29 @@ def _finish_product(big_product: Column) -> Column:
     )
 
 
-def _exact_big_products(df: DataFrame, key: str, value: str, eligible: DataFrame) -> DataFrame:
-    """Exact product of the factors of magnitude >= 2 for keys that have at most 63 of them.
+def with_exact_product(stats: DataFrame, df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """Attach ``alias`` = exact product of non-null values per key, null outside signed 64 bits.
 
-    The inner join keeps only those keys, so each collected list holds at most 63 values; a key with a
-    huge number of rows (which is never eligible) is split by adaptive execution's skew-join handling.
+    ``stats`` must hold one row per key with the columns of ``_product_parts`` and ``__n`` (non-null count).
+    The product is 0 once any factor is 0; otherwise only factors of magnitude >= 2 move it, and more than
+    63 of them overflow for certain. Only the remaining keys ("eligible") need their factors: an inner
+    join brings at most 63 values per such key, multiplied exactly in decimal(38,0), where an intermediate
+    overflow also means the product is out of range. A key with a huge number of rows is never eligible,
+    and adaptive execution splits it if the join shuffles. Both branches keep every column of ``stats``,
+    so Spark computes the per-key aggregation once and reuses its exchange.
     """
+    eligible_if = (F.col("__zeros") == 0) & F.col("__factors").between(1, _MAX_RANGED_FACTORS)
     v = F.col(value).cast("long")
     factors = df.where(F.abs(v) >= 2).select(F.col(key).alias("__k"), v.cast("decimal(38,0)").alias("__v"))
-    joined = factors.join(eligible, factors["__k"].eqNullSafe(eligible["__ek"]), "inner")
+    eligible = stats.where(eligible_if)
+    joined = eligible.join(factors, eligible[key].eqNullSafe(factors["__k"]), "inner")
     one = F.lit(1).cast("decimal(38,0)")
-    return joined.groupBy("__k").agg(
+    multiplied = joined.groupBy(*stats.columns).agg(
         F.aggregate(F.collect_list("__v"), one, lambda acc, x: F.try_multiply(acc, x)).alias("__big")
     )
-
-
-def with_exact_product(stats: DataFrame, df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Attach ``alias`` = exact product of non-null values per key, null outside signed 64 bits.
-
-    ``stats`` must hold one row per key with the columns of ``_product_parts`` and ``__n`` (non-null count).
-    The product is 0 once any factor is 0; otherwise only factors of magnitude >= 2 move it, and more than
-    63 of them overflow for certain. The remaining keys multiply at most 63 values exactly in
-    decimal(38,0), where an intermediate overflow also means the product is out of range.
-    """
-    eligible = stats.where((F.col("__zeros") == 0) & F.col("__factors").between(1, _MAX_RANGED_FACTORS))
-    eligible = eligible.select(F.col(key).alias("__ek"))
-    big = _exact_big_products(df, key, value, eligible)
-    out = stats.join(big, stats[key].eqNullSafe(big["__k"]), "left")
-    return out.withColumn(alias, _finish_product(F.col("__big"))).drop("__k", "__big")
+    others = stats.where(~eligible_if).withColumn("__big", F.lit(None).cast("decimal(38,0)"))
+    out = multiplied.unionByName(others)
+    return out.withColumn(alias, _finish_product(F.col("__big"))).drop("__big")
 
 
 def key_product(df: DataFrame, key: str, value: str, alias: str = "value") -> DataFrame:
