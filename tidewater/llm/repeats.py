@@ -26,7 +26,6 @@ from tidewater.llm import runs
 from tidewater.llm.shared import partitions, stored
 from tidewater.sources.tables import read_table
 
-WIDTHS = (256, 16, 1)
 BLOCK = 1 << 20  # text bytes hashed at a time
 RUN_KEYS = 1 << 20  # keys gathered before a run is closed
 
@@ -243,12 +242,13 @@ def _narrowed(regions: DataFrame, open_: DataFrame, length: int) -> DataFrame:
     return stored(both.mapInPandas(cut, "doc long, starts array<long>, parts array<binary>"), "repeat_regions")
 
 
-def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] | None = None) -> DataFrame:
     """(doc, spans): for each text with repeated strings of ``length`` bytes, the maximal runs of bytes they cover.
 
-    ``texts`` has doc, a unique long, and data, a binary.
+    ``texts`` has doc, a unique long, and data, a binary. ``widths`` are those of the successive samples, falling
+    to 1; any give the same result.
     """
-    widths = tuple(w for w in widths if w <= length // 2 or w == 1)
+    widths = widths or tuple(dict.fromkeys((max(1, length * 5 // 8), max(1, min(16, length // 4)), 1)))
     regions = texts.where(F.length("data") >= length).select("doc", F.array(F.lit(0).cast("long")).alias("starts"), F.array("data").alias("parts"))
     settled = []
     for width in widths:
@@ -295,6 +295,24 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return both.select("document", "spans", kept.alias("kept"))
 
 
+@F.pandas_udf("string")
+def _text(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without the pieces of characters that a cut has left."""
+    return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
+
+
+def without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with repeated strings of ``length`` bytes taken out of text, and n_chars, if present, brought up to date.
+
+    Texts without repeats stay as they are, null included. A document that loses all but white space is dropped.
+    """
+    done = remove_repeats(docs, length).select("document", F.when(F.size("spans") > 0, _text("kept")).alias("left"))
+    text = F.coalesce("left", "document.text")
+    changed = {"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("document.n_chars")).otherwise(F.length("left")) if "n_chars" in docs.columns else None}
+    columns = [changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns]
+    return done.where(F.col("left").isNull() | F.col("left").rlike(r"\S")).select(*columns)
+
+
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every repeated string of 400 bytes from all documents and report what is left of each."""
     done = remove_repeats(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))

@@ -121,6 +121,21 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     return prints.join(labelled, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` that lead their group of near duplicates, with all their columns.
+
+    A group's leader has its smallest doc_id; of rows that repeat that id, one stays.
+    """
+    groups = near_duplicates(docs, words, max_bits)
+    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("leader")).distinct()
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
+    kept = rows.join(leaders, F.col("id").eqNullSafe(F.col("leader")), "left_semi")
+    counts = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if counts["rows"] != counts["ids"]:
+        kept = kept.dropDuplicates(["id"])
+    return kept.select("document.*")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints differ in four bits or fewer."""
     return near_duplicates(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
