@@ -238,7 +238,8 @@ def _narrowed(regions: DataFrame, open_: DataFrame, length: int) -> DataFrame:
                 rows.append((doc, a.tolist(), [parts[r][i - begins[r] : j - begins[r] - 1 + length] for i, j, r in zip(a.tolist(), b.tolist(), of)]))
             yield pd.DataFrame(rows, columns=["doc", "starts", "parts"])
 
-    both = regions.join(_by_document(open_), "doc").select("doc", "starts", "parts", "at", "n")
+    # Both sides grow with the corpus, so they are never broadcast.
+    both = regions.join(_by_document(open_).hint("merge"), "doc").select("doc", "starts", "parts", "at", "n")
     return stored(both.mapInPandas(cut, "doc long, starts array<long>, parts array<binary>"), "repeat_regions")
 
 
@@ -248,7 +249,7 @@ def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] | None
     ``texts`` has doc, a unique long, and data, a binary. ``widths`` are those of the successive samples, falling
     to 1; any give the same result.
     """
-    widths = widths or tuple(dict.fromkeys((max(1, length * 5 // 8), max(1, min(16, length // 4)), 1)))
+    widths = widths or tuple(dict.fromkeys((max(1, length * 5 // 8), max(1, min(32, length // 4)), max(1, min(6, length // 8)), 1)))
     regions = texts.where(F.length("data") >= length).select("doc", F.array(F.lit(0).cast("long")).alias("starts"), F.array("data").alias("parts"))
     settled = []
     for width in widths:
@@ -286,7 +287,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = docs.select(doc.alias("doc"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"), F.struct("*").alias("document"))
     spans = stored(repeated_spans(rows.select("doc", "data"), length), "repeated_spans")
     none = F.array().cast("array<struct<start:int,stop:int>>")
-    both = rows.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", none))
+    both = rows.join(spans.hint("merge"), "doc", "left").withColumn("spans", F.coalesce("spans", none))
     # What is kept lies between the end of one span and the start of the next.
     begins = F.concat(F.array(F.lit(0)), F.col("spans.stop"))
     ends = F.concat(F.col("spans.start"), F.array(F.length("data")))
