@@ -25,11 +25,12 @@ from tidewater.llm.tokens import default_tokenizer, encode, word_ids
 from tidewater.session import new_folder
 from tidewater.sources.tables import read_table
 
+SLOTS = 1 << 19
 SHARDS = "part int, seq int, n_ids long, doc_ids array<long>, lengths array<long>, base long, rules binary, spans binary, symbols binary"
 DOCUMENTS = "part int, seq int, doc_id long, before long, n_tokens long, ids_crc32 long"
 
 
-def compress(ids: np.ndarray, base: int, min_count: int = 16, max_rounds: int = 12, min_gain: float = 0.01):
+def compress(ids: np.ndarray, base: int, min_count: int = 16, max_rounds: int = 12, min_gain: float = 0.04):
     """Re-Pair: (symbols, rules [n, 2], ids per rule).
 
     Each round counts all neighbouring pairs and replaces those that occur at least ``min_count`` times, from
@@ -43,20 +44,23 @@ def compress(ids: np.ndarray, base: int, min_count: int = 16, max_rounds: int =
         if len(seq) < 2:
             break
         pairs = (seq[:-1] << 32) | seq[1:]
-        slots = ((pairs * 0x9E3779B97F4A7C1 & 0x7FFFFFFFFFFFFFFF) >> 41).astype(np.int32)  # a slot's count bounds its pairs' counts
-        maybe = np.flatnonzero(np.bincount(slots, minlength=1 << 22)[slots] >= min_count)
-        found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        often = counts >= min_count
+        # Pairs are counted in slots. A slot counts one of its pairs; any others have their turn in later rounds.
+        slots = ((pairs * 0x1E3779B97F4A7C15) >> 43) & (SLOTS - 1)
+        owner = np.zeros(SLOTS, np.int64)
+        owner[slots] = pairs
+        own = np.flatnonzero(owner[slots] == pairs)
+        often = np.bincount(slots[own], minlength=SLOTS) >= min_count
         number = np.cumsum(often) - 1
-        hit = often[which]
-        at, rule = maybe[hit], number[which[hit]]
+        at = own[often[slots[own]]]
+        rule = number[slots[at]]
+        found = owner[often]
         if not len(at):
             break
         # In a run of overlapping occurrences, every second one is replaced.
         first = np.flatnonzero(np.append(True, np.diff(at) != 1))
         place = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
         at, rule = at[place % 2 == 0], rule[place % 2 == 0]
-        new = np.stack([found[often] >> 32, found[often] & 0xFFFFFFFF], 1)
+        new = np.stack([found >> 32, found & 0xFFFFFFFF], 1)
         known = np.concatenate(spans)
         length = lambda s: np.where(s < base, 1, known[np.maximum(s - base, 0)] if len(known) else 1)
         seq[at] = base + n_rules + rule
@@ -71,18 +75,27 @@ def compress(ids: np.ndarray, base: int, min_count: int = 16, max_rounds: int =
     return seq, np.concatenate(rules), np.concatenate(spans)
 
 
-def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
+def expand(symbols: np.ndarray, base: int, rules: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while len(at := np.flatnonzero(symbols >= base)):
-        width = np.ones(len(symbols), np.int64)
-        width[at] = 2
+
+    def replace(symbols: np.ndarray, known: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Every symbol by its stretch of ``known``, which holds the expansions of the first rules."""
+        made = symbols >= base
+        rule = symbols[made] - base
+        width, source = np.ones(len(symbols), np.int64), np.arange(len(known), len(known) + len(symbols))
+        width[made], source[made] = spans[rule], starts[rule]
         place = np.cumsum(width) - width
-        out = np.empty(int(width.sum()), np.int64)
-        out[place] = symbols
-        pair = rules[symbols[at] - base]
-        out[place[at]], out[place[at] + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+        return np.concatenate([known, symbols])[np.repeat(source - place, width) + np.arange(int(width.sum()))]
+
+    starts = np.cumsum(spans) - spans
+    known, done = np.empty(0, np.int64), 0
+    while done < len(rules):
+        # As many rules as use only those already expanded.
+        later = np.flatnonzero(rules[done:].max(1) >= base + done)
+        stop = done + int(later[0]) if len(later) else len(rules)
+        known = np.concatenate([known, replace(rules[done:stop].ravel(), known, starts)])
+        done = stop
+    return replace(symbols, known, starts)
 
 
 def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,10 +115,10 @@ def read_document(row, k: int) -> np.ndarray:
     ends = np.cumsum(width)
     a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skip = start - int(ends[a] - width[a])
-    return expand(symbols[a:b], row["base"], rules)[skip : skip + stop - start]
+    return expand(symbols[a:b], row["base"], rules, spans)[skip : skip + stop - start]
 
 
-def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_ids: int = 1_000_000) -> None:
+def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_ids: int = 500_000) -> None:
     """Encode every document, append ``end_id`` and write the shards to ``path``, ascending by doc_id.
 
     A shard closes with the document that takes it to ``shard_ids`` ids. A null text is empty, null doc_ids
@@ -146,8 +159,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches):
         for batch in batches:
             for row in batch.to_dict("records"):
-                symbols, rules, _ = unpack(row)
-                ids = expand(symbols, row["base"], rules).astype("<u4")
+                symbols, rules, spans = unpack(row)
+                ids = expand(symbols, row["base"], rules, spans).astype("<u4")
                 stops = np.cumsum(row["lengths"])
                 starts = stops - row["lengths"]
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, stops)]

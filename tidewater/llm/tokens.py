@@ -8,10 +8,13 @@ look-up per word. Ids are held as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 WORD_FILE = "word_bpe_49k.json"
 
@@ -21,12 +24,23 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte of a character beyond ASCII, as the tokenizers library has it."""
+    level = ByteLevel(add_prefix_space=False, use_regex=False)
+    table: dict[int, str] = {}
+    for code in (*range(0x80, 0x800), *range(0x800, 0xD800, 0x400), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x10000)):
+        table.update(zip(chr(code).encode("utf-8"), level.pre_tokenize_str(chr(code))[0][0]))
+    return table
+
+
 class WordIds(dict):
-    """Word (bytes) -> its ids as bytes, filled on demand; starts afresh beyond ``limit`` words."""
+    """Word (bytes) -> its ids as bytes, filled on demand with the first ``limit`` words that are met."""
 
     def __init__(self, path: str, limit: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.limit = limit
 
     def whole(self, text: str) -> bytes:
@@ -34,6 +48,11 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
+        if text.isalpha() and text.lower() == text and is_normalized("NFC", text):
+            # Nothing is left to normalise or split, so the model can take the word at once.
+            letters = text if text.isascii() else word.decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(letters)]
+            return self.keep(word, struct.pack(f"<{len(ids)}I", *ids))
         if len(text) > 1 and text[-1] in ".,":
             # A full stop or comma after a letter is a token of its own.
             before = text[-2].lower()
@@ -42,15 +61,13 @@ class WordIds(dict):
         return self.keep(word, self.whole(text))
 
     def keep(self, word: bytes, ids: bytes) -> bytes:
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
+        if len(word) <= 64 and len(self) < self.limit:
             self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str, limit: int = 1_000_000) -> WordIds:
+def word_ids(path: str, limit: int = 1_500_000) -> WordIds:
     """This worker's word table for one tokenizer file."""
     return WordIds(path, limit)
 
