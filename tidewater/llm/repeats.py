@@ -296,18 +296,18 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return both.select("document", "spans", kept.alias("kept"))
 
 
-@F.pandas_udf("string")
-def _text(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without the pieces of characters that a cut has left."""
-    return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
-
-
 def without_repeats(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with repeated strings of ``length`` bytes taken out of text, and n_chars, if present, brought up to date.
 
     Texts without repeats stay as they are, null included. A document that loses all but white space is dropped.
     """
-    done = remove_repeats(docs, length).select("document", F.when(F.size("spans") > 0, _text("kept")).alias("left"))
+
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        """Bytes as text, without the pieces of characters that a cut has left."""
+        return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
+
+    done = remove_repeats(docs, length).select("document", F.when(F.size("spans") > 0, readable("kept")).alias("left"))
     text = F.coalesce("left", "document.text")
     changed = {"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("document.n_chars")).otherwise(F.length("left")) if "n_chars" in docs.columns else None}
     columns = [changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns]

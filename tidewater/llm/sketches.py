@@ -107,7 +107,8 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
     """
     n = partitions(docs)
     ids = docs.select("doc_id")
-    cuts = sorted({float(c) for c in ids.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n)}) if n > 1 else []
+    cuts = sorted({float(c) for c in ids.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n)})
+    cuts = cuts or [0.0]
     ranges = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="__id", outputCol="__range", handleInvalid="keep")
 
     def slotted(df: DataFrame) -> DataFrame:
