@@ -10,7 +10,7 @@ from tidewater.functions import user
 from tidewater.operators import keyed, nested, records, sequences, ticks
 from tidewater.sources.tables import SchemaMismatch, read_declared
 
-PAIRS = [("1", 9), ("1", 2), ("2", 3), ("3", 1), ("1", 1), ("2", 4), ("3", 5), ("6", 2), ("6", 1), ("8", 1), ("6", 4)]
+PAIRS = [("ash", 4), ("birch", 7), ("ash", -2), ("cedar", 10), ("birch", 7), ("ash", 6), ("cedar", 3), ("birch", 1), ("dill", 12)]
 
 
 def pairs_df(spark):
@@ -19,11 +19,12 @@ def pairs_df(spark):
 
 def test_pairs_fixture(spark):
     s = {r["key"]: r for r in keyed.key_summary(pairs_df(spark), "key", "value", "ord").collect()}
-    assert [s[k]["last_value"] for k in "12368"] == [1, 4, 5, 4, 1]
-    assert [s[k]["min_value"] for k in "12368"] == [1, 3, 1, 1, 1]
-    assert [s[k]["value_product"] for k in "12368"] == [18, 12, 5, 8, 1]
-    assert [(s[k]["total"], s[k]["n"]) for k in "12368"] == [(12, 3), (7, 2), (6, 2), (7, 3), (1, 1)]
-    assert s["6"]["average"] == pytest.approx(7 / 3)
+    keys = ["ash", "birch", "cedar", "dill"]
+    assert [s[k]["last_value"] for k in keys] == [6, 1, 3, 12]
+    assert [s[k]["min_value"] for k in keys] == [-2, 1, 3, 12]
+    assert [s[k]["value_product"] for k in keys] == [-48, 49, 30, 12]
+    assert [(s[k]["total"], s[k]["n"]) for k in keys] == [(8, 3), (15, 3), (13, 2), (12, 1)]
+    assert s["ash"]["average"] == pytest.approx(8 / 3)
 
 
 def test_map_pairs_equals_key_average(spark):
@@ -118,13 +119,18 @@ def test_declared_schema_refuses_other_types(spark, tmp_path):
 def test_nested_access_never_fails(spark):
     point = "struct<x:double,y:double>"
     df = spark.createDataFrame(
-        [("a", [(0.0, 0.0), (2.0, 4.0)], {"p1": (0.0, 0.0)}), ("b", [(-1.0, 0.0)], None), ("c", [(0.0, 0.0), (2.0, 6.0), (10.0, 100.0)], {"p1": (0.0, 0.0), "p2": (2.0, 6.0), "p3": (10.0, 100.0)}), ("d", None, {})],
+        [
+            ("north", [(1.5, 2.5), (3.0, -4.0)], {"p1": (1.5, 2.5)}),
+            ("east", [(6.0, 6.5)], None),
+            ("south", [(0.5, 1.0), (7.0, 2.5), (8.25, 9.0)], {"p1": (0.5, 1.0), "p2": (7.0, 2.5), "p3": (8.25, 9.0)}),
+            ("west", None, {}),
+        ],
         f"name string, points array<{point}>, named map<string,{point}>",
     )
     third = df.where(nested.element("points", 2).getField("y") > 7).select("name", F.size("points").alias("n")).collect()
-    assert [(r["name"], r["n"]) for r in third] == [("c", 3)]
+    assert [(r["name"], r["n"]) for r in third] == [("south", 3)]
     looked = {r["name"]: r["x"] for r in df.select("name", nested.lookup("named", "p3").getField("x").alias("x")).collect()}
-    assert looked == {"a": None, "b": None, "c": 10.0, "d": None}
+    assert looked == {"north": None, "east": None, "south": 8.25, "west": None}
     flat = nested.flatten_array(df.withColumnRenamed("name", "id"), "id", "points").collect()
     assert len(flat) == 6
     entries = nested.flatten_map(df.withColumnRenamed("name", "id"), "id", "named").collect()
@@ -135,6 +141,8 @@ def test_window_ends(spark):
     df = spark.range(8).select(F.col("id").cast("int").alias("tick"))
     got = {r["tick"]: r["e"] for r in df.select("tick", ticks.window_ends("tick", 5, 2, 7).alias("e")).collect()}
     assert got[0] == [1, 3] and got[3] == [3, 5, 7] and got[7] == [7]
+    past = spark.createDataFrame([(9,)], "tick int").select(ticks.window_ends("tick", 5, 2, 7).alias("e"))
+    assert past.first()["e"] == []
 
 
 def test_user_functions_equal_column_forms(spark):
@@ -151,6 +159,12 @@ def test_user_functions_equal_column_forms(spark):
     assert got == want
 
 
+def test_user_combiners_keep_large_integers(spark):
+    df = spark.createDataFrame([("big", 2**53), ("big", 1), ("none", None), ("big", None)], "key string, value long")
+    total = user.reduce_by_key(df, "key", "value", lambda a, b: a + b, "bigint")
+    assert {r["key"]: r["value"] for r in total.collect()} == {"big": 2**53 + 1, "none": None}
+
+
 def test_nesting_round_trips(spark):
     point = "struct<x:double,y:double>"
     routes = spark.createDataFrame(

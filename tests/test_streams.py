@@ -261,3 +261,36 @@ def test_restart_equals_uninterrupted_run(spark, tmp_path, name):
     land(split_root, FILES[3:])
     got = sorted(map(tuple, job(spark, split, f"{split_root}/out", f"{split_root}/ck", True).collect()), key=repr)
     assert got == want
+
+
+def test_files_landing_late_count_everywhere(spark, tmp_path):
+    """One file lands after later ones were read, one is over a week older than the newest; its name needs encoding."""
+    root = str(tmp_path)
+    start = START - 9 * 86_400 * MICROS
+    first = [f for f in FILES if f[0] != "f1.txt"]
+    src = FeedSource(landing=land(root, first[1:]), names_from=root, start_us=start, n_ticks=9 * 86_400 + 6, files_per_trigger=2)
+    jobs = {"lines": feed_jobs.stream_lines, "files": feed_jobs.new_files, "windows": feed_jobs.window_counts}
+    run = lambda name, **more: jobs[name](spark, src, f"{root}/{name}/out", f"{root}/{name}/ck", **more)
+    for name in jobs:
+        run(name)
+    land(root, [FILES[2], ("a late+file 100%.txt", -8.5 * 86_400, ["Key_7,SMALL,1"])])
+    late_tick = 43_200
+    again = {name: run(name, recover=True) for name in jobs}
+    late = rows(again["lines"].where("file_name LIKE '%late%'"), "file_name", "line_no", "line", "tick")
+    assert late == [("landing/a late+file 100%.txt", 1, "Key_7,SMALL,1", late_tick)]
+    assert again["lines"].count() == 15
+    assert rows(again["files"].where("file_name LIKE '%f1.txt'"), "file_name", "n_lines") == [("landing/f1.txt", 2)]
+    windows = {r["tick"]: r["total_3"] for r in again["windows"].where("total_3 > 0").collect()}
+    base = 9 * 86_400
+    assert [windows[late_tick + k] for k in range(3)] == [1, 1, 1]
+    assert [windows[base + k] for k in range(6)] == [2, 4, 4, 7, 8, 10]
+
+
+def test_publishing_again_replaces_the_whole_folder(spark, tmp_path):
+    from tidewater.plans.feed import publish
+
+    table = lambda rows: spark.createDataFrame(rows, "tick int, key string, category string, value int")
+    out = str(tmp_path / "out")
+    publish(table([(0, "a", "SMALL", 1), (1, "b", "HUGE", 2)]), out)
+    again = publish(table([(1, "with\rreturn", "HUGE", 3)]), out)
+    assert rows(again, "tick", "line") == [(1, "with\rreturn,HUGE,3")]

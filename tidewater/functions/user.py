@@ -14,10 +14,12 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Python workers receive these functions by value, so they need not import this package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
@@ -33,6 +35,15 @@ def _python_values(series: pd.Series, dtype: T.DataType) -> list:
     return [None if (x is None or x != x) else (int(x) if integral else x) for x in series.tolist()]
 
 
+# Keys whose combiners a task holds before it sends them on.
+KEYS_HELD = 100_000
+
+
+def _exact(column: pa.Array) -> list:
+    """Arrow values as Python objects, with integers of any size intact and NaN as None."""
+    return [None if x != x else x for x in column.to_pylist()]
+
+
 def map_values(
     df: DataFrame,
     column: str,
@@ -89,22 +100,18 @@ def combine_by_key(
     (null key included) with the combiner fields, which are null for a key that has no non-null value.
     """
     cschema = T._parse_datatype_string(combiner_schema) if isinstance(combiner_schema, str) else combiner_schema
-    key_field = df.schema[key]
-    value_type = df.schema[value].dataType
-    out_schema = T.StructType([T.StructField(key, key_field.dataType, True), *cschema.fields])
-    names = [f.name for f in cschema.fields]
-    width = len(names)
+    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType, True), *[T.StructField(f.name, f.dataType, True) for f in cschema.fields]])
+    arrow_schema = to_arrow_schema(out_schema)
+    nothing = (None,) * len(cschema.fields)
 
-    def rows_of(combiners: dict) -> pd.DataFrame:
-        records = [(k, *(c if c is not None else (None,) * width)) for k, c in combiners.items()]
-        return pd.DataFrame.from_records(records, columns=[key, *names])
+    def rows_of(combiners: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*[(k, *(c or nothing)) for k, c in combiners])
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         combiners: dict = {}
-        for pdf in batches:
-            keys = _python_values(pdf[key], key_field.dataType)
-            vals = _python_values(pdf[value], value_type)
-            for k, v in zip(keys, vals):
+        for batch in batches:
+            for k, v in zip(_exact(batch.column(0)), _exact(batch.column(1))):
                 c = combiners.get(k)
                 if v is None:
                     combiners.setdefault(k, None)
@@ -112,26 +119,31 @@ def combine_by_key(
                     combiners[k] = tuple(create(v))
                 else:
                     combiners[k] = tuple(merge_value(c, v))
+            if len(combiners) >= KEYS_HELD:  # combiners of one key may be sent more than once
+                yield rows_of(list(combiners.items()))
+                combiners = {}
         if combiners:
-            yield rows_of(combiners)
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict = {}
-        for pdf in batches:
-            keys = _python_values(pdf[key], key_field.dataType)
-            columns = [_python_values(pdf[f.name], f.dataType) for f in cschema.fields]
-            for k, row in zip(keys, zip(*columns)):
-                if all(x is None for x in row):
-                    totals.setdefault(k, None)
-                    continue
-                c = totals.get(k)
-                totals[k] = tuple(row) if c is None else tuple(merge_combiners(c, tuple(row)))
-        if totals:
-            yield rows_of(totals)
-
-    partials = df.select(key, value).mapInPandas(partial, out_schema)
-    # Hash-partition the combiners by key; each partition then merges all of its keys in one pass.
-    return partials.repartition(key).mapInPandas(merge, out_schema)
+            yield rows_of(list(combiners.items()))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[tuple] = []  # the last entry is the key being merged
+        for batch in batches:
+            for k, *row in zip(*map(_exact, batch.columns)):
+                c = None if all(x is None for x in row) else tuple(row)
+                if not done or done[-1][0] != k:
+                    done.append((k, c))
+                elif c is not None:
+                    before = done[-1][1]
+                    done[-1] = (k, c if before is None else tuple(merge_combiners(before, c)))
+            if len(done) > 1:
+                yield rows_of(done[:-1])
+                done = done[-1:]
+        if done:
+            yield rows_of(done)
+
+    partials = df.select(key, value).mapInArrow(partial, out_schema)
+    # Combiners meet by key, and in key order a task holds one key at a time.
+    return partials.repartition(key).sortWithinPartitions(key).mapInArrow(merge, out_schema)
 
 
 def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any], Any], value_type: str, alias: str = "value") -> DataFrame:

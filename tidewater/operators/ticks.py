@@ -57,11 +57,11 @@ def window_ends(tick: Column | str, length: int, slide: int, last_tick: int) ->
     """Ends of the sliding windows (``length`` ticks, one every ``slide`` ticks) that contain ``tick``.
 
     A window ending at t covers ticks t - length + 1 .. t and exists when (t + 1) is a multiple of
-    ``slide``; windows end no later than ``last_tick``. Early windows are partial.
+    ``slide``; windows end no later than ``last_tick``, so later ticks belong to none. Early windows are partial.
     """
     k = F.col(tick) if isinstance(tick, str) else tick
     ends = F.sequence(k, F.least(k + (length - 1), F.lit(last_tick)))
-    return F.filter(ends, lambda t: (t + 1) % slide == 0)
+    return F.when(k <= last_tick, F.filter(ends, lambda t: (t + 1) % slide == 0)).otherwise(F.array().cast("array<int>"))
 
 
 def window_totals(per_tick: DataFrame, value_cols: list[str], length: int, slide: int, last_tick: int, group_cols: list[str] | None = None) -> DataFrame:

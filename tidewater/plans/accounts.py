@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import records
-from tidewater.sources.tables import read_declared, table_path
+from tidewater.session import output_folder
+from tidewater.sources.tables import read_declared, read_table, table_path
 
 ACCOUNTS = "accounts"
 ACCOUNT_SCHEMA = "id bigint, name string, sales double, discount double, state string"
@@ -61,3 +62,18 @@ SELECT state, count(*) AS n_rows, count(DISTINCT id) AS n_ids, sum(sales) AS tot
        avg(discount) AS average_discount
 FROM accounts GROUP BY state
 """
+
+
+def account_register(spark: SparkSession, root: str, conflicts: str | None = None) -> DataFrame:
+    """One row per customer id whose repeated rows agree; all distinct rows of the other ids go to ``conflicts``."""
+    columns = ["id", "name", "sales", "discount", "state"]
+    conflicts = conflicts or output_folder(spark, "account_conflicts", root)
+    rows = read_table(spark, root, "accounts", columns).distinct()
+    ids = rows.groupBy("id").agg(F.count("*").alias("n"), F.first(F.struct(*columns)).alias("account"))
+    rows.join(ids.where("n > 1").select("id"), "id", "left_semi").write.mode("overwrite").parquet(conflicts)
+    return ids.where("n = 1").select("account.*")
+
+
+ACCOUNT_REGISTER_SQL = """WITH d AS (SELECT DISTINCT id, name, sales, discount, state FROM accounts)
+SELECT * FROM d WHERE id IN (SELECT id FROM d GROUP BY id HAVING count(*) = 1)
+"""

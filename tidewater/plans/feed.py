@@ -522,14 +522,15 @@ def stream_new_files_table(spark: SparkSession, root: str) -> DataFrame:
 def publish(valid_records: DataFrame, out: str) -> DataFrame:
     """Write valid records as canonical ``key,CATEGORY,value`` text, one folder per tick.
 
-    Spark's commit protocol moves each finished file into place, so readers never see a partial file;
-    dynamic partition overwrite replaces exactly the tick folders being written and leaves the others.
+    Spark's commit protocol moves each finished file into place, so readers never see a partial file. The whole
+    folder is replaced, so ticks of an earlier publication don't linger. Lines end in a line feed alone, which
+    keeps a carriage return within a key part of its line.
     """
     # Rebalanced by tick: one writer per tick folder (without it every task would write a file into
     # every folder), with adaptive execution splitting an oversized tick over several writers.
     lines = valid_records.hint("rebalance", "tick").select("tick", format_line("key", "category", "value").alias("value"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").text(out)
-    return valid_records.sparkSession.read.schema("value string, tick int").text(out).select("tick", F.col("value").alias("line"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").option("lineSep", "\n").partitionBy("tick").text(out)
+    return valid_records.sparkSession.read.schema("value string, tick int").option("lineSep", "\n").text(out).select("tick", F.col("value").alias("line"))
 
 
 def publish_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -547,3 +548,36 @@ def category_keyed_records(spark: SparkSession, root: str) -> DataFrame:
 CATEGORY_KEYED_RECORDS_SQL = f"""WITH {_RULES_SQL}
 SELECT category AS group_key, tick, file_name, line_no, key, category, value FROM records WHERE is_new AND reason IS NULL
 """
+
+
+# ---------------------------------------------------------------- nested profiles and repeated files
+
+
+def feed_key_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per item key: its latest record as a struct, counts by category as a map, and by tick as an array.
+
+    Records are first reduced to a row per key, tick and category, which bounds what a hot key gathers.
+    """
+    record = F.struct("modified_at", "file_name", "line_no", "tick", "category", "value")
+    cells = ops.valid(feed_new_lines(spark, root)).groupBy("key", "tick", "category").agg(F.count("*").alias("n"), F.max(record).alias("last"))
+    latest = cells.groupBy("key").agg(F.max("last").alias("last")).select("key", F.struct("last.tick", "last.category", "last.value").alias("latest"))
+    categories = cells.groupBy("key", "category").agg(F.sum("n").alias("n")).groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("by_category"))
+    active = cells.groupBy("key", "tick").agg(F.sum("n").alias("n")).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("tick", "n"))).alias("by_tick"))
+    return latest.join(categories, "key").join(active, "key")
+
+
+def feed_relanded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose lines repeat a whole earlier file under another name, with the first such file."""
+    lines = ops.distinct_lines(feed_table(spark, root))
+    content = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("line_no", "line")))), 256)
+    files = lines.groupBy("file_name").agg(content.alias("content"), F.min("modified_at").alias("modified_at"), F.count("*").alias("n_lines"))
+    originals = files.groupBy("content").agg(F.min(F.struct("modified_at", "file_name")).alias("original"), F.count("*").alias("copies"))
+    again = files.join(originals.where("copies > 1"), "content").where("file_name != original.file_name")
+    return again.select("file_name", F.col("original.file_name").alias("original_file"), "n_lines")
+
+
+FEED_RELANDED_FILES_SQL = """WITH lines AS (SELECT DISTINCT file_name, modified_at, line_no, line FROM feed_lines),
+files AS (SELECT file_name, min(modified_at) AS m, count(*) AS n_lines, list((line_no, line) ORDER BY line_no) AS content FROM lines GROUP BY file_name),
+ranked AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY m, file_name) AS original_file FROM files)
+SELECT file_name, original_file, n_lines FROM ranked WHERE file_name <> original_file
+"""

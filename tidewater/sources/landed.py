@@ -30,15 +30,19 @@ def landed_lines(
     since_us: int | None = None,
     stream: bool = True,
     files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """Lines of the files in ``folder``.
 
     ``file_name`` is each file's path relative to ``names_from`` (default: ``folder``). Files modified
     before ``since_us`` (epoch microseconds) are skipped: they were already in the folder when the feed
-    started, and a fixed instant keeps that cutoff the same across restarts.
+    started, and a fixed instant keeps that cutoff the same across restarts. A stream also skips files more
+    than ``max_file_age`` older than the newest one it has seen; by default a century, so none.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("text").schema(LINE_SCHEMA).option("wholetext", "true")
+    if stream:
+        reader = reader.option("maxFileAge", max_file_age)
     if stream and files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     files = reader.load(folder).select(
@@ -49,7 +53,8 @@ def landed_lines(
     if since_us is not None:
         files = files.where(F.unix_micros("modified_at") >= F.lit(since_us))
     prefix = _path_part(names_from or folder) + "/"
-    path = F.regexp_replace("__path", _SCHEME, "")
+    # Spark reports paths as URIs; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.regexp_replace("__path", _SCHEME, ""), F.lit("+"), F.lit("%2B")))
     file_name = F.when(path.startswith(prefix), F.expr(f"substring(__path_only, {len(prefix) + 1})")).otherwise(path)
     text = F.col("__text")
     parts = F.split(text, "\n", -1)

@@ -34,7 +34,8 @@ class FeedSource:
     ``landing`` is the folder files land in; file names are reported relative to ``names_from``.
     Files modified before ``start_us`` pre-exist the stream and are skipped. ``files_per_trigger`` bounds
     a micro-batch; ``state_partitions`` sets how many partitions a stateful job keeps its state in (fixed
-    by the checkpoint once the job has started; the session's shuffle partitions when not given).
+    by the checkpoint once the job has started; the session's shuffle partitions when not given). Files
+    more than ``max_file_age`` older than the newest one seen are skipped, by default none.
     """
 
     landing: str
@@ -43,10 +44,11 @@ class FeedSource:
     n_ticks: int = plans.FEED_TICKS
     files_per_trigger: int | None = None
     state_partitions: int | None = None
+    max_file_age: str = "36500d"
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The stream of new lines, with their tick."""
-        raw = landed_lines(spark, self.landing, self.names_from, self.start_us, True, self.files_per_trigger)
+        raw = landed_lines(spark, self.landing, self.names_from, self.start_us, True, self.files_per_trigger, self.max_file_age)
         return raw.withColumn("tick", ticks.tick_of("modified_at", self.start_us))
 
     @property
@@ -186,15 +188,14 @@ def window_counts(
     checkpoint: str,
     recover: bool = False,
     specs: tuple[tuple[int, int], ...] = ((3, 1), (5, 2)),
-    delay: str = "10 seconds",
 ) -> DataFrame:
     """Sliding line counts kept incrementally in the state store, one column per (length, slide) spec.
 
     Each line is sent to the windows that contain its tick (for every spec, from one read) and counted
-    per window end. The window end is the event-time column with a watermark, so a window's state is
-    dropped once the feed has moved ``delay`` past it. In update mode each micro-batch writes the windows
-    it changed; the result keeps each window's latest (largest) count. Ticks without lines report 0 where
-    a window ends, null where no window of a spec ends.
+    per window end. The state is one small row per window and is kept for the whole feed, so a file counts
+    however late it lands. In update mode each micro-batch writes the windows it changed; the result keeps
+    each window's latest (largest) count. Ticks without lines report 0 where a window ends, null where no
+    window of a spec ends.
     """
     lines = src.lines(spark)
     ends = F.array(
@@ -206,9 +207,7 @@ def window_counts(
     per_window = (
         lines.select(F.explode(ends).alias("w"))
         .select(F.col("w.spec").alias("spec"), F.explode("w.ends").alias("end_tick"))
-        .withColumn("end_time", F.timestamp_micros(F.lit(src.start_us) + F.col("end_tick").cast("long") * F.lit(ticks.MICROS)))
-        .withWatermark("end_time", delay)
-        .groupBy("spec", "end_time", "end_tick")
+        .groupBy("spec", "end_tick")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

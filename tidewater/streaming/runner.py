@@ -44,7 +44,7 @@ def drain(
     writer: DataStreamWriter,
     checkpoint: str,
     name: str | None = None,
-    timeout_s: float = 1800.0,
+    timeout_s: float | None = None,
     recover: bool = False,
     spark: SparkSession | None = None,
     state_partitions: int | None = None,
@@ -53,7 +53,7 @@ def drain(
 
     Progress and state go to ``checkpoint``; starting again on the same checkpoint resumes after the last
     committed batch. With ``recover=True`` the run fails when there is nothing to resume from instead of
-    starting fresh.
+    starting fresh. ``timeout_s`` stops a run that takes longer; by default none does.
     """
     if recover:
         if spark is None or not checkpoint_exists(spark, checkpoint):
@@ -63,7 +63,7 @@ def drain(
         w = w.queryName(name)
     query = _start(w, spark, state_partitions)
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     except Exception as err:
         raise StreamFailed(f"stream {name or query.id} failed: {err}") from err
     finally:
