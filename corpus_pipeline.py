@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import mixing, packing, repeats, simhash, toxicity
-from tidewater.llm.shared import stored
+from tidewater.llm.shared import batches_of_long_texts, stored
 from tidewater.llm.tokens import default_tokenizer
 from tidewater.sources.tables import read_table
 
@@ -21,27 +21,32 @@ PASSAGE_BYTES = 250
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels table finds toxic."""
+    batches_of_long_texts(spark)
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints differ in at most four bits."""
+    batches_of_long_texts(spark)
     return simhash.keep_one(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of texts that also occur elsewhere."""
+    batches_of_long_texts(spark)
     return repeats.without_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents by domain, language and source; a document chosen for two epochs comes twice."""
+    batches_of_long_texts(spark)
     chosen = mixing.mix(docs, mixing.corpus_tree())
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts' tokens into sequences."""
+    batches_of_long_texts(spark)
     return packing.pack(docs, default_tokenizer())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_folder
@@ -23,3 +23,9 @@ def partitions(df: DataFrame) -> int:
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def batches_of_long_texts(spark: SparkSession, rows: int = 500) -> None:
+    """Let Python tasks of this session exchange ``rows`` rows at a time. Spark's default of 10,000 suits narrow
+    rows; with whole texts, both sides would hold far more memory than a task needs."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
