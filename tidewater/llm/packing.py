@@ -78,12 +78,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int, known_words: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of at most ``max_tokens``: place, length, checksum."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        words = word_ids(tokenizer)
+        words = word_ids(tokenizer, known_words)
         seed = (TaskContext.get().partitionId() + 1) << 32
         n = 0
         for batch in batches:
@@ -100,14 +100,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int)
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: Capacity = Capacity(), group_size: int = 16384) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: Capacity = Capacity(), group_size: int = 16384, known_words: int = 1_000_000) -> DataFrame:
     """One row per piece of every document with its sequence and its offset there.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null or empty text is the end id alone, a
     repeated row is packed as often as it occurs, a null doc_id stays null, and an empty table gives no rows.
-    ``group_size`` is the mean number of pieces packed together.
+    ``group_size`` is the mean number of pieces packed together, ``known_words`` how many words' ids a Python worker
+    keeps (about 160 bytes each, also between jobs).
     """
-    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity.tokens), "pack_pieces")
+    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity.tokens, known_words), "pack_pieces")
     n_groups = max(1, round(pieces.count() / group_size))
 
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
