@@ -190,6 +190,20 @@ def test_range_width_fits_sparse_and_dense_orders(spark):
     assert got == {i * 1000000007: i for i in range(1000)}
 
 
+def test_an_outlier_does_not_crowd_ranges(spark):
+    df = spark.range(200_000).withColumnRenamed("id", "ord").union(spark.createDataFrame([(2**50,)], "ord long"))
+    bits = sequences.fit_range_bits(df, "ord")
+    sizes = df.groupBy(sequences.range_of("ord", bits).alias("r")).count()
+    assert sizes.agg(F.max("count")).first()[0] <= sequences.TARGET_RANGE_ROWS
+
+
+def test_user_maps_and_filters_keep_large_integers(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big,), (None,)], "value long").coalesce(1)
+    assert {r["m"] for r in user.map_values(df, "value", lambda v: v + 1, "bigint", "m").collect()} == {big + 1, None}
+    assert [r["value"] for r in user.filter_values(df, "value", lambda v: v == big).collect()] == [big]
+
+
 def test_vectorized_user_functions(spark):
     df = pairs_df(spark).union(spark.createDataFrame([(99, "9", None)], "ord long, key string, value int"))
     per_value = {r["ord"]: r["m"] for r in user.map_values(df, "value", lambda v: v / 10, "double", "m").collect()}

@@ -7,11 +7,13 @@ before the start) must be ignored.
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators.ticks import MICROS, epoch_micros
 from tidewater.streaming import feed_jobs
 from tidewater.streaming.feed_jobs import FeedSource
-from tidewater.streaming.runner import NoCheckpoint
+from tidewater.streaming.runner import NoCheckpoint, StreamFailed
+from tidewater.streaming.table_state import KeyedState, StateLost
 
 START = epoch_micros("2030-01-01T00:00:00")
 FILES = [
@@ -120,20 +122,70 @@ def test_replayed_writes_leave_no_duplicates(spark, tmp_path):
 
 
 def test_key_table_merge_is_idempotent(spark, tmp_path):
-    table = str(tmp_path / "latest")
-    schema = "key string, value int, tick int, file_name string, line_no int, modified_at timestamp"
-    first = spark.createDataFrame([("a", 1, 0, "f0", 1, None), ("b", 2, 0, "f0", 2, None)], schema).selectExpr(
-        "key", "value", "tick", "file_name", "line_no", "timestamp_micros(tick * 1000000 + line_no) AS modified_at"
-    )
-    later = spark.createDataFrame([("a", 5, 3, "f3", 1, None)], schema).selectExpr(
-        "key", "value", "tick", "file_name", "line_no", "timestamp_micros(tick * 1000000 + line_no) AS modified_at"
-    )
-    feed_jobs.upsert_latest(spark, first, table, 4)
-    feed_jobs.upsert_latest(spark, later, table, 4)
-    once = rows(spark.read.parquet(table), "key", "value", "tick")
-    feed_jobs.upsert_latest(spark, later, table, 4)
-    feed_jobs.upsert_latest(spark, first, table, 4)
-    assert rows(spark.read.parquet(table), "key", "value", "tick") == once == [("a", 5, 3), ("b", 2, 0)]
+    table = feed_jobs.latest_table(str(tmp_path / "latest"))
+    last = "named_struct('modified_at', timestamp_micros(tick * 1000000L), 'file_name', 'f', 'line_no', 1, 'tick', tick, 'value', value) AS last"
+    changes = lambda *rows: spark.createDataFrame(rows, "key string, value int, tick int").selectExpr("key", last)
+    read = lambda: rows(table.current(spark).select("key", "last.value", "last.tick"), "key", "value", "tick")
+    first, later = changes(("a", 1, 2), ("b", 2, 2)), changes(("a", 5, 3), ("b", 9, 1))
+    table.commit(first, 0)
+    table.commit(later, 1)
+    assert read() == [("a", 5, 3), ("b", 2, 2)]
+    table.commit(later, 1)
+    assert read() == [("a", 5, 3), ("b", 2, 2)]
+
+
+def test_key_table_survives_a_crash_while_it_is_written(spark, tmp_path):
+    root = str(tmp_path)
+    src = FeedSource(landing=land(root, FILES), names_from=root, start_us=START, n_ticks=6, files_per_trigger=2)
+    want = rows(feed_jobs.key_latest(spark, src, f"{root}/whole", f"{root}/ck1"), "key", "value", "tick")
+    commit, failures = KeyedState.commit, []
+
+    def failing(self, changes, batch_id):
+        if batch_id == 2 and not failures:
+            failures.append(batch_id)
+            # half a write, made up for the test: rows are there, the mark of success is not
+            changes.write.parquet(f"{self.folder}/changes/{batch_id}")
+            os.remove(f"{self.folder}/changes/{batch_id}/_SUCCESS")
+            raise RuntimeError("lost while writing")
+        commit(self, changes, batch_id)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedState, "commit", failing)
+        with pytest.raises(StreamFailed):
+            feed_jobs.key_latest(spark, src, f"{root}/table", f"{root}/ck2")
+        assert failures == [2]
+        got = feed_jobs.key_latest(spark, src, f"{root}/table", f"{root}/ck2", recover=True)
+    assert rows(got, "key", "value", "tick") == want
+
+
+def test_state_is_stored_whole_now_and_then(spark, tmp_path):
+    store = KeyedState(str(tmp_path / "counts"), "key string, n long", F.sum, whole_every=2)
+    for batch in range(5):
+        assert rows(store.before(spark, batch), "key", "n") == ([("hot", batch)] if batch else [])
+        store.commit(spark.createDataFrame([("hot", 1)], "key string, n long"), batch)
+    assert sorted(os.listdir(tmp_path / "counts" / "whole")) == ["2", "4"]
+    assert rows(store.current(spark), "key", "n") == [("hot", 5)]
+
+
+def test_columnar_feed_keeps_record_order(spark, tmp_path):
+    """Two files that arrive in the same millisecond, in a different order than their names, over two micro-batches."""
+    landing = str(tmp_path / "landing")
+    for name, micros in (("z", 10), ("a", 20)):
+        lines = spark.createDataFrame([(name, n, "k,SMALL,1") for n in (1, 2)], "file_name string, line_no int, line string")
+        at = F.timestamp_micros(F.lit(START + micros)).alias("modified_at")
+        lines.select("file_name", at, "line_no", "line").coalesce(1).write.mode("append").parquet(landing)
+    src = FeedSource(landing, start_us=START, n_ticks=1, files_per_trigger=1, columnar=True)
+    got = rows(feed_jobs.key_running_counts(spark, src, f"{tmp_path}/out", f"{tmp_path}/ck"), "n", "file_name", "line_no")
+    assert got == [(1, "z", 1), (2, "z", 2), (3, "a", 1), (4, "a", 2)]
+
+
+def test_totals_start_from_history_once(spark, tmp_path):
+    root = str(tmp_path)
+    src = FeedSource(landing=land(root, FILES[:3]), names_from=root, start_us=START, n_ticks=6, files_per_trigger=1)
+    feed_jobs.key_totals_from_history(spark, src, f"{root}/out", f"{root}/ck")
+    land(root, [("late.txt", 4.5, ["Key_9,HUGE,-30", "Key_1,SMALL,2"])])
+    got = feed_jobs.key_totals_from_history(spark, src, f"{root}/out", f"{root}/ck", recover=True)
+    assert rows(got, "key", "n_history", "n_live", "total") == [("Key_1", 0, 2, 7), ("Key_2", 0, 1, 0), ("Key_40", 0, 1, -3), ("Key_9", 1, 1, 70)]
 
 
 def test_incremental_window_counts(spark, feed):
@@ -195,7 +247,7 @@ def test_results_do_not_depend_on_batching(spark, tmp_path):
 def test_failed_batch_is_replayed_without_duplicates(spark, tmp_path):
     from tidewater.plans.feed import line_counts
     from tidewater.sources.sinks import read_batches, write_batch
-    from tidewater.streaming.runner import StreamFailed, drain, for_each_batch
+    from tidewater.streaming.runner import drain, for_each_batch
 
     root = str(tmp_path)
     src = FeedSource(landing=land(root, FILES), names_from=root, start_us=START, n_ticks=6, files_per_trigger=2)
@@ -218,9 +270,7 @@ def test_failed_batch_is_replayed_without_duplicates(spark, tmp_path):
 
 
 def test_lost_state_version_is_refused(spark, tmp_path):
-    from tidewater.streaming.table_state import StateLost, VersionedState
-
-    store = VersionedState(str(tmp_path / "state"), "key string, n long")
+    store = KeyedState(str(tmp_path / "state"), "key string, n long", F.sum)
     assert store.before(spark, 0).count() == 0
     store.commit(spark.createDataFrame([("a", 1)], "key string, n long"), 0)
     assert store.before(spark, 1).count() == 1

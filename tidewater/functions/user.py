@@ -19,22 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 # Python workers receive these functions by value, so they need not import this package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def _python_values(series: pd.Series, dtype: T.DataType) -> list:
-    """Series values as Python objects, None for nulls, ints for integral columns (pandas hands a
-    null-bearing int column over as floats)."""
-    integral = isinstance(dtype, _INTEGRAL)
-    return [None if (x is None or x != x) else (int(x) if integral else x) for x in series.tolist()]
-
-
 # Keys whose combiners a task holds before it sends them on.
 KEYS_HELD = 100_000
 
@@ -57,15 +47,20 @@ def map_values(
     With ``vectorized=True``, ``fn`` takes and returns a whole pandas Series (nulls as missing values) and
     runs once per Arrow batch instead of once per value.
     """
-    dtype = df.schema[column].dataType
+    if vectorized:
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        if vectorized:
+        @F.pandas_udf(return_type)
+        def whole(values: pd.Series) -> pd.Series:
             return fn(values)
-        return pd.Series([None if v is None else fn(v) for v in _python_values(values, dtype)], dtype=object)
 
-    return df.withColumn(alias, apply(F.col(column)))
+        return df.withColumn(alias, whole(F.col(column)))
+    arrow_type = to_arrow_type(T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type)
+
+    @F.arrow_udf(return_type)
+    def each(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in _exact(values)], arrow_type)
+
+    return df.withColumn(alias, each(F.col(column)))
 
 
 def filter_values(df: DataFrame, column: str, predicate: Callable[[Any], bool], vectorized: bool = False) -> DataFrame:
@@ -73,15 +68,19 @@ def filter_values(df: DataFrame, column: str, predicate: Callable[[Any], bool],
 
     With ``vectorized=True``, ``predicate`` maps a pandas Series to a boolean Series.
     """
-    dtype = df.schema[column].dataType
+    if vectorized:
 
-    @F.pandas_udf(T.BooleanType())
-    def keep(values: pd.Series) -> pd.Series:
-        if vectorized:
+        @F.pandas_udf(T.BooleanType())
+        def whole(values: pd.Series) -> pd.Series:
             return (predicate(values) & values.notna()).fillna(False).astype(bool)
-        return pd.Series([v is not None and bool(predicate(v)) for v in _python_values(values, dtype)], dtype=bool)
 
-    return df.where(keep(F.col(column)))
+        return df.where(whole(F.col(column)))
+
+    @F.arrow_udf(T.BooleanType())
+    def each(values: pa.Array) -> pa.Array:
+        return pa.array([v is not None and bool(predicate(v)) for v in _exact(values)], pa.bool_())
+
+    return df.where(each(F.col(column)))
 
 
 def combine_by_key(

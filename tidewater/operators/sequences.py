@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 
 # Rows a range should hold on average when its width is derived from the data.
 TARGET_RANGE_ROWS = 1 << 17
+QUANTILES = 64
 
 
 def fit_range_bits(df: DataFrame, order: str) -> int:
-    """A range width (as a power of two) giving about TARGET_RANGE_ROWS rows per range.
+    """A range width (as a power of two) at which the densest part of the data has about TARGET_RANGE_ROWS rows per range.
 
-    One aggregate over the ordering column (min, max, count) sizes the ranges, so both the number of
-    ranges (the running-offset window) and the rows per range (each ranked by one task) stay bounded
-    whether the ordering values are dense or sparse.
+    One aggregate finds quantiles of the ordering column. The closest spacing between them sets the width, so that
+    outliers and sparse stretches make more ranges, never crowded ones.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    edges, n = df.agg(F.percentile_approx(order, shares, 10_000), F.count(order)).first()
     if not n:
         return 0
-    span = int(hi) - int(lo) + 1
-    return max(0, min(62, math.ceil(math.log2(max(1.0, span * TARGET_RANGE_ROWS / n)))))
+    spacing = min(int(b) - int(a) for a, b in zip(edges, edges[1:])) * QUANTILES / n
+    return min(62, math.ceil(math.log2(max(1.0, spacing) * TARGET_RANGE_ROWS)))
 
 
 def range_of(order: str, range_bits: int) -> Column:

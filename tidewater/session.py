@@ -40,6 +40,14 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_root(spark)}/{job}/{tag}"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``; none when it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names (checked through Hadoop's API)."""
     jvm = spark.sparkContext._jvm

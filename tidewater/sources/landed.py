@@ -66,3 +66,17 @@ def landed_lines(
         F.posexplode(F.slice(parts, 1, n_lines)).alias("__pos", "line"),
     )
     return lines.select("file_name", "modified_at", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
+
+
+ROW_SCHEMA = "file_name string, modified_at timestamp, line_no int, line string"
+
+
+def landed_rows(spark: SparkSession, folder: str, stream: bool = True, files_per_trigger: int | None = None, max_file_age: str = "36500d") -> DataFrame:
+    """Feed lines that land as Parquet files with the columns of ``ROW_SCHEMA``, each line with its original file's
+    name and arrival time to the microsecond."""
+    if not stream:
+        return spark.read.schema(ROW_SCHEMA).parquet(folder)
+    reader = spark.readStream.schema(ROW_SCHEMA).option("maxFileAge", max_file_age)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(folder)

@@ -20,10 +20,10 @@ from tidewater.operators import feed as ops
 from tidewater.operators import ticks
 from tidewater.plans import feed as plans
 from tidewater.session import path_exists
-from tidewater.sources.landed import landed_lines
+from tidewater.sources.landed import landed_lines, landed_rows
 from tidewater.sources.sinks import read_batches, write_batch
 from tidewater.streaming import state
-from tidewater.streaming.table_state import VersionedState, number_records, running_peaks
+from tidewater.streaming.table_state import KeyedState, number_records, running_peaks
 from tidewater.streaming.runner import drain, for_each_batch
 
 
@@ -36,21 +36,33 @@ class FeedSource:
     a micro-batch; ``state_partitions`` sets how many partitions a stateful job keeps its state in (fixed
     by the checkpoint once the job has started; the session's shuffle partitions when not given). Files
     more than ``max_file_age`` older than the newest one seen are skipped, by default none.
+
+    With ``columnar``, the folder holds Parquet files of feed lines (see ``landed_rows``) instead of text files.
+    They should land in the order of arrival times; ``names_from`` is not used then.
     """
 
     landing: str
-    names_from: str
+    names_from: str | None = None
     start_us: int = plans.START_US
     n_ticks: int = plans.FEED_TICKS
     files_per_trigger: int | None = None
     state_partitions: int | None = None
     max_file_age: str = "36500d"
+    columnar: bool = False
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The stream of new lines, with their tick."""
-        raw = landed_lines(spark, self.landing, self.names_from, self.start_us, True, self.files_per_trigger, self.max_file_age)
+        if self.columnar:
+            raw = ops.arrived_since(landed_rows(spark, self.landing, True, self.files_per_trigger, self.max_file_age), self.start_us)
+        else:
+            raw = landed_lines(spark, self.landing, self.names_from, self.start_us, True, self.files_per_trigger, self.max_file_age)
         return raw.withColumn("tick", ticks.tick_of("modified_at", self.start_us))
 
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Lines of the files that were in the folder before the stream's start."""
+        raw = landed_rows(spark, self.landing, False) if self.columnar else landed_lines(spark, self.landing, self.names_from, stream=False)
+        return raw.where(F.col("modified_at") < F.timestamp_micros(F.lit(self.start_us)))
+
     @property
     def last_tick(self) -> int:
         return self.n_ticks - 1
@@ -289,13 +301,18 @@ def keyed_peaks(
     out: str,
     checkpoint: str,
     recover: bool = False,
+    fold: state.Fold | None = None,
     fn: state.StateFn | None = None,
 ) -> DataFrame:
     """Per tick and ``group`` with valid records: the state function's report, by default the highest
-    value the group has reached so far. The state per group lives in the checkpoint."""
-    recs = ops.valid(src.lines(spark)).select("tick", "file_name", "line_no", group, "value", "modified_at")
+    value the group has reached so far. The state per group lives in the checkpoint.
+
+    ``fold`` shrinks the rows (tick, group, value) where they are read, by default to the highest value per tick and
+    group; only what it returns meets by group and reaches the state function ``fn``."""
+    recs = ops.valid(src.lines(spark)).select("tick", group, "value")
+    folded = recs.mapInPandas(fold or state.tick_peaks(group), recs.schema)
     schema = f"tick int, {group} string, peak int"
-    peaks = state.keyed_state(recs, group, fn or state.running_peak(group), schema, "peak int")
+    peaks = state.keyed_state(folded, group, fn or state.running_peak(group), schema, "peak int", ["tick"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
@@ -311,17 +328,17 @@ def table_running_counts(spark: SparkSession, src: FeedSource, group: str, out:
     """For every valid record, how many valid records of its ``group`` (key or category) have arrived so
     far in record order, 1 for the first.
 
-    The count per group is kept as a versioned state table in ``checkpoint``; numbering runs in the JVM
-    and splits a hot group by file (see ``table_state.number_records``).
+    The count per group is kept as a state table in ``checkpoint``; numbering runs in the JVM and splits a hot
+    group by tick and file (see ``table_state.number_records``).
     """
-    store = VersionedState(f"{checkpoint}/{group}_counts", f"{group} string, n long")
+    store = KeyedState(f"{checkpoint}/{group}_counts", f"{group} string, n long", F.sum)
     schema = f"tick int, file_name string, line_no int, {group} string, n long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at").persist()
-        numbered, nxt = number_records(recs, group, store, batch_id)
+        numbered, added = number_records(recs, group, store, batch_id)
         write_batch(numbered.select("tick", "file_name", "line_no", group, "n"), out, batch_id)
-        store.commit(nxt, batch_id)
+        store.commit(added, batch_id)
         recs.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover, src=src)
@@ -336,15 +353,15 @@ def key_running_counts(spark: SparkSession, src: FeedSource, out: str, checkpoin
 def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """Per tick and key with valid records: the highest value the key has reached so far.
 
-    The peak per key is kept as a versioned state table in ``checkpoint``, so a restart continues from it.
+    The peak per key is kept as a state table in ``checkpoint``, so a restart continues from it.
     """
-    store = VersionedState(f"{checkpoint}/key_peaks", "key string, peak int")
+    store = KeyedState(f"{checkpoint}/key_peaks", "key string, peak int", F.max)
     schema = "tick int, key string, peak int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reports, nxt = running_peaks(ops.valid(batch), "key", store, batch_id)
+        reports, peaks = running_peaks(ops.valid(batch), "key", store, batch_id)
         write_batch(reports, out, batch_id)
-        store.commit(nxt, batch_id)
+        store.commit(peaks, batch_id)
         reports.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover, src=src)
@@ -368,43 +385,46 @@ def first_seen_keys(spark: SparkSession, src: FeedSource, out: str, checkpoint:
     return plans.first_seen(keys.groupBy("key").agg(F.min("first_tick").alias("first_tick")), src.n_ticks)
 
 
-# ---------------------------------------------------------------- key table upsert
+# ---------------------------------------------------------------- key tables
 
-LATEST_SCHEMA = "key string, value int, tick int, file_name string, line_no int, modified_at timestamp, bucket int"
 
+def latest_table(folder: str) -> KeyedState:
+    """The table that ``key_latest`` keeps in ``folder``. Structs compare field by field, so the largest one is the
+    latest in record order."""
+    return KeyedState(folder, "key string, last struct<modified_at:timestamp,file_name:string,line_no:int,tick:int,value:int>", F.max)
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, n_buckets: int) -> None:
-    """Merge per-key latest records into ``table``, rewriting only the key buckets the updates touch.
 
-    The merge keeps, per key, the record latest in record order among the table's row and the updates,
-    which is idempotent: merging the same updates twice leaves the table as it was. The merged rows are
-    checkpointed before the write, so the overwrite never reads the partitions it replaces.
-    """
-    fresh = updates.withColumn("bucket", F.pmod(F.hash("key"), F.lit(n_buckets)))
-    if path_exists(spark, table):
-        touched = fresh.select("bucket").distinct()
-        # At most n_buckets rows: a fixed bound, so broadcasting it is safe.
-        old = spark.read.schema(LATEST_SCHEMA).parquet(table).join(F.broadcast(touched), "bucket")
-        fresh = fresh.unionByName(old)
-    merged = fresh.groupBy("bucket", "key").agg(
-        ops.last_in_record_order(F.struct("value", "tick", "file_name", "line_no", "modified_at")).alias("r")
-    ).select("key", "r.value", "r.tick", "r.file_name", "r.line_no", "r.modified_at", "bucket")
-    merged = merged.checkpoint()
-    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def key_latest(spark: SparkSession, src: FeedSource, table: str, checkpoint: str, recover: bool = False, n_buckets: int = 16) -> DataFrame:
+def key_latest(spark: SparkSession, src: FeedSource, table: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """A table with the latest valid record of every key, merged in as each micro-batch arrives."""
+    store = latest_table(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = ops.valid(batch)
-        latest = recs.groupBy("key").agg(
-            ops.last_in_record_order(F.struct("value", "tick", "file_name", "line_no", "modified_at")).alias("r")
-        ).select("key", "r.value", "r.tick", "r.file_name", "r.line_no", "r.modified_at")
-        upsert_latest(spark, latest, table, n_buckets)
+        last = F.struct("modified_at", "file_name", "line_no", "tick", "value")
+        store.commit(ops.valid(batch).groupBy("key").agg(F.max(last).alias("last")), batch_id)
 
     _run(spark, src.lines(spark), handle, checkpoint, "key_latest", recover, src=src)
-    return spark.read.schema(LATEST_SCHEMA).parquet(table).select("key", "value", "tick", "file_name", "line_no")
+    return store.current(spark).select("key", "last.value", "last.tick", "last.file_name", "last.line_no")
+
+
+def key_totals_from_history(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """Per key: valid records in the files that were there before the start, those that landed since, and the sum of
+    all their values.
+
+    The history is summed once, into a folder of its own, and every micro-batch adds its own sums beside it; a restart
+    finds the history there and does not add it again.
+    """
+
+    def sums(lines: DataFrame) -> DataFrame:
+        return ops.valid(lines).groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("value").cast("long")).alias("total"))
+
+    schema = "key string, n long, total long"
+    if not path_exists(spark, f"{out}/history/_SUCCESS"):
+        sums(src.history(spark)).write.mode("overwrite").parquet(f"{out}/history")
+    live = tick_partials(spark, src, sums, schema, f"{out}/live", checkpoint, "key_totals", recover)
+    history = spark.read.schema(schema).parquet(f"{out}/history")
+    both = history.withColumn("live", F.lit(0)).unionByName(live.withColumn("live", F.lit(1)))
+    n = lambda live: F.sum(F.when(F.col("live") == live, F.col("n")).otherwise(0)).cast("long")
+    return both.groupBy("key").agg(n(0).alias("n_history"), n(1).alias("n_live"), F.sum("total").cast("long").alias("total"))
 
 
 # ---------------------------------------------------------------- user callback

@@ -23,6 +23,7 @@ from tidewater.operators.feed import RECORD_ORDER
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 StateFn = Callable[[object, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+Fold = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
 def keyed_state(stream: DataFrame, key: str, fn: StateFn, output_schema: str, state_schema: str, order: list[str] | None = None) -> DataFrame:
@@ -68,6 +69,16 @@ def running_count(group: str) -> StateFn:
     return fn
 
 
+def tick_peaks(group: str) -> Fold:
+    """Fold: the highest value per tick and group of each batch of rows."""
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.groupby(["tick", group], as_index=False, sort=False)["value"].max()
+
+    return fold
+
+
 def running_peak(group: str) -> StateFn:
     """State function: per tick of the batch, the highest value of the group so far."""
 

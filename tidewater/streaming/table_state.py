@@ -1,88 +1,110 @@
-"""Per-key state kept as versioned tables beside a stream's checkpoint, updated by ``foreachBatch``.
+"""Per-key state kept as tables beside a stream's checkpoint, updated by ``foreachBatch``.
 
-For many keys this keeps all per-record work in the JVM: a micro-batch reads the state version the
-previous batch wrote, computes its output with joins and windows, and writes the next version. Version
-b is always derived from version b - 1, so a replayed batch rewrites the same version with the same
-content and nothing is counted twice. Only the first batch of a fresh query (id 0) may start from an
-empty state; a missing earlier version means the state was lost, and the batch fails rather than guess.
+For many keys this keeps all per-record work in the JVM. A micro-batch writes only the keys it changed, to a
+folder of its own; the state is the merge of those folders. A replayed batch replaces its own changes, which
+derive from the batches before it alone, so nothing is counted twice and a crash harms no other batch. Every
+so many batches the merged state is stored whole, which bounds how much a reader has to merge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewater.session import path_exists
+from tidewater.session import folder_names, path_exists
 
 
 class StateLost(RuntimeError):
-    """The state version a micro-batch builds on is missing."""
+    """Changes that a micro-batch builds on are missing."""
 
 
-class VersionedState:
-    """State rows (one per key) stored as ``<folder>/v=<batch_id>``."""
+class KeyedState:
+    """Rows of a key and a value. ``merge`` is the aggregate that joins several values of one key, such as
+    ``F.sum`` or ``F.max``; merging must not depend on how the values are grouped."""
 
-    def __init__(self, folder: str, schema: str):
+    def __init__(self, folder: str, schema: str, merge: Callable[[str], Column], whole_every: int = 16):
         self.folder = folder.rstrip("/")
-        self.schema = schema
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/v={int(batch_id)}"
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state as it was before ``batch_id``."""
-        if batch_id == 0:
+        self.schema = StructType.fromDDL(schema)
+        self.merge = merge
+        self.whole_every = whole_every
+
+    def _changes(self, batch_id: int) -> str:
+        return f"{self.folder}/changes/{int(batch_id)}"
+
+    def _whole(self, batch_id: int) -> str:
+        """Where the state before ``batch_id`` is stored whole."""
+        return f"{self.folder}/whole/{int(batch_id)}"
+
+    def _merged(self, spark: SparkSession, whole: int, batch_id: int) -> DataFrame:
+        """The whole state stored before batch ``whole``, with the changes up to ``batch_id`` (exclusive)."""
+        paths = [self._whole(whole)] if whole else []
+        paths += [self._changes(b) for b in range(whole, batch_id)]
+        lost = [p for p in paths if not path_exists(spark, f"{p}/_SUCCESS")]
+        if lost:
+            raise StateLost(f"state before batch {batch_id} is missing at {lost[0]}")
+        if not paths:
             return spark.createDataFrame([], self.schema)
-        path = self._path(batch_id - 1)
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            raise StateLost(f"state before batch {batch_id} is missing at {path}")
-        return spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, state: DataFrame, batch_id: int) -> None:
-        state.write.mode("overwrite").parquet(self._path(batch_id))
-
-    def latest(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self._path(last_batch_id))
+        key, value = self.schema.names
+        return spark.read.schema(self.schema).parquet(*paths).groupBy(key).agg(self.merge(value).alias(value))
 
-
-def number_records(batch: DataFrame, key: str, state: VersionedState, batch_id: int):
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state as the batches before ``batch_id`` left it, one row per key."""
+        whole = batch_id - batch_id % self.whole_every
+        if whole and not path_exists(spark, f"{self._whole(whole)}/_SUCCESS"):
+            whole -= self.whole_every  # the run ended before it was stored
+        return self._merged(spark, whole, batch_id)
+
+    def commit(self, changes: DataFrame, batch_id: int) -> None:
+        """Store what ``batch_id`` adds: at most one row per key, and only keys that occur in the batch."""
+        changes.write.mode("overwrite").parquet(self._changes(batch_id))
+        after = batch_id + 1
+        if after % self.whole_every == 0:
+            merged = self._merged(changes.sparkSession, after - self.whole_every, after)
+            merged.write.mode("overwrite").parquet(self._whole(after))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The state after the latest committed batch."""
+        done = [int(b) for b in folder_names(spark, f"{self.folder}/changes") if path_exists(spark, f"{self._changes(b)}/_SUCCESS")]
+        return self.before(spark, max(done, default=-1) + 1)
+
+
+def number_records(batch: DataFrame, key: str, state: KeyedState, batch_id: int):
     """Number each record 1, 2, 3 ... per ``key`` in record order, continuing from the saved counts.
 
-    Numbering is split in two levels so that no task holds a whole key, however hot: records are ranked
-    within their (key, file), a file being bounded, and each file is offset by the running sum of the
-    key's earlier files, computed on one row per (key, file). Within a file all records share the arrival
-    time, so record order there is line order. Returns (numbered batch, next state).
+    No task holds a whole key, however hot: records are ranked within their (key, file), files are offset
+    within their (key, tick), and ticks within their key, on one row per file and per tick. Ticks follow the
+    arrival time, and within a file all records share it, so this is record order. Returns (numbered batch,
+    records added per key).
     """
-    spark = batch.sparkSession
-    prior = state.before(spark, batch_id).withColumnRenamed("n", "__before")
-    in_file = Window.partitionBy(key, "file_name").orderBy("line_no")
-    ranked = batch.withColumn("__rank", F.row_number().over(in_file))
-    per_file = batch.groupBy(key, "modified_at", "file_name").agg(F.count(F.lit(1)).alias("__in_file"))
-    earlier = Window.partitionBy(key).orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.join(prior, key, "left").select(
-        key,
-        "file_name",
-        "__in_file",
-        (F.coalesce("__before", F.lit(0)) + F.coalesce(F.sum("__in_file").over(earlier), F.lit(0))).alias("__offset"),
-    )
-    numbered = ranked.join(offsets.drop("__in_file"), [key, "file_name"]).withColumn(
-        "n", (F.col("__offset") + F.col("__rank")).cast("long")
-    ).drop("__rank", "__offset")
-    added = per_file.groupBy(key).agg(F.sum("__in_file").alias("__added"))
-    nxt = prior.join(added, key, "full").select(
-        key, (F.coalesce("__before", F.lit(0)) + F.coalesce("__added", F.lit(0))).cast("long").alias("n")
+    prior = state.before(batch.sparkSession, batch_id).withColumnRenamed("n", "__before")
+    ranked = batch.withColumn("__rank", F.row_number().over(Window.partitionBy(key, "file_name").orderBy("line_no")))
+    per_file = batch.groupBy(key, "tick", "modified_at", "file_name").agg(F.count(F.lit(1)).alias("__in_file"))
+    per_tick = per_file.groupBy(key, "tick").agg(F.sum("__in_file").alias("__in_tick"))
+
+    def earlier(count: str, window) -> Column:
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ticks = per_tick.join(prior, key, "left").select(
+        key, "tick", (F.coalesce("__before", F.lit(0)) + earlier("__in_tick", Window.partitionBy(key).orderBy("tick"))).alias("__tick_offset")
     )
-    return numbered, nxt
+    in_tick = Window.partitionBy(key, "tick").orderBy("modified_at", "file_name")
+    files = per_file.select(key, "tick", "file_name", earlier("__in_file", in_tick).alias("__file_offset"))
+    offsets = files.join(ticks, [key, "tick"]).select(key, "file_name", (F.col("__tick_offset") + F.col("__file_offset")).alias("__offset"))
+    numbered = ranked.join(offsets, [key, "file_name"]).withColumn("n", (F.col("__offset") + F.col("__rank")).cast("long"))
+    added = per_tick.groupBy(key).agg(F.sum("__in_tick").cast("long").alias("n"))
+    return numbered.drop("__rank", "__offset"), added
 
 
-def running_peaks(batch: DataFrame, key: str, state: VersionedState, batch_id: int):
+def running_peaks(batch: DataFrame, key: str, state: KeyedState, batch_id: int):
     """Per (tick, key) of the batch: the highest value the key has reached up to that tick.
 
     Values are reduced to one maximum per (tick, key) before the running maximum, so a key's window
-    covers at most one row per tick. Returns (reports, next state).
+    covers at most one row per tick. Returns (reports, the batch's peak per key).
     """
-    spark = batch.sparkSession
-    prior = state.before(spark, batch_id)
+    prior = state.before(batch.sparkSession, batch_id)
     per_tick = batch.groupBy("tick", key).agg(F.max("value").alias("__max"))
     w = Window.partitionBy(key).orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reports = (
@@ -90,6 +112,4 @@ def running_peaks(batch: DataFrame, key: str, state: VersionedState, batch_id: i
         .join(prior.withColumnRenamed("peak", "__before"), key, "left")
         .select("tick", key, F.greatest("__run", "__before").cast("int").alias("peak"))
     ).persist()
-    batch_peaks = reports.groupBy(key).agg(F.max("peak").alias("__new"))
-    nxt = prior.join(batch_peaks, key, "full").select(key, F.greatest("peak", "__new").cast("int").alias("peak"))
-    return reports, nxt
+    return reports, reports.groupBy(key).agg(F.max("peak").alias("peak"))
