@@ -26,8 +26,8 @@ from tidewater.llm import runs
 from tidewater.llm.shared import partitions, stored
 from tidewater.sources.tables import read_table
 
-BLOCK = 1 << 19  # text bytes hashed at a time
-RUN_KEYS = 1 << 19  # keys gathered before a run is closed
+BLOCK = 1 << 18  # text bytes hashed at a time
+RUN_KEYS = 1 << 18  # keys gathered before a run is closed
 
 _rng = np.random.default_rng(3)
 _ODD = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]

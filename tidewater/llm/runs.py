@@ -75,14 +75,16 @@ def _duel(keys, code_a, at_a, code_b, at_b):
 def merge(runs: list[tuple[np.ndarray, np.ndarray]], per_lane: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Merge decoded runs: the order of their keys (positions in the concatenation), and for each the number
     of leading symbols it shares with the one before."""
-    keys, shared = np.concatenate([k for k, _ in runs]), np.concatenate([s for _, s in runs])
-    n = len(keys)
+    n = sum(len(k) for k, _ in runs)
     if not n:
         return np.empty(0, np.int64), np.empty(0, np.int64)
+    # One more key, for pointers past the end.
+    keys = np.concatenate([k for k, _ in runs] + [np.zeros((1, SYMBOLS), np.uint16)])
+    shared = np.concatenate([s for _, s in runs] + [np.zeros(1, np.uint8)])
     leaves = 1 << max(1, (len(runs) - 1).bit_length())
     lanes = max(1, n // max(per_lane, 4 * leaves))
     # Ranges of equal width between the smallest and the largest first half.
-    top = halves(keys)[:, 0]
+    top = halves(keys[:n, : SYMBOLS // 2])[:, 0]
     low, high = top.min(), top.max()
     width = (high - low) // np.uint64(lanes) + np.uint64(1)
     lane_of = ((top - low) // width).astype(np.int64)
@@ -91,8 +93,6 @@ def merge(runs: list[tuple[np.ndarray, np.ndarray]], per_lane: int = 256) -> tup
     for r, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
         edges = a + np.searchsorted(lane_of[a:b], np.arange(lanes + 1))
         at[:, r], end[:, r] = edges[:-1], edges[1:]
-    keys = np.concatenate([keys, np.zeros((1, SYMBOLS), np.uint16)])  # for pointers past the end
-    shared = np.append(shared, 0).astype(np.int64)
 
     code = np.where(at < end, (SYMBOLS << 16) | keys[at, 0].astype(np.int32), _DONE).astype(np.int32)
     run = np.broadcast_to(np.arange(leaves), (lanes, leaves))
@@ -124,7 +124,7 @@ def merge(runs: list[tuple[np.ndarray, np.ndarray]], per_lane: int = 256) -> tup
         places.append(lane[live])
         pointer = pointer + live
         at[rows, run] = pointer
-        prefix = shared[pointer]
+        prefix = shared[pointer].astype(np.int64)
         code = np.where(pointer < end[rows, run], ((SYMBOLS - prefix) << 16) | keys[pointer, np.minimum(prefix, SYMBOLS - 1)], _DONE).astype(np.int32)
         node = (leaves + run) >> 1
         while node[0]:  # all leaves are equally deep
