@@ -16,9 +16,11 @@ Tasks exchange sorted, front-coded runs of keys and merge them with loser trees
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,16 +110,18 @@ def _large(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
-RUN = "part int, shared binary, rest binary, doc_low long, doc binary, start binary, strings binary, held binary, mixed binary"
-FOUND = "doc long, start long, strings int, settled boolean"
+# A run is stored as one row that says where its stretches are (part -1), and one row of keys for each key range.
+RUN = "run long, part int, shared binary, rest binary, many binary, mixed binary, doc_low long, doc binary, start binary, strings binary, held binary"
+FOUND = "doc long, settled boolean, begins array<long>, ends array<long>"
 
 
-def _runs(keys: list[tuple], n_parts: int, last: bool):
-    """Sort gathered stretches into one run and cut it by key ranges.
+def _runs(run: int, found: list[tuple], n_parts: int, last: bool) -> pd.DataFrame:
+    """Sort gathered stretches into one run and cut its keys by ranges.
 
-    Stretches with the same anchor become one key that holds them all; ``mixed`` tells that they differ.
+    Stretches with the same anchor become one key, however many they are; ``many`` tells that there are several,
+    ``mixed`` that they differ.
     """
-    doc, start, strings, anchor, whole = (np.concatenate(x) for x in zip(*keys))
+    doc, start, strings, anchor, whole = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((whole, anchor))
     doc, start, strings, anchor, whole = (x[order] for x in (doc, start, strings, anchor, whole))
     new, differs = np.ones(len(doc), bool), np.zeros(len(doc), bool)
@@ -131,12 +135,12 @@ def _runs(keys: list[tuple], n_parts: int, last: bool):
     keys = runs.symbols(anchor[first], whole[first])
     part = ((anchor[first] >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-    rows = []
+    low = int(doc.min())
+    places = (low, _small((doc - low) & 0x7FFFFFFFFFFFFFFF), _small(start), _small(strings), _small(held))
+    rows = [(run, -1, None, None, None, None, *places)]
     for a, b in zip(edges, np.append(edges[1:], len(part))):
-        stop = first[b] if b < len(first) else len(doc)
-        own = slice(first[a], stop)
-        low = int(doc[own].min())
-        rows.append((int(part[a]), *runs.front_code(keys[a:b]), low, _small((doc[own] - low) & 0x7FFFFFFFFFFFFFFF), _small(start[own]), _small(strings[own]), _small(held[a:b]), np.packbits(mixed[a:b]).tobytes()))
+        flags = (np.packbits(x[a:b]).tobytes() for x in (held > 1, mixed))
+        rows.append((run, int(part[a]), *runs.front_code(keys[a:b]), *flags, low, None, None, None, None))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in RUN.split(", ")])
 
 
@@ -146,6 +150,7 @@ def _sorted_runs(regions: DataFrame, length: int, width: int) -> DataFrame:
 
     def sort(batches):
         gathered, n = [], 0
+        numbers = count(TaskContext.get().partitionId() << 32)
         block: list[tuple[int, int, np.ndarray]] = []
 
         def hashed():
@@ -174,43 +179,79 @@ def _sorted_runs(regions: DataFrame, length: int, width: int) -> DataFrame:
                             n, size = n + len(gathered[-1][0]), 0
                             block.clear()
                             if n >= RUN_KEYS:
-                                yield _runs(gathered, n_parts, width == 1)
+                                yield _runs(next(numbers), gathered, n_parts, width == 1)
                                 gathered, n = [], 0
         if block:
             gathered.append(hashed())
         if gathered:
-            yield _runs(gathered, n_parts, width == 1)
+            yield _runs(next(numbers), gathered, n_parts, width == 1)
 
-    return regions.mapInPandas(sort, RUN)
+    return stored(regions.mapInPandas(sort, RUN), "repeat_runs")
 
 
-def _merged(sorted_runs: DataFrame, last: bool) -> DataFrame:
-    """Stretches whose anchor occurs more than once; ``settled`` if all their strings are repeated."""
+def _merged(keys: DataFrame, last: bool) -> DataFrame:
+    """(run, part, state): for each key a byte that says whether its anchor occurs nowhere else (0), in unequal
+    stretches (1) or only in equal ones (2)."""
 
     def merge(batches):
-        rows = [row for batch in batches for row in batch.to_dict("records")]
         by_part: dict[int, list] = {}
-        for row in rows:
-            by_part.setdefault(row["part"], []).append(row)
-        for own in by_part.values():
-            decoded = [runs.front_decode(r["shared"], r["rest"]) for r in own]
+        for batch in batches:
+            for part, *row in batch.itertuples(index=False):
+                by_part.setdefault(part, []).append(row)
+        for part, own in by_part.items():
+            decoded = [runs.front_decode(shared, rest) for _, shared, rest, _, _ in own]
+            sizes = [len(k) for k, _ in decoded]
+            many, mixed = (
+                np.concatenate([np.unpackbits(np.frombuffer(row[i], np.uint8), count=n) for row, n in zip(own, sizes)]) for i in (3, 4)
+            )
             order, shared = runs.merge(decoded)
-            held = np.concatenate([_large(r["held"]) for r in own])
-            mixed = np.concatenate([np.unpackbits(np.frombuffer(r["mixed"], np.uint8), count=len(k)) for r, (k, _) in zip(own, decoded)]).astype(bool)
             new = shared < (runs.SYMBOLS if last else runs.SYMBOLS // 2)
             group = np.cumsum(new) - 1
-            total = np.bincount(group, held[order])
+            repeated = np.bincount(group, 1 + many[order]) > 1
             unequal = np.bincount(group, mixed[order] | (~new & (shared < runs.SYMBOLS))) > 0
-            state = np.empty(len(order), np.int8)
-            state[order] = np.where(total < 2, 0, np.where(unequal, 1, 2))[group]
-            state = np.repeat(state, held)
-            at = np.flatnonzero(state)
-            column = lambda name: np.concatenate([_large(r[name]) for r in own])[at]
-            docs = np.concatenate([_large(r["doc"]) + r["doc_low"] for r in own])[at]
-            yield pd.DataFrame({"doc": docs, "start": column("start"), "strings": column("strings").astype(np.int32), "settled": state[at] == 2})
+            state = np.empty(len(order), np.uint8)
+            state[order] = np.where(repeated, np.where(unequal, 1, 2), 0)[group]
+            states = [x.tobytes() for x in np.split(state, np.cumsum(sizes)[:-1])]
+            yield pd.DataFrame({"run": [row[0] for row in own], "part": part, "state": states})
+
+    n_parts = partitions(keys)
+    columns = keys.select("part", "run", "shared", "rest", "many", "mixed")
+    return columns.repartitionById(n_parts, F.col("part")).mapInPandas(merge, "run long, part int, state binary")
+
+
+def _found(sorted_runs: DataFrame, last: bool) -> DataFrame:
+    """Ranges of positions whose strings have an anchor that occurs more than once, by document; ``settled`` if all
+    those strings are repeated.
 
-    n_parts = partitions(sorted_runs)
-    return sorted_runs.repartitionById(n_parts, F.col("part")).mapInPandas(merge, FOUND)
+    Only keys are merged, at most one of each anchor from a run. The stretches stay with their run, where those of
+    a document are neighbours again, so that a passage with very many copies weighs on no single task.
+    """
+
+    def place(batches):
+        for batch in batches:
+            for low, doc, start, strings, held, states in batch.itertuples(index=False):
+                state = np.frombuffer(b"".join(s["state"] for s in sorted(states, key=lambda s: s["part"])), np.uint8)
+                state = np.repeat(state, _large(held))
+                at = np.flatnonzero(state)
+                if not len(at):
+                    continue
+                doc, start, state = _large(doc)[at] + low, _large(start)[at], state[at]
+                stop = start + _large(strings)[at]
+                order = np.lexsort((start, doc, state))
+                doc, start, stop, state = (x[order] for x in (doc, start, stop, state))
+                other = np.append(True, (doc[1:] != doc[:-1]) | (state[1:] != state[:-1]))
+                first = np.flatnonzero(other | np.append(True, start[1:] > stop[:-1]))
+                begins, ends = start[first], np.maximum.reduceat(stop, first)
+                cuts = np.flatnonzero(other[first])
+                yield pd.DataFrame({
+                    "doc": doc[first[cuts]], "settled": state[first[cuts]] == 2,
+                    "begins": np.split(begins, cuts[1:]), "ends": np.split(ends, cuts[1:]),
+                })
+
+    states = _merged(sorted_runs.where("part >= 0"), last).groupBy("run").agg(F.collect_list(F.struct("part", "state")).alias("states"))
+    places = sorted_runs.where("part < 0").select("run", "doc_low", "doc", "start", "strings", "held")
+    both = places.join(states.hint("merge"), "run").drop("run")
+    return stored(both.mapInPandas(place, FOUND), "repeats_found")
 
 
 def _joined(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +263,7 @@ def _joined(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc").agg(F.collect_list(F.col("start")).alias("at"), F.collect_list(F.col("strings")).alias("n"))
+    return found.groupBy("doc").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")))
 
 
 def _narrowed(regions: DataFrame, open_: DataFrame, length: int) -> DataFrame:
@@ -231,15 +272,15 @@ def _narrowed(regions: DataFrame, open_: DataFrame, length: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc, starts, parts, at, n in batch.itertuples(index=False):
-                a, b = _joined(np.asarray(at, np.int64), np.asarray(at, np.int64) + np.asarray(n, np.int64))
-                begins = np.asarray(starts, np.int64)
-                of = np.searchsorted(begins, a, "right") - 1
-                rows.append((doc, a.tolist(), [parts[r][i - begins[r] : j - begins[r] - 1 + length] for i, j, r in zip(a.tolist(), b.tolist(), of)]))
+            for doc, starts, parts, begins, ends in batch.itertuples(index=False):
+                a, b = _joined(np.asarray(begins, np.int64), np.asarray(ends, np.int64))
+                starts = np.asarray(starts, np.int64)
+                of = np.searchsorted(starts, a, "right") - 1
+                rows.append((doc, a.tolist(), [parts[r][i - starts[r] : j - starts[r] - 1 + length] for i, j, r in zip(a.tolist(), b.tolist(), of)]))
             yield pd.DataFrame(rows, columns=["doc", "starts", "parts"])
 
     # Both sides grow with the corpus, so they are never broadcast.
-    both = regions.join(_by_document(open_).hint("merge"), "doc").select("doc", "starts", "parts", "at", "n")
+    both = regions.join(_by_document(open_).hint("merge"), "doc").select("doc", "starts", "parts", "begins", "ends")
     return stored(both.mapInPandas(cut, "doc long, starts array<long>, parts array<binary>"), "repeat_regions")
 
 
@@ -253,7 +294,7 @@ def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] | None
     regions = texts.where(F.length("data") >= length).select("doc", F.array(F.lit(0).cast("long")).alias("starts"), F.array("data").alias("parts"))
     settled = []
     for width in widths:
-        found = stored(_merged(_sorted_runs(regions, length, width), width == 1), "repeats_found")
+        found = _found(_sorted_runs(regions, length, width), width == 1)
         settled.append(found.where("settled"))
         if width > 1:
             regions = _narrowed(regions, found.where("NOT settled"), length)
@@ -264,13 +305,12 @@ def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] | None
     def cover(batches):
         for batch in batches:
             rows = []
-            for doc, at, n in batch.itertuples(index=False):
-                at = np.asarray(at, np.int64)
-                a, b = _joined(at, at + np.asarray(n, np.int64) - 1 + length)
+            for doc, begins, ends in batch.itertuples(index=False):
+                a, b = _joined(np.asarray(begins, np.int64), np.asarray(ends, np.int64) - 1 + length)
                 rows.append((doc, [{"start": i, "stop": j} for i, j in zip(a.tolist(), b.tolist())]))
             yield pd.DataFrame(rows, columns=["doc", "spans"])
 
-    return _by_document(found).select("doc", "at", "n").mapInPandas(cover, "doc long, spans array<struct<start:int,stop:int>>")
+    return _by_document(found).mapInPandas(cover, "doc long, spans array<struct<start:int,stop:int>>")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
