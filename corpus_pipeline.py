@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts' tokens into sequences."""
     batches_of_long_texts(spark)
-    return packing.pack(docs, default_tokenizer(), known_words=400_000)  # workers also serve the other stages
+    return packing.pack(docs, default_tokenizer(), known_words=100_000)  # workers also serve the other stages
 
 
 STAGES = [
