@@ -147,6 +147,21 @@ def test_repeats_across_rows_of_one_id(spark, docs):
     assert {r.text for r in done.collect()} == {t for t in TEXTS if not t or len(t.encode()) < 40}
 
 
+def test_repeats_among_many_rows_with_repeated_and_null_ids(spark):
+    noise = lambda n: "".join(RNG.choice(list("hijklmnop"), n))
+    shared = [noise(50) for _ in range(20)]
+    texts = [noise(30) + shared[i % 20] + noise(i % 7) for i in range(300)]
+    rows = [(None if i % 5 == 0 else i // 2, t) for i, t in enumerate(texts)]
+    seen = Counter(t[i : i + 40] for t in texts for i in range(len(t) - 39))
+    want = []
+    for doc_id, t in rows:
+        gone = {j for i in range(len(t) - 39) if seen[t[i : i + 40]] > 1 for j in range(i, i + 40)}
+        want.append((doc_id or -1, "".join(c for j, c in enumerate(t) if j not in gone)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [(r.document.doc_id or -1, bytes(r.kept).decode()) for r in repeats.remove_repeats(table, 40).collect()]
+    assert sorted(got) == sorted(want)
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     page = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(5, "http://a/x y\r\n", page), (3, None, page), (9, "http://b", page), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]

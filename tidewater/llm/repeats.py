@@ -102,7 +102,7 @@ def stretches(data: np.ndarray, usable: np.ndarray, length: int, width: int):
 
 def _small(values: np.ndarray) -> bytes:
     """Non-negative integers in as few bytes each as the largest needs; the first byte is their size."""
-    size = next(s for s in (1, 2, 4, 8) if not len(values) or int(values.max()) < 1 << (8 * s - (s == 8)))
+    size = next(s for s in (1, 2, 4, 8) if not len(values) or int(values.max()) < 1 << 8 * s)
     return bytes([size]) + values.astype(f"<u{size}").tobytes()
 
 
@@ -136,7 +136,8 @@ def _runs(run: int, found: list[tuple], n_parts: int, last: bool) -> pd.DataFram
     part = ((anchor[first] >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     low = int(doc.min())
-    places = (low, _small((doc - low) & 0x7FFFFFFFFFFFFFFF), _small(start), _small(strings), _small(held))
+    # Two documents can lie more than 2**63 apart: differences are unsigned, and wrap back when added to the lowest.
+    places = (low, _small((doc - low).view(np.uint64)), _small(start), _small(strings), _small(held))
     rows = [(run, -1, None, None, None, None, *places)]
     for a, b in zip(edges, np.append(edges[1:], len(part))):
         flags = (np.packbits(x[a:b]).tobytes() for x in (held > 1, mixed))
