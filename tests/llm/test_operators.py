@@ -109,6 +109,13 @@ def test_simhash_groups_by_reachable_fingerprints(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    texts = ["red stone by the river", "blue stone by the sea", "two birds in a tree", "nine boats on a lake"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[2]), (None, texts[3]), (4, None), (3, "")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (3, "")} and len(kept) == 5
+
+
 def test_fingerprints_in_a_chain_share_a_group(spark):
     prints = [0b0, 0b1111, 0b11111111, (1 << 63) | 0b1111, 0xFFFF_0000_0000_0000]
     table = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fp long")

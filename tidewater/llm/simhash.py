@@ -46,14 +46,15 @@ def _majority(hashes: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of every row."""
+    """doc_id, fingerprint (as a signed 64-bit integer) and row_key, if present, of every row."""
+    keys = [c for c in docs.columns if c == "row_key"]
 
     def compute(batches):
         for batch in batches:
             values = np.array([fingerprint(t, words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fp": values})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fp": values} | {c: batch[c] for c in keys})
 
-    return docs.select("doc_id", "text").mapInPandas(compute, "doc_id long, fp long")
+    return docs.select("doc_id", "text", *keys).mapInPandas(compute, ", ".join(["doc_id long", "fp long", *(f"{c} string" for c in keys)]))
 
 
 def _cells(max_bits: int):
@@ -105,6 +106,12 @@ def links(prints: DataFrame, max_bits: int, tile_size: int = 4096) -> DataFrame:
     return pairs.select("a_fp", "b_fp").mapInPandas(compare, "a long, b long")
 
 
+def _groups(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, a row per distinct fingerprint ``fp``, with the component that its links reach."""
+    joined = components(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return classes.join(joined, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id reachable over linked fingerprints.
 
@@ -112,28 +119,31 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     rows are returned as often as they occur; a null doc_id gets the component of its fingerprint; an empty
     table gives no rows.
     """
-    prints = stored(fingerprints(docs, words), "fingerprints")
+    prints = stored(fingerprints(docs.select("doc_id", "text"), words), "fingerprints")
     classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint_classes")
-    joined = components(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    grouped = classes.join(joined, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    grouped = _groups(classes, max_bits)
     firsts = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     labelled = stored(grouped.join(firsts, "component").select("fp", "component_id"), "fingerprint_groups")
     return prints.join(labelled, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that lead their group of near duplicates, with all their columns.
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    A group's leader has its smallest doc_id; of rows that repeat that id, one stays.
+    It is the row with the group's smallest doc_id; null ids come last. Rows are told apart by doc_id and text, so
+    different texts under one doc_id, or under none, each count for their own group.
     """
-    groups = near_duplicates(docs, words, max_bits)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("leader")).distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
-    kept = rows.join(leaders, F.col("id").eqNullSafe(F.col("leader")), "left_semi")
+    # No id holds a space, so the first one ends it.
+    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit(""))))
+    prints = fingerprints(docs.select("doc_id", "text", key.alias("row_key")), words)
+    leader = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    classes = stored(prints.groupBy("fp").agg(F.min(leader).alias("leader")), "fingerprint_classes")
+    leaders = _groups(classes, max_bits).groupBy("component").agg(F.min("leader").alias("leader")).select("leader.row_key")
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("document"))
     counts = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
     if counts["rows"] != counts["ids"]:
-        kept = kept.dropDuplicates(["id"])
-    return kept.select("document.*")
+        rows = rows.dropDuplicates(["row_key"])
+    return rows.join(leaders, "row_key", "left_semi").select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
