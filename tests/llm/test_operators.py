@@ -211,6 +211,13 @@ def test_sketches_estimate_containment():
     assert set(sketches.merge(a, b)) == set(a) | set(b)
 
 
+def test_different_short_texts_have_different_sketches():
+    texts = [f"word{i}" for i in range(200)] + [f"five words with number {i}" for i in range(200)]
+    found = sketches.sketch(texts)
+    assert all(len(s) == 1 for s in found) and len({int(s[0]) for s in found}) == len(texts)
+    assert sketches.containment(found[0], found[1]) == 0 and sketches.containment(found[0], sketches.sketch(["WORD0"])[0]) == 1
+
+
 def test_edited_texts_wrap_around(docs, empty):
     ids = sorted(texts_by_id(), reverse=True)
     texts = [texts_by_id()[i] for i in ids]

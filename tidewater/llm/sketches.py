@@ -49,7 +49,7 @@ def sketch(texts: list[str], words: int = 5, fraction: int = 8) -> list[np.ndarr
     """For each text, the sorted distinct 32-bit values of its shingle hashes in the lowest 1/``fraction``.
 
     A shingle is ``words`` consecutive words (a shorter text is one shingle). A text with shingles but none
-    below the threshold keeps its smallest hash; a text without words has an empty sketch. Upper and lower
+    below the threshold keeps the last 32 bits of its smallest hash; a text without words has an empty sketch. Upper and lower
     case of A-Z count as equal.
     """
     raw = [text.encode("utf-8").lower() for text in texts]
@@ -75,10 +75,11 @@ def sketch(texts: list[str], words: int = 5, fraction: int = 8) -> list[np.ndarr
         for a, b in zip(first[:-1], first[1:]):
             own = mixed[a:b][whole[a:b]]
             low = own[own < top]
-            if not len(low) and len(own):
-                low = own.min(keepdims=True)
-            # The kept range is spread over 32 bits.
-            out.append(np.unique((np.minimum(low, top - np.uint64(1)) // np.uint64(max(1, (2**64 // fraction) >> 32))).astype(np.uint32)))
+            if len(low) or not len(own):
+                # The kept range is spread over 32 bits.
+                out.append(np.unique((low // np.uint64(max(1, (2**64 // fraction) >> 32))).astype(np.uint32)))
+            else:
+                out.append((own.min(keepdims=True) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
         i = j
     return out
 
