@@ -4,6 +4,7 @@ without Python workers."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -55,3 +56,9 @@ def test_builtin_jobs_stay_in_the_jvm(spark, folder, job):
 def test_aggregates_are_partial_before_the_shuffle(spark, folder):
     plan = plan_of(feed.feed_category_stats(spark, folder))
     assert "HashAggregate" in plan and "partial_" in plan
+
+
+def test_lines_are_gathered_by_ranges_of_a_file(spark, folder):
+    plan = plan_of(feed.feed_relanded_files(spark, folder))
+    keys = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions \[\d+\]: \[(?:partial_)?collect_list\(struct\(line_no", plan)
+    assert keys and all("part#" in k for k in keys)

@@ -59,6 +59,7 @@ CASES = [
     (feed.stream_watch_key_table, feed.STREAM_WATCH_KEY_SQL),
     (feed.stream_new_files_table, feed.STREAM_NEW_FILES_SQL),
     (feed.category_keyed_records, feed.CATEGORY_KEYED_RECORDS_SQL),
+    (feed.feed_relanded_files, feed.FEED_RELANDED_FILES_SQL),
 ]
 
 
@@ -90,3 +91,11 @@ def test_publish_feed(spark, tables, tmp_path):
     folder, con = tables
     out = str(tmp_path / "published")
     assert_same(feed.publish_feed(spark, folder, out), con, feed.PUBLISH_FEED_SQL)
+
+
+def test_file_contents_differ_by_any_line(spark):
+    files = {"a": "uvwxyz", "b": "uvwxyz", "c": "uvwxyZ", "d": "uvwxy", "e": "vuwxyz"}
+    rows = [(name, i, i, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    found = {r.file_name: r for r in feed.file_contents(spark.createDataFrame(rows, "file_name string, modified_at int, line_no int, line string"), 2).collect()}
+    assert found["a"].content == found["b"].content and len({r.content for r in found.values()}) == 4
+    assert {name: (r.modified_at, r.n_lines) for name, r in found.items()} == {name: (0, len(lines)) for name, lines in files.items()}

@@ -566,11 +566,21 @@ def feed_key_profiles(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(categories, "key").join(active, "key")
 
 
+def file_contents(lines: DataFrame, range_lines: int = 4096) -> DataFrame:
+    """Per file: a digest of its numbered lines, its first modified_at and its number of lines.
+
+    Lines are hashed one by one, then by ranges of ``range_lines`` line numbers, then by file, so that no task
+    gathers a large file's text.
+    """
+    digest = lambda *columns: F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*columns)))), 256).alias("content")
+    hashed = lines.select("file_name", "modified_at", "line_no", F.sha2("line", 256).alias("line"), F.floor(F.col("line_no") / range_lines).alias("part"))
+    parts = hashed.groupBy("file_name", "part").agg(digest("line_no", "line"), F.min("modified_at").alias("modified_at"), F.count("*").alias("n_lines"))
+    return parts.groupBy("file_name").agg(digest("part", "content"), F.min("modified_at").alias("modified_at"), F.sum("n_lines").alias("n_lines"))
+
+
 def feed_relanded_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files whose lines repeat a whole earlier file under another name, with the first such file."""
-    lines = ops.distinct_lines(feed_table(spark, root))
-    content = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("line_no", "line")))), 256)
-    files = lines.groupBy("file_name").agg(content.alias("content"), F.min("modified_at").alias("modified_at"), F.count("*").alias("n_lines"))
+    files = file_contents(ops.distinct_lines(feed_table(spark, root)))
     originals = files.groupBy("content").agg(F.min(F.struct("modified_at", "file_name")).alias("original"), F.count("*").alias("copies"))
     again = files.join(originals.where("copies > 1"), "content").where("file_name != original.file_name")
     return again.select("file_name", F.col("original.file_name").alias("original_file"), "n_lines")
