@@ -15,8 +15,8 @@ from tidewater.llm.shared import batches_of_long_texts, stored
 from tidewater.llm.tokens import default_tokenizer
 from tidewater.sources.tables import read_table
 
-# Bytes of the shortest repeated passage that is cut out: about 50 words.
-PASSAGE_BYTES = 250
+# Words of the shortest repeated passage that is cut out.
+PASSAGE_WORDS = 51
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out of texts that also occur elsewhere."""
+    """Cut passages of over 50 words out of texts that also occur elsewhere."""
     batches_of_long_texts(spark)
-    return repeats.without_repeats(docs, PASSAGE_BYTES)
+    return repeats.without_passages(docs, PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

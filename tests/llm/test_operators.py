@@ -169,6 +169,20 @@ def test_repeats_among_many_rows_with_repeated_and_null_ids(spark):
     assert sorted(got) == sorted(want)
 
 
+def test_passages_count_by_words(spark):
+    from corpus_pipeline import remove_repeated_passages
+
+    short, long_ = [" ".join(f"{chr(97 + i % 26)}{'' if i % 3 else i}{tail}" for i in range(n)) for n, tail in ((51, ""), (50, "longer"))]
+    signs = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    texts = [f"One {short}\ntwo é", f"three  {short.replace(' ', '  ')}", f"four {long_} five", f"six {long_} seven", f"eight{signs}nine {short}\n", f"ten {signs}", signs, None, " \n"]
+    want = ["One two é", "three  ", "four " + long_ + " five", "six " + long_ + " seven", "eightnine ", "ten ", None, " \n"]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    for docs in (table, table.withColumn("doc_id", (table.doc_id / 2).cast("long"))):
+        got = remove_repeated_passages(spark, docs, "").collect()
+        assert sorted(str(r.text) for r in got) == sorted(map(str, want))
+        assert all(r.n_chars == len(r.text or "") for r in got)
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     page = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(5, "http://a/x y\r\n", page), (3, None, page), (9, "http://b", page), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]

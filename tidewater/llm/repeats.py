@@ -21,7 +21,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import runs
@@ -31,6 +31,7 @@ from tidewater.sources.tables import read_table
 BLOCK = 1 << 18  # text bytes hashed at a time
 RUN_KEYS = 1 << 18  # keys gathered before a run is closed
 
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _rng = np.random.default_rng(3)
 _ODD = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]
 _BYTES = [_rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in _ODD]
@@ -314,6 +315,12 @@ def repeated_spans(texts: DataFrame, length: int, widths: tuple[int, ...] | None
     return _by_document(found).mapInPandas(cover, "doc long, spans array<struct<start:int,stop:int>>")
 
 
+def _doc(docs: DataFrame) -> Column:
+    """A long that tells documents apart: doc_id, or a hash of it and the text if ids are null or repeated."""
+    counts = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    return (F.col("doc_id").cast("long") if counts["rows"] == counts["ids"] else F.xxhash64("doc_id", "text")).alias("doc")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """(document, spans, kept): every row of ``docs`` as a struct, the byte runs removed from its UTF-8 text, and
     the remaining bytes joined.
@@ -322,10 +329,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     the same text, covers it. A null text is empty. Rows may repeat a doc_id: different texts count as different
     documents, and equal rows as copies of each other. An empty table gives no rows.
     """
-    counts = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
-    unique = counts["rows"] == counts["ids"]
-    doc = F.col("doc_id").cast("long") if unique else F.xxhash64("doc_id", "text")
-    rows = docs.select(doc.alias("doc"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"), F.struct("*").alias("document"))
+    rows = docs.select(_doc(docs), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"), F.struct("*").alias("document"))
     spans = stored(repeated_spans(rows.select("doc", "data"), length), "repeated_spans")
     none = F.array().cast("array<struct<start:int,stop:int>>")
     both = rows.join(spans.hint("merge"), "doc", "left").withColumn("spans", F.coalesce("spans", none))
@@ -349,6 +353,68 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
         return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
 
     done = remove_repeats(docs, length).select("document", F.when(F.size("spans") > 0, readable("kept")).alias("left"))
+    return _with_texts(docs, done)
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text begin and end. White space separates words; a Chinese or Japanese character,
+    written without it, is a word of its own."""
+    inside = ~_SPACE[data]
+    single = (data >= 0xE3) & (data <= 0xE9)  # first of the character's three bytes
+    new = single | np.append(True, ~inside[:-1])[: len(data)]
+    new[3:] |= single[:-3]
+    new &= inside
+    return np.flatnonzero(new), np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)[: len(data)]) + 1
+
+
+def _word_hashes(data: np.ndarray) -> bytes:
+    """32 bits for each word of a text."""
+    starts, stops = _words(data)
+    out = np.empty(len(starts), "<u4")
+    a = 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(stops, starts[a] + BLOCK, "right")))
+        prefixes = _prefixes(data[starts[a] : stops[b - 1]], 0)
+        out[a:b] = _substrings(prefixes, 0, starts[a:b] - starts[a], stops[a:b] - starts[a]) & np.uint64(0xFFFFFFFF)
+        a = b
+    return out.tobytes()
+
+
+def without_passages(docs: DataFrame, words: int) -> DataFrame:
+    """``docs`` with repeated passages of ``words`` or more words taken out of text, and n_chars, if present, brought
+    up to date.
+
+    Words are compared, whatever white space lies between them; that which follows a passage goes with it. Texts
+    without repeats stay as they are, null included. A document that loses all its words is dropped.
+    """
+
+    def read(batches):
+        for batch in batches:
+            yield pd.DataFrame({"doc": batch["doc"], "data": [_word_hashes(np.frombuffer(b, np.uint8)) for b in batch["data"]]})
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+        out = []
+        for data, begin, end in zip(texts, begins, ends):
+            if data is None:
+                out.append(None)
+                continue
+            starts = np.append(_words(np.frombuffer(data, np.uint8))[0], len(data))
+            # A span can reach into a word whose hash begins or ends alike; such a word stays.
+            stops = starts[np.asarray(end) // 4].tolist()
+            out.append(b"".join(data[a:b] for a, b in zip([0, *stops], [*starts[-(-np.asarray(begin) // 4)].tolist(), len(data)])).decode("utf-8"))
+        return pd.Series(out, dtype=object)
+
+    doc, data = _doc(docs), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data")
+    hashes = docs.select(doc, data).mapInPandas(read, "doc long, data binary")
+    spans = stored(repeated_spans(hashes, 4 * words), "repeated_passages")
+    both = docs.select(doc, F.struct("*").alias("document")).join(spans.hint("merge"), "doc", "left")
+    left = cut(F.when(F.col("spans").isNotNull(), F.col("document.text").cast("binary")), F.col("spans.start"), F.col("spans.stop"))
+    return _with_texts(docs, both.select("document", left.alias("left")))
+
+
+def _with_texts(docs: DataFrame, done: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from (document, left), with what is left of each text, or null if it is unchanged."""
     text = F.coalesce("left", "document.text")
     changed = {"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("document.n_chars")).otherwise(F.length("left")) if "n_chars" in docs.columns else None}
     columns = [changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns]
