@@ -82,6 +82,14 @@ def test_grammar_round_trip_and_random_access():
     assert (grammar.expand(*(lambda s, r, n: (s, 1 << 20, r, n))(*grammar.compress(same, 1 << 20, 2))) == same).all()
 
 
+def test_grammar_goes_on_while_a_round_saves_a_few_per_cent():
+    ids = RNG.integers(10, 1 << 19, 100_000)
+    for at in range(0, len(ids), 100):
+        ids[at : at + 4] = [1, 2, 3, 4]
+    symbols, rules, spans = grammar.compress(ids, 1 << 20)
+    assert len(symbols) == len(ids) - 3 * 1000 and (grammar.expand(symbols, 1 << 20, rules, spans) == ids).all()
+
+
 def test_stored_ids_follow_document_order(spark, docs, tmp_path):
     grammar.write_ids(docs, str(tmp_path / "ids"), default_tokenizer(), shard_ids=100)
     rows = grammar.read_ids(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
