@@ -18,6 +18,9 @@ from tidewater.sources.tables import read_table
 # Words of the shortest repeated passage that is cut out.
 PASSAGE_WORDS = 51
 
+# At most so many documents share a sequence, each with its own part of the attention mask.
+SEQUENCE = packing.Capacity(tokens=4096, documents=32)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels table finds toxic."""
@@ -47,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts' tokens into sequences."""
     batches_of_long_texts(spark)
-    return packing.pack(docs, default_tokenizer(), known_words=100_000)  # workers also serve the other stages
+    return packing.pack(docs, default_tokenizer(), capacity=SEQUENCE, known_words=100_000)  # workers also serve the other stages
 
 
 STAGES = [

@@ -68,6 +68,13 @@ def test_best_fit_fills_sequences():
     assert len(set(sequence)) == 4 and np.bincount(sequence, lengths).max() <= 64
 
 
+def test_short_documents_share_a_sequence_up_to_a_limit(spark):
+    from corpus_pipeline import pack_sequences
+
+    rows = pack_sequences(spark, spark.range(100).selectExpr("id AS doc_id", "'short' AS text"), "").toPandas()
+    assert len(rows) == 100 and rows.groupby("sequence_id").size().max() == 32
+
+
 def test_grammar_round_trip_and_random_access():
     ids = np.tile(RNG.integers(0, 40, 500), 30).astype(np.int64)
     symbols, rules, spans = grammar.compress(ids, 1 << 20, min_count=4)
