@@ -268,6 +268,7 @@ def test_toxicity_of_held_out_texts(spark):
     held = [r for r in rows if r.held and r.doc_id < 800]
     assert len(held) > 100 and np.mean([(r.score >= 0.3) == (r.doc_id % 4 == 0) for r in held]) > 0.95
     assert all(0 <= r.score < 0.3 for r in rows if r.doc_id >= 900)
+    assert set(model.by_language) == {"en"} and not toxicity.fit(docs, labels, min_per_language=200).by_language
     assert toxicity.fit(docs, labels.where("toxic = 0")).threshold == 0.3
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
 
