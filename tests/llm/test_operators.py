@@ -163,6 +163,21 @@ def test_repeated_bytes_as_by_brute_force(spark, length):
     assert repeats.remove_repeats(table.where("doc_id < 0"), length).count() == 0
 
 
+def test_planted_passages_go_if_they_are_long_enough(spark):
+    """Passages of over 50 words, each in two documents of its own: those of 400 bytes or more go, all of the rest stays."""
+    words = lambda n: " ".join("".join(RNG.choice(list("abcdefghijklmnop"), RNG.integers(2, 12))) for _ in range(n))
+    passages = [words(int(RNG.integers(51, 90))) for _ in range(60)]
+    texts = [f"{words(20)} | {p} | {words(30)}" for p in passages for _ in range(2)]
+    rows = repeats.deduplicated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sizes = [len(p) + 6 for p in passages]  # with the marks around it
+    assert min(sizes) < 400 < max(sizes)
+    for r in rows:
+        size = sizes[r.doc_id // 2]
+        # A letter beside the passage can be the same by chance.
+        assert (r.n_removed == 0) if size < 398 else size <= r.n_removed <= size + 6 if size >= 400 else True
+        assert len(r.text) == r.n_bytes - r.n_removed
+
+
 def test_repeats_across_rows_of_one_id(spark, docs):
     done = repeats.without_repeats(docs.union(docs), 40)
     assert done.columns == docs.columns

@@ -11,23 +11,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import stored
+from tidewater.llm.shared import partitions, stored
 
 
 def tile_pairs(items: DataFrame, block: list[str], item: str, columns: list[str], tile_size: int) -> DataFrame:
-    """Pairs of tiles of the same block: tile_a <= tile_b, with ``columns`` as arrays a_<name> and b_<name>.
+    """Pairs of tiles of the same block: tile_a <= tile_b, with ``columns`` as arrays a_<name> and b_<name>. A tile's pair
+    with itself has null on the side of b; blocks of a single item have none.
 
-    ``item`` identifies an item within its block; a tile holds about ``tile_size`` items.
+    ``item`` identifies an item within its block; a tile holds about ``tile_size`` items. The pairs of a large block
+    are dealt out one by one, so they occupy as many tasks as there are.
     """
-    sizes = items.groupBy(*block).agg(F.count("*").alias("n"))
-    many = sizes.where(F.col("n") > tile_size).select(*block, F.ceil(F.col("n") / tile_size).alias("tiles"))
-    tile = F.pmod(F.xxhash64(item), F.coalesce("tiles", F.lit(1)))
-    tiles = items.join(many, block, "left").withColumn("tile", tile).groupBy(*block, "tile").agg(*[F.collect_list(c).alias(c) for c in columns])
-    tiles = stored(tiles, "tiles")
-    side = lambda s: tiles.select(*block, F.col("tile").alias(f"tile_{s}"), *[F.col(c).alias(f"{s}_{c}") for c in columns])
-    own = tiles.select(*block, F.col("tile").alias("tile_a"), *[F.col(c).alias(f"a_{c}") for c in columns], F.col("tile").alias("tile_b"), *[F.lit(None).cast(tiles.schema[c].dataType).alias(f"b_{c}") for c in columns])
-    split = side("a").join(side("b"), block).where("tile_a < tile_b")
-    return own.unionByName(split)
+    sizes = items.groupBy(*block).agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select(*block, F.ceil(F.col("n") / tile_size).cast("int").alias("tiles"))
+    tiles = items.join(sizes, block).withColumn("tile", F.pmod(F.xxhash64(item), F.col("tiles")).cast("int"))
+    tiles = stored(tiles.groupBy(*block, "tiles", "tile").agg(*[F.collect_list(c).alias(c) for c in columns]), "tiles")
+    none = [F.lit(None).cast(tiles.schema[c].dataType).alias(f"b_{c}") for c in columns]
+    whole = tiles.where("tiles = 1").select(*block, F.col("tile").alias("tile_a"), F.col("tile").alias("tile_b"), *[F.col(c).alias(f"a_{c}") for c in columns], *none)
+    met = tiles.where("tiles > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    met = met.withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")})
+    # A stated number of partitions isn't reduced for few bytes, which here are much work.
+    met = met.repartition(partitions(items), *block, "tile_a", "tile_b")
+    first = F.col("tile") <= F.col("other")
+    side = lambda s, own: [F.first(F.when(own, F.col(c)), ignorenulls=True).alias(f"{s}_{c}") for c in columns]
+    split = met.groupBy(*block, "tile_a", "tile_b").agg(*side("a", first), *side("b", ~first))
+    # A tile that no item fell into leaves its pairs without a side.
+    split = split.where(F.col(f"a_{columns[0]}").isNotNull() & ((F.col("tile_a") == F.col("tile_b")) | F.col(f"b_{columns[0]}").isNotNull()))
+    return whole.unionByName(split)
 
 
 def forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

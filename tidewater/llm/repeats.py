@@ -421,11 +421,17 @@ def _with_texts(docs: DataFrame, done: DataFrame) -> DataFrame:
     return done.where(F.col("left").isNull() | F.col("left").rlike(r"\S")).select(*columns)
 
 
-def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes from all documents and report what is left of each."""
-    done = remove_repeats(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+def deduplicated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+    """What ``remove_repeats`` does to each document: its bytes before, those removed, in how many runs, the hash of the
+    rest, and the rest as ``text``, where characters that a cut has left incomplete read as U+FFFD."""
+    done = remove_repeats(docs, length)
     n_bytes = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
     return done.select(
         "document.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).cast("long").alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
+
+
+def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every repeated string of 400 bytes from all documents and report what is left of each."""
+    return deduplicated_spans(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))

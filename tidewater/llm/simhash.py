@@ -2,13 +2,16 @@
 
 Candidates come from bit counts. A fingerprint is cut into segments and mapped to the vector of their bit
 counts; the Manhattan distance of two such vectors never exceeds the number of differing bits. The segments
-form five groups, so two fingerprints within four bits agree on at least one group's counts: each group is a
-grid whose cells are compared on their own. Within a cell, pairs whose count vectors lie too far apart are
-passed over and the rest are compared bit by bit.
+form seven groups, so two fingerprints within four bits agree on the counts of at least three: each choice of three
+groups is a grid whose cells are compared on their own. Within a cell, pairs whose count vectors lie too far apart
+are passed over and the rest are compared bit by bit.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from tidewater.sources.tables import read_table
 
 SEED = 42
 SEGMENT_BITS = 2
+AGREE = 3  # groups of segments whose counts make a cell
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -60,14 +64,11 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
 def _cells(max_bits: int):
     """For every grid, an expression of a fingerprint's cell: the bit counts of the grid's segments."""
     segments = [F.bit_count(F.col("fp").bitwiseAND(F.lit(3 << i if i < 62 else -(1 << 62)))) for i in range(0, 64, SEGMENT_BITS)]
-    grids = np.array_split(np.arange(len(segments)), max_bits + 1)
-    cells = []
-    for g, members in enumerate(grids):
-        cell = F.lit(g)
-        for s in members:
-            cell = cell * 3 + segments[s]
-        cells.append(F.struct(F.lit(g).alias("grid"), cell.alias("cell")))
-    return F.array(*cells)
+    number = lambda counts: reduce(lambda cell, n: cell * 3 + n, counts, F.lit(0))
+    groups = [number(segments[i] for i in members) for members in np.array_split(np.arange(len(segments)), max_bits + AGREE)]
+    spread = 3 ** -(-len(segments) // len(groups))  # more than a group's largest number
+    grids = [reduce(lambda cell, group: cell * spread + group, chosen) for chosen in combinations(groups, AGREE)]
+    return F.array(*[F.struct(F.lit(g).alias("grid"), cell.cast("long").alias("cell")) for g, cell in enumerate(grids)])
 
 
 def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
