@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import new_folder
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: later steps neither repeat the work that
@@ -28,4 +30,4 @@ def text_or_empty(column: str) -> Column:
 def batches_of_long_texts(spark: SparkSession, rows: int = 500) -> None:
     """Let Python tasks of this session exchange ``rows`` rows at a time. Spark's default of 10,000 suits narrow
     rows; with whole texts, both sides would hold far more memory than a task needs."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set(BATCH_ROWS, rows)
