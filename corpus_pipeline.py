@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import mixing, packing, repeats, simhash, toxicity
-from tidewater.llm.shared import batches_of_long_texts, stored
+from tidewater.llm.shared import BATCH_ROWS, batches_of_long_texts, stored
 from tidewater.llm.tokens import default_tokenizer
 from tidewater.sources.tables import read_table
 
@@ -65,6 +65,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over the documents table; each stage's result is written before the next reads it."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
+    rows = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)  # the stages lower it for their long texts
     return docs
