@@ -9,7 +9,6 @@ are passed over and the rest are compared bit by bit.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +22,6 @@ from tidewater.llm.shared import stored
 from tidewater.sources.tables import read_table
 
 SEED = 42
-SEGMENT_BITS = 2
 AGREE = 3  # groups of segments whose counts make a cell
 
 
@@ -61,14 +59,20 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text", *keys).mapInPandas(compute, ", ".join(["doc_id long", "fp long", *(f"{c} string" for c in keys)]))
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def _cells(max_bits: int):
-    """For every grid, an expression of a fingerprint's cell: the bit counts of the grid's segments."""
-    segments = [F.bit_count(F.col("fp").bitwiseAND(F.lit(3 << i if i < 62 else -(1 << 62)))) for i in range(0, 64, SEGMENT_BITS)]
-    number = lambda counts: reduce(lambda cell, n: cell * 3 + n, counts, F.lit(0))
-    groups = [number(segments[i] for i in members) for members in np.array_split(np.arange(len(segments)), max_bits + AGREE)]
-    spread = 3 ** -(-len(segments) // len(groups))  # more than a group's largest number
-    grids = [reduce(lambda cell, group: cell * spread + group, chosen) for chosen in combinations(groups, AGREE)]
-    return F.array(*[F.struct(F.lit(g).alias("grid"), cell.cast("long").alias("cell")) for g, cell in enumerate(grids)])
+    """For every grid, an expression of a fingerprint's cell: the bit counts of the grid's segments, two bits each."""
+    low = F.lit(sum(1 << i for i in range(0, 64, 2)))
+    after = F.shiftrightunsigned("fp", 1)
+    one = F.col("fp").bitwiseXOR(after).bitwiseAND(low)
+    both = F.col("fp").bitwiseAND(after).bitwiseAND(low)
+    counts = one.bitwiseOR(F.shiftleft(both, 1))
+    groups = [sum(3 << 2 * int(i) for i in members) for members in np.array_split(np.arange(32), max_bits + AGREE)]
+    masks = [_signed(sum(chosen)) for chosen in combinations(groups, AGREE)]
+    return F.array(*[F.struct(F.lit(g).alias("grid"), counts.bitwiseAND(F.lit(mask)).alias("cell")) for g, mask in enumerate(masks)])
 
 
 def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
