@@ -87,6 +87,11 @@ def test_row_sink_round_trip_and_rerun(spark, tables, tmp_path):
     assert_same(pairs.row_sink(spark, folder, out), con, pairs.ROW_SINK_SQL)
 
 
+def test_row_callback(spark, tables, tmp_path):
+    folder, con = tables
+    assert_same(pairs.row_callback(spark, folder, out=str(tmp_path / "printed")), con, pairs.ROW_CALLBACK_SQL)
+
+
 def test_publish_feed(spark, tables, tmp_path):
     folder, con = tables
     out = str(tmp_path / "published")

@@ -15,6 +15,7 @@ from tidewater.functions.lines import CATEGORIES, format_line
 from tidewater.operators import feed as ops
 from tidewater.operators import keyed, ticks
 from tidewater.session import output_folder
+from tidewater.sources import snapshots
 from tidewater.sources.tables import read_table
 
 FEED_LINES = "feed_lines"
@@ -522,15 +523,16 @@ def stream_new_files_table(spark: SparkSession, root: str) -> DataFrame:
 def publish(valid_records: DataFrame, out: str) -> DataFrame:
     """Write valid records as canonical ``key,CATEGORY,value`` text, one folder per tick.
 
-    Spark's commit protocol moves each finished file into place, so readers never see a partial file. The whole
-    folder is replaced, so ticks of an earlier publication don't linger. Lines end in a line feed alone, which
-    keeps a carriage return within a key part of its line.
+    Spark's commit protocol moves each finished file into place, so readers never see a partial file. A publication is a
+    new version of the folder, which takes the place of the one before when all its ticks are complete. Lines end in a
+    line feed alone, which keeps a carriage return within a key part of its line.
     """
     # Rebalanced by tick: one writer per tick folder (without it every task would write a file into
     # every folder), with adaptive execution splitting an oversized tick over several writers.
     lines = valid_records.hint("rebalance", "tick").select("tick", format_line("key", "category", "value").alias("value"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").option("lineSep", "\n").partitionBy("tick").text(out)
-    return valid_records.sparkSession.read.schema("value string, tick int").option("lineSep", "\n").text(out).select("tick", F.col("value").alias("line"))
+    spark = valid_records.sparkSession
+    out = snapshots.publish(spark, out, lines.write.option("lineSep", "\n").partitionBy("tick").text)
+    return spark.read.schema("value string, tick int").option("lineSep", "\n").text(out).select("tick", F.col("value").alias("line"))
 
 
 def publish_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

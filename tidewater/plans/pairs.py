@@ -7,12 +7,16 @@ forming one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import user
 from tidewater.operators import keyed, sequences
 from tidewater.session import output_folder
+from tidewater.sources import snapshots
+from tidewater.sources.row_callback import RowCallback, call_for_each
 from tidewater.sources.tables import read_table
 
 PAIR_LOG = "pair_log"
@@ -70,17 +74,31 @@ LEADING_ROWS_SQL = "SELECT ord, key, value FROM pair_log ORDER BY ord LIMIT 20"
 def row_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every row to ``out`` in parallel, then read the folder back.
 
-    Each task writes its own part files and the job commits them together, so every row lands exactly
-    once whatever order the tasks run in; the overwrite mode makes a rerun replace the folder's contents.
+    Each task writes its own part files and the job commits them together, so every row lands exactly once whatever order
+    the tasks run in. A rerun is a new version of the folder, which replaces the one before only when it is complete.
     """
     out = out or output_folder(spark, "row_sink", root)
-    pair_log(spark, root, ["ord", "key", "value"]).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    rows = pair_log(spark, root, ["ord", "key", "value"])
+    return spark.read.schema(rows.schema).parquet(snapshots.publish(spark, out, rows.write.parquet))
 
 
 ROW_SINK_SQL = "SELECT ord, key, value FROM pair_log"
 
 
+def print_value(row: Row, write: Callable[[str], None]) -> None:
+    """Write a row's value in plain decimal, or null."""
+    write("null" if row.value is None else str(row.value))
+
+
+def row_callback(spark: SparkSession, root: str, callback: RowCallback = print_value, out: str | None = None) -> DataFrame:
+    """Hand every row to ``callback``, which runs in parallel and writes any number of texts for it; by default its value."""
+    out = out or output_folder(spark, "row_callback", root)
+    return call_for_each(pair_log(spark, root, ["ord", "key", "value"]), callback, "ord", out)
+
+
+ROW_CALLBACK_SQL = "SELECT ord, coalesce(CAST(value AS VARCHAR), 'null') AS printed FROM pair_log"
+
+
 def row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of rows in the log, nulls included."""
     return pair_log(spark, root, ["ord"]).agg(F.count(F.lit(1)).alias("n"))
