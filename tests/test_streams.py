@@ -344,3 +344,30 @@ def test_publishing_again_replaces_the_whole_folder(spark, tmp_path):
     publish(table([(0, "a", "SMALL", 1), (1, "b", "HUGE", 2)]), out)
     again = publish(table([(1, "with\rreturn", "HUGE", 3)]), out)
     assert rows(again, "tick", "line") == [(1, "with\rreturn,HUGE,3")]
+
+
+def test_sessions_start_from_history_and_end_when_keys_fall_idle(spark, tmp_path):
+    from tidewater.streaming.sessions import OPEN, key_sessions
+
+    root, files = str(tmp_path), [
+        ("h0.txt", -5000.0, ["a,SMALL,1"]),
+        ("h1.txt", -800.0, ["a,SMALL,2", "b,SMALL,5"]),
+        ("h2.txt", -60.0, ["a,HUGE,3"]),
+        ("s0.txt", 100.0, ["b,SMALL,7", "a,SMALL,-4", "not a record"]),
+        ("s1.txt", 1000.0, ["a,SMALL,10"]),  # exactly the gap
+        ("s2.txt", 1900.5, ["a,SMALL,20"]),  # half a second more
+        ("s3.txt", 4000.0, ["c,SMALL,1", "c,LARGE,1"]),
+        ("s4.txt", 8000.0, ["a,SMALL,30"]),
+        ("s5.txt", 8900.0, ["a,SMALL,40", "b,SMALL,1"]),
+    ]
+    src = lambda: FeedSource(landing=f"{root}/landing", names_from=root, start_us=START, n_ticks=10_000, files_per_trigger=1, state_partitions=2)
+    want = [("a", -5000.0, -5000.0, 1, 1), ("a", -800.0, 1000.0, 4, 11), ("a", 1900.5, 1900.5, 1, 20), ("b", -800.0, 100.0, 2, 12), ("c", 4000.0, 4000.0, 2, 2)]
+    last = [("a", 8000.0, 8900.0, 2, 70), ("b", 8900.0, 8900.0, 1, 1)]
+    seconds = lambda t: round((t.timestamp() * MICROS - START) / MICROS, 3)
+    found = lambda df: sorted((r.key, seconds(r.started_at), seconds(r.ended_at), r.n, r.total) for r in df.collect())
+    land(root, files[:8])
+    assert found(key_sessions(spark, src(), f"{root}/out", f"{root}/ck")) == sorted([*want, ("a", 8000.0, 8000.0, 1, 30)])
+    land(root, files[8:])
+    assert found(key_sessions(spark, src(), f"{root}/out", f"{root}/ck", recover=True)) == sorted([*want, *last])
+    held = spark.read.format("statestore").option("path", f"{root}/ck").option("stateVarName", OPEN).load()
+    assert {r.key.key for r in held.collect()} == {"a", "b"}  # c fell idle

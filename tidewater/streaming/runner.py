@@ -23,21 +23,25 @@ def checkpoint_exists(spark: SparkSession, checkpoint: str) -> bool:
     return path_exists(spark, checkpoint.rstrip("/") + "/offsets")
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession | None, state_partitions: int | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, spark: SparkSession | None, state_partitions: int | None, settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``writer``; with ``state_partitions``, the query keeps its state in that many partitions.
 
-    A stream copies the session's settings when it starts and its checkpoint then fixes the number of
-    state partitions, so the setting is changed only around the start and restored right after.
+    A stream copies the session's settings when it starts and its checkpoint then fixes those of its state, so
+    ``settings`` are changed only around the start and restored right after.
     """
-    if not state_partitions or spark is None:
+    settings = dict(settings or {})
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    if not settings or spark is None:
         return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def drain(
@@ -48,12 +52,13 @@ def drain(
     recover: bool = False,
     spark: SparkSession | None = None,
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> None:
     """Run a query until every file available now is processed, then stop.
 
     Progress and state go to ``checkpoint``; starting again on the same checkpoint resumes after the last
     committed batch. With ``recover=True`` the run fails when there is nothing to resume from instead of
-    starting fresh. ``timeout_s`` stops a run that takes longer; by default none does.
+    starting fresh. ``timeout_s`` stops a run that takes longer; by default none does. ``settings`` apply to this query alone.
     """
     if recover:
         if spark is None or not checkpoint_exists(spark, checkpoint):
@@ -61,7 +66,7 @@ def drain(
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query = _start(w, spark, state_partitions)
+    query = _start(w, spark, state_partitions, settings)
     try:
         finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     except Exception as err:
