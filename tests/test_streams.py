@@ -88,15 +88,44 @@ def test_fan_out(spark, feed):
     assert [got[t]["negative_fraction"] for t in range(6)] == [0.5, 0.0, None, 0.75, 0.5, 0.0]
 
 
-def test_running_counts_per_category_and_key(spark, feed):
+def test_running_counts_per_key(spark, feed):
     root, src = feed
-    cats = rows(feed_jobs.running_counts(spark, src, "category", f"{root}/o1", f"{root}/c1"), "category", "n", "file_name", "line_no")
-    assert [c[:2] for c in cats] == [("HUGE", 1), ("LARGE", 1), ("LARGE", 2), ("MEDIUM", 1), ("MEDIUM", 2), ("MEDIUM", 3), ("MEDIUM", 4), ("SMALL", 1), ("SMALL", 2), ("SMALL", 3)]
     keys = {(r["file_name"], r["line_no"]): r["n"] for r in feed_jobs.key_running_counts(spark, src, f"{root}/o2", f"{root}/c2").collect()}
     assert keys[("landing/f0.txt", 2)] == 1 and keys[("landing/f3a.txt", 1)] == 2 and keys[("landing/f3a.txt", 2)] == 3
     assert keys[("landing/f4.txt", 1)] == 2 and keys[("landing/f4.txt", 3)] == 1
 
 
+def test_running_counts_do_not_depend_on_the_order_of_landing(spark, tmp_path):
+    found = []
+    for name, order in (("first", FILES), ("last", FILES[::-1])):
+        root = str(tmp_path / name)
+        src = FeedSource(landing=f"{root}/landing", names_from=root, start_us=START, n_ticks=6)
+        for i, file in enumerate(order):
+            land(root, [file])
+            if i % 3 == 2 or i == len(order) - 1:
+                got = feed_jobs.record_running_counts(spark, src, "category", f"{root}/out", f"{root}/ck")
+        found.append(rows(got, "file_name", "line_no", "n"))
+    assert found[0] == found[1] and len(found[0]) == 10
+
+
+def test_a_file_cut_into_blocks_has_the_lines_of_one_read_whole(spark, tmp_path):
+    from tidewater.sources.landed import landed_lines
+
+    texts = {"long.txt": "".join(f"{'x' * (i * 7 % 40)}\r\n" if i % 5 else "\n" for i in range(400)), "cut.txt": "one\n\ntwo", "none.txt": "", "end.txt": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "300b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = landed_lines(spark, str(tmp_path), stream=False)
+            want = [(name, i, line) for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)]
+            assert rows(lines, "file_name", "line_no", "line") == sorted(want)
+        assert spark.read.option("lineSep", "\n").text(str(tmp_path)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_peaks_first_seen_and_latest(spark, feed):
     root, src = feed
     peaks = rows(feed_jobs.keyed_peaks(spark, src, "category", f"{root}/o1", f"{root}/c1"), "tick", "category", "peak")
@@ -197,7 +226,7 @@ def test_incremental_window_counts(spark, feed):
 
 def test_table_running_counts_per_category(spark, feed):
     root, src = feed
-    cats = rows(feed_jobs.table_running_counts(spark, src, "category", f"{root}/o1", f"{root}/c1"), "category", "n", "file_name", "line_no")
+    cats = rows(feed_jobs.record_running_counts(spark, src, "category", f"{root}/o1", f"{root}/c1"), "category", "n", "file_name", "line_no")
     assert [c[:2] for c in cats] == [("HUGE", 1), ("LARGE", 1), ("LARGE", 2), ("MEDIUM", 1), ("MEDIUM", 2), ("MEDIUM", 3), ("MEDIUM", 4), ("SMALL", 1), ("SMALL", 2), ("SMALL", 3)]
     order = {c[2:]: c[1] for c in cats if c[0] == "MEDIUM"}
     assert order == {("landing/f0.txt", 2): 1, ("landing/f1.txt", 1): 2, ("landing/f3a.txt", 2): 3, ("landing/f3b.txt", 2): 4}
@@ -215,6 +244,7 @@ def test_per_batch_category_counts(spark, feed):
 
 def test_continuous_query_drains_then_stops(spark, feed):
     from tidewater.operators.feed import parsed
+    from tidewater.sources.landed import number_lines
     from tidewater.sources.sinks import read_batches, write_batch
     from tidewater.streaming.runner import for_each_batch, start
 
@@ -222,7 +252,7 @@ def test_continuous_query_drains_then_stops(spark, feed):
     out = f"{root}/out"
 
     def handle(batch, batch_id):
-        write_batch(parsed(batch).select("tick", "file_name", "line_no", "reason"), out, batch_id)
+        write_batch(parsed(number_lines(batch)).select("tick", "file_name", "line_no", "reason"), out, batch_id)
 
     query = start(for_each_batch(src.lines(spark), handle), f"{root}/ck", interval="200 milliseconds")
     try:
@@ -290,8 +320,7 @@ def test_state_partitions_apply_to_the_stream_only(spark, feed):
 
 
 RESTARTABLE = {
-    "key_counts": lambda spark, src, out, ck, rec: feed_jobs.table_running_counts(spark, src, "key", out, ck, rec),
-    "category_counts_state_store": lambda spark, src, out, ck, rec: feed_jobs.running_counts(spark, src, "category", out, ck, rec),
+    "key_counts": lambda spark, src, out, ck, rec: feed_jobs.record_running_counts(spark, src, "key", out, ck, rec),
     "key_peaks": lambda spark, src, out, ck, rec: feed_jobs.key_running_peaks(spark, src, out, ck, rec),
     "category_peaks_state_store": lambda spark, src, out, ck, rec: feed_jobs.keyed_peaks(spark, src, "category", out, ck, rec),
     "first_seen": lambda spark, src, out, ck, rec: feed_jobs.first_seen_keys(spark, src, out, ck, rec),

@@ -186,18 +186,21 @@ SELECT tick, category, count(*) AS n FROM records WHERE is_new AND reason IS NUL
 """
 
 
+def sliding_counts(spark: SparkSession, per_tick: DataFrame, n_ticks: int, specs: tuple[tuple[int, int], ...] = ((3, 1), (5, 2))) -> DataFrame:
+    """Per tick, the lines of each (length, slide) window that ends there, as total_<length>: 0 for an empty window, null
+    where none ends. ``per_tick`` counts every line once; windows only add up its ``n``."""
+    out = ticks.tick_range(spark, n_ticks)
+    for length, slide in specs:
+        name = f"total_{length}"
+        totals = ticks.window_totals(per_tick, ["n"], length, slide, n_ticks - 1).withColumnRenamed("n", name)
+        ends_here = (F.col("tick") + 1) % slide == 0
+        out = out.join(totals, "tick", "left").withColumn(name, F.when(ends_here, F.coalesce(name, F.lit(0))).cast("long"))
+    return out
+
+
 def feed_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Line counts over 3-second windows every second and 5-second windows every 2 seconds."""
-    per_tick = line_counts(feed_new_line_ids(spark, root))
-    w3 = ticks.window_totals(per_tick, ["n"], 3, 1, LAST_TICK).withColumnRenamed("n", "total_3")
-    w5 = ticks.window_totals(per_tick, ["n"], 5, 2, LAST_TICK).withColumnRenamed("n", "total_5")
-    out = ticks.tick_range(spark, FEED_TICKS).join(w3, "tick", "left").join(w5, "tick", "left")
-    five_ends = (F.col("tick") + 1) % 2 == 0
-    return out.select(
-        "tick",
-        F.coalesce("total_3", F.lit(0)).cast("long").alias("total_3"),
-        F.when(five_ends, F.coalesce("total_5", F.lit(0))).cast("long").alias("total_5"),
-    )
+    return sliding_counts(spark, line_counts(feed_new_line_ids(spark, root)), FEED_TICKS)
 
 
 FEED_WINDOW_COUNTS_SQL = f"""WITH {_RULES_SQL}, {_TICKS_SQL},

@@ -20,10 +20,10 @@ from tidewater.operators import feed as ops
 from tidewater.operators import ticks
 from tidewater.plans import feed as plans
 from tidewater.session import path_exists
-from tidewater.sources.landed import landed_lines, landed_rows
+from tidewater.sources.landed import landed_lines, landed_rows, number_lines
 from tidewater.sources.sinks import read_batches, write_batch
-from tidewater.streaming import state
-from tidewater.streaming.table_state import KeyedState, number_records, running_peaks
+from tidewater.streaming import numbering, state
+from tidewater.streaming.table_state import KeyedState, running_peaks
 from tidewater.streaming.runner import drain, for_each_batch
 
 
@@ -51,7 +51,7 @@ class FeedSource:
     columnar: bool = False
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The stream of new lines, with their tick."""
+        """The stream of new lines, with their tick. Lines of text files are numbered in each micro-batch (see ``_run``)."""
         if self.columnar:
             raw = ops.arrived_since(landed_rows(spark, self.landing, True, self.files_per_trigger, self.max_file_age), self.start_us)
         else:
@@ -68,9 +68,17 @@ class FeedSource:
         return self.n_ticks - 1
 
 
-def _run(spark: SparkSession, stream: DataFrame, handle, checkpoint: str, name: str, recover: bool, output_mode: str = "append", src: FeedSource | None = None) -> None:
+def _run(
+    spark: SparkSession, stream: DataFrame, handle, checkpoint: str, name: str, recover: bool, output_mode: str = "append", src: FeedSource | None = None, numbered: bool = True
+) -> None:
+    """Drain ``stream`` into ``handle``. Lines of text files get their ``line_no`` here, unless ``numbered`` is off
+    because the job has no use for it."""
     partitions = src.state_partitions if src is not None else None
-    drain(for_each_batch(stream, handle, output_mode), checkpoint, name=name, recover=recover, spark=spark, state_partitions=partitions)
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        handle(number_lines(batch) if numbered and "block" in batch.columns else batch, batch_id)
+
+    drain(for_each_batch(stream, number, output_mode), checkpoint, name=name, recover=recover, spark=spark, state_partitions=partitions)
 
 
 # ---------------------------------------------------------------- ingest and quarantine
@@ -119,7 +127,7 @@ def new_files(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, r
         per_file = batch.groupBy("file_name").agg(F.min("tick").alias("tick"), F.count(F.lit(1)).alias("n_lines"))
         write_batch(per_file, out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, "stream_new_files", recover, src=src)
+    _run(spark, src.lines(spark), handle, checkpoint, "stream_new_files", recover, src=src, numbered=False)
     files = read_batches(spark, out, "file_name string, tick int, n_lines long, batch_id long")
     return files.groupBy("file_name").agg(F.min("tick").alias("tick"), F.sum("n_lines").cast("long").alias("n_lines"))
 
@@ -147,7 +155,7 @@ def tick_partials(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, name, recover, src=src)
+    _run(spark, src.lines(spark), handle, checkpoint, name, recover, src=src, numbered=False)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
@@ -203,40 +211,19 @@ def window_counts(
 ) -> DataFrame:
     """Sliding line counts kept incrementally in the state store, one column per (length, slide) spec.
 
-    Each line is sent to the windows that contain its tick (for every spec, from one read) and counted
-    per window end. The state is one small row per window and is kept for the whole feed, so a file counts
-    however late it lands. In update mode each micro-batch writes the windows it changed; the result keeps
-    each window's latest (largest) count. Ticks without lines report 0 where a window ends, null where no
-    window of a spec ends.
+    The state is one row per tick, the step that all windows share, so each line is counted once however many windows
+    hold it; windows add up their ticks when the result is read. It is kept for the whole feed, so a file counts however
+    late it lands. Each micro-batch writes the ticks it changed; the largest count of a tick is its latest. A tick has
+    0 where an empty window ends, null where no window of a spec ends.
     """
-    lines = src.lines(spark)
-    ends = F.array(
-        *[
-            F.struct(F.lit(i).alias("spec"), ticks.window_ends("tick", length, slide, src.last_tick).alias("ends"))
-            for i, (length, slide) in enumerate(specs)
-        ]
-    )
-    per_window = (
-        lines.select(F.explode(ends).alias("w"))
-        .select(F.col("w.spec").alias("spec"), F.explode("w.ends").alias("end_tick"))
-        .groupBy("spec", "end_tick")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_tick = src.lines(spark).groupBy("tick").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("spec", "end_tick", "n"), out, batch_id)
-
-    _run(spark, per_window, handle, checkpoint, "window_counts", recover, output_mode="update", src=src)
-    counts = read_batches(spark, out, "spec int, end_tick int, n long, batch_id long")
-    final = counts.groupBy("spec", F.col("end_tick").alias("tick")).agg(F.max("n").alias("n"))
-    result = ticks.tick_range(spark, src.n_ticks)
-    for i, (length, slide) in enumerate(specs):
-        one = final.where(F.col("spec") == i).select("tick", F.col("n").alias(f"total_{length}"))
-        ends_here = (F.col("tick") + 1) % slide == 0
-        result = result.join(one, "tick", "left").withColumn(
-            f"total_{length}", F.when(ends_here, F.coalesce(f"total_{length}", F.lit(0))).cast("long")
-        )
-    return result
+        write_batch(batch, out, batch_id)
+
+    _run(spark, per_tick, handle, checkpoint, "window_counts", recover, output_mode="update", src=src)
+    counts = read_batches(spark, out, "tick int, n long, batch_id long").groupBy("tick").agg(F.max("n").alias("n"))
+    return plans.sliding_counts(spark, counts, src.n_ticks, specs)
 
 
 # ---------------------------------------------------------------- one read, several outputs
@@ -280,20 +267,6 @@ def watched_values(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- per-key state
 
 
-def running_counts(spark: SparkSession, src: FeedSource, group: str, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
-    """For every valid record, how many valid records of its ``group`` (key or category) have arrived so
-    far in record order, 1 for the first. The count per group lives in the checkpoint's state store."""
-    recs = ops.valid(src.lines(spark)).select("tick", "file_name", "line_no", group, "modified_at")
-    schema = f"tick int, file_name string, line_no int, {group} string, n long"
-    counted = state.keyed_state(recs, group, state.running_count(group), schema, "count long")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    _run(spark, counted, handle, checkpoint, f"running_count_{group}", recover, src=src)
-    return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
-
-
 def keyed_peaks(
     spark: SparkSession,
     src: FeedSource,
@@ -324,30 +297,30 @@ def keyed_peaks(
     return reports.groupBy("tick", group).agg(F.max("peak").alias("peak"))
 
 
-def table_running_counts(spark: SparkSession, src: FeedSource, group: str, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
-    """For every valid record, how many valid records of its ``group`` (key or category) have arrived so
-    far in record order, 1 for the first.
+def record_running_counts(spark: SparkSession, src: FeedSource, group: str, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """For every valid record, how many valid records of its ``group`` (key or category) there are up to it in record
+    order, 1 for the first.
 
-    The count per group is kept as a state table in ``checkpoint``; numbering runs in the JVM and splits a hot
-    group by tick and file (see ``table_state.number_records``).
+    A micro-batch stores each record's rank within its file, and how many records of each group the file has. What the
+    files before add is summed when the result is read, so the stream keeps no state and the numbers are the same in
+    whatever order files land.
     """
-    store = KeyedState(f"{checkpoint}/{group}_counts", f"{group} string, n long", F.sum)
-    schema = f"tick int, file_name string, line_no int, {group} string, n long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at").persist()
-        numbered, added = number_records(recs, group, store, batch_id)
-        write_batch(numbered.select("tick", "file_name", "line_no", group, "n"), out, batch_id)
-        store.commit(added, batch_id)
-        recs.unpersist()
+        ranked = numbering.ranked(ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at"), group).persist()
+        write_batch(ranked.drop("modified_at"), f"{out}/records", batch_id)
+        write_batch(numbering.per_file(ranked, group), f"{out}/files", batch_id)
+        ranked.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover, src=src)
-    return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
+    records = read_batches(spark, f"{out}/records", f"tick int, file_name string, line_no int, {group} string, rank long, batch_id long")
+    files = read_batches(spark, f"{out}/files", f"{group} string, tick int, modified_at timestamp, file_name string, n long, batch_id long")
+    return numbering.numbered(records.drop("batch_id"), files.drop("batch_id"), group)
 
 
 def key_running_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
     """For every valid record, how many valid records of its key have arrived so far."""
-    return table_running_counts(spark, src, "key", out, checkpoint, recover)
+    return record_running_counts(spark, src, "key", out, checkpoint, recover)
 
 
 def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
@@ -364,7 +337,7 @@ def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint
         store.commit(peaks, batch_id)
         reports.unpersist()
 
-    _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover, src=src)
+    _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover, src=src, numbered=False)
     reports = read_batches(spark, out, schema + ", batch_id long")
     return reports.groupBy("tick", "key").agg(F.max("peak").alias("peak"))
 

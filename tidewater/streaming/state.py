@@ -49,26 +49,6 @@ def keyed_state(stream: DataFrame, key: str, fn: StateFn, output_schema: str, st
     return stream.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_count(group: str) -> StateFn:
-    """State function: number each row 1, 2, 3 ... per group, continuing from the saved count."""
-
-    def fn(key_value, rows: pd.DataFrame, before: tuple | None):
-        start = int(before[0]) if before else 0
-        n = len(rows)
-        out = pd.DataFrame(
-            {
-                "tick": rows["tick"].values,
-                "file_name": rows["file_name"].values,
-                "line_no": rows["line_no"].values,
-                group: rows[group].values,
-                "n": np.arange(start + 1, start + n + 1, dtype=np.int64),
-            }
-        )
-        return out, (start + n,)
-
-    return fn
-
-
 def tick_peaks(group: str) -> Fold:
     """Fold: the highest value per tick and group of each batch of rows."""
 

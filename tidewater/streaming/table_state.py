@@ -71,33 +71,6 @@ class KeyedState:
         return self.before(spark, max(done, default=-1) + 1)
 
 
-def number_records(batch: DataFrame, key: str, state: KeyedState, batch_id: int):
-    """Number each record 1, 2, 3 ... per ``key`` in record order, continuing from the saved counts.
-
-    No task holds a whole key, however hot: records are ranked within their (key, file), files are offset
-    within their (key, tick), and ticks within their key, on one row per file and per tick. Ticks follow the
-    arrival time, and within a file all records share it, so this is record order. Returns (numbered batch,
-    records added per key).
-    """
-    prior = state.before(batch.sparkSession, batch_id).withColumnRenamed("n", "__before")
-    ranked = batch.withColumn("__rank", F.row_number().over(Window.partitionBy(key, "file_name").orderBy("line_no")))
-    per_file = batch.groupBy(key, "tick", "modified_at", "file_name").agg(F.count(F.lit(1)).alias("__in_file"))
-    per_tick = per_file.groupBy(key, "tick").agg(F.sum("__in_file").alias("__in_tick"))
-
-    def earlier(count: str, window) -> Column:
-        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    ticks = per_tick.join(prior, key, "left").select(
-        key, "tick", (F.coalesce("__before", F.lit(0)) + earlier("__in_tick", Window.partitionBy(key).orderBy("tick"))).alias("__tick_offset")
-    )
-    in_tick = Window.partitionBy(key, "tick").orderBy("modified_at", "file_name")
-    files = per_file.select(key, "tick", "file_name", earlier("__in_file", in_tick).alias("__file_offset"))
-    offsets = files.join(ticks, [key, "tick"]).select(key, "file_name", (F.col("__tick_offset") + F.col("__file_offset")).alias("__offset"))
-    numbered = ranked.join(offsets, [key, "file_name"]).withColumn("n", (F.col("__offset") + F.col("__rank")).cast("long"))
-    added = per_tick.groupBy(key).agg(F.sum("__in_tick").cast("long").alias("n"))
-    return numbered.drop("__rank", "__offset"), added
-
-
 def running_peaks(batch: DataFrame, key: str, state: KeyedState, batch_id: int):
     """Per (tick, key) of the batch: the highest value the key has reached up to that tick.
 
