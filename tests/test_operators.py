@@ -67,7 +67,7 @@ def test_slices_of_ten(spark):
     df = spark.createDataFrame([(o * 7 + 3, o + 1) for o in range(10)], "ord long, value int")
     sizes = {r["slice"]: r["n_rows"] for r in sequences.slice_sizes(df, "ord", 4).collect()}
     assert sizes == {0: 2, 1: 3, 2: 2, 3: 3}
-    rep = {r["slice"]: r["joined"] for r in sequences.slice_report(df, "ord", "value", 4, range_bits=3).collect()}
+    rep = {r["slice"]: r["joined"] for r in sequences.slice_report(df, "ord", "value", 4, bounds=[8.0, 40.0]).collect()}
     assert rep == {0: "1 2 ", 1: "3 4 5 ", 2: "6 7 ", 3: "8 9 10 "}
 
 
@@ -82,7 +82,7 @@ def test_positions_are_dense_across_ranges(spark):
 
     ords = random.Random(7).sample(range(-5000, 100000), 3000) + [2**62 + 1, -(2**62), 2**53 + 1, 2**53 + 2]
     df = spark.createDataFrame([(o,) for o in ords], "ord long")
-    got = {r["ord"]: r["pos"] for r in sequences.with_positions(df, "ord", range_bits=6).collect()}
+    got = {r["ord"]: r["pos"] for r in sequences.with_positions(df, "ord", sequences.range_bounds(df, "ord", 100)).collect()}
     assert got == {o: i for i, o in enumerate(sorted(ords))}
 
 
@@ -116,25 +116,27 @@ def test_declared_schema_refuses_other_types(spark, tmp_path):
         read_declared(spark, path, "id int, name string, extra string")
 
 
-def test_nested_access_never_fails(spark):
-    point = "struct<x:double,y:double>"
-    df = spark.createDataFrame(
-        [
-            ("north", [(1.5, 2.5), (3.0, -4.0)], {"p1": (1.5, 2.5)}),
-            ("east", [(6.0, 6.5)], None),
-            ("south", [(0.5, 1.0), (7.0, 2.5), (8.25, 9.0)], {"p1": (0.5, 1.0), "p2": (7.0, 2.5), "p3": (8.25, 9.0)}),
-            ("west", None, {}),
-        ],
-        f"name string, points array<{point}>, named map<string,{point}>",
-    )
-    third = df.where(nested.element("points", 2).getField("y") > 7).select("name", F.size("points").alias("n")).collect()
-    assert [(r["name"], r["n"]) for r in third] == [("south", 3)]
-    looked = {r["name"]: r["x"] for r in df.select("name", nested.lookup("named", "p3").getField("x").alias("x")).collect()}
-    assert looked == {"north": None, "east": None, "south": 8.25, "west": None}
-    flat = nested.flatten_array(df.withColumnRenamed("name", "id"), "id", "points").collect()
-    assert len(flat) == 6
-    entries = nested.flatten_map(df.withColumnRenamed("name", "id"), "id", "named").collect()
-    assert len(entries) == 4
+NESTED = "id int, path array<struct<x:double,y:double>>, marks map<string,struct<x:double,y:double>>"
+
+
+def test_a_missing_element_reads_as_null(spark):
+    """The array is null, empty, too short, holds a null element, or an element with a null field."""
+    paths = [None, [], [(1.0, 1.0)], [(1.0, 1.0), None], [(1.0, 1.0), (None, 4.0)], [(1.0, 1.0), (6.0, None)]]
+    df = spark.createDataFrame([(i, path, None) for i, path in enumerate(paths)], NESTED)
+    second = nested.element("path", 1)
+    got = df.select("id", second.getField("x").alias("x"), second.getField("y").alias("y")).orderBy("id").collect()
+    assert [(r.x, r.y) for r in got] == [(None, None)] * 4 + [(None, 4.0), (6.0, None)]
+    assert [r.id for r in df.where(second.getField("y") > 0).collect()] == [4]
+    assert sorted((r.id, r.idx) for r in nested.flatten_array(df, "id", "path").collect()) == [(2, 0), (3, 0), (3, 1), (4, 0), (4, 1), (5, 0), (5, 1)]
+
+
+def test_a_missing_label_reads_as_null(spark):
+    """The map is null, empty, has the label in another case only, or under it a null value."""
+    marks = [None, {}, {"HOME": (2.0, 2.0)}, {"home": None}, {"away": (5.0, 5.0), "home": (3.0, None)}]
+    df = spark.createDataFrame([(i, None, m) for i, m in enumerate(marks)], NESTED)
+    got = df.select("id", nested.lookup("marks", "home").getField("x").alias("x")).orderBy("id").collect()
+    assert [r.x for r in got] == [None, None, None, None, 3.0]
+    assert sorted((r.id, r.label) for r in nested.flatten_map(df, "id", "marks").collect()) == [(2, "HOME"), (3, "home"), (4, "away"), (4, "home")]
 
 
 def test_window_ends(spark):
@@ -180,21 +182,24 @@ def test_nesting_round_trips(spark):
     assert rebuilt == {1: {"p1": (1.0, 2.0), "P2": (3.0, 4.0)}, 2: {"p1 ": (0.0, 0.0)}}
 
 
-def test_range_width_fits_sparse_and_dense_orders(spark):
-    dense = spark.range(0, 1 << 20).withColumnRenamed("id", "ord")
-    sparse = spark.range(0, 1000).selectExpr("id * 1000000007 AS ord")
-    assert sequences.fit_range_bits(dense, "ord") == 17
-    bits = sequences.fit_range_bits(sparse, "ord")
-    assert (1000 * 1000000007) >> bits <= 8
-    got = {r["ord"]: r["pos"] for r in sequences.with_positions(sparse, "ord").collect()}
-    assert got == {i * 1000000007: i for i in range(1000)}
-
-
-def test_an_outlier_does_not_crowd_ranges(spark):
-    df = spark.range(200_000).withColumnRenamed("id", "ord").union(spark.createDataFrame([(2**50,)], "ord long"))
-    bits = sequences.fit_range_bits(df, "ord")
-    sizes = df.groupBy(sequences.range_of("ord", bits).alias("r")).count()
-    assert sizes.agg(F.max("count")).first()[0] <= sequences.TARGET_RANGE_ROWS
+def test_ranges_hold_equal_numbers_of_rows_however_orders_are_spread(spark):
+    """A thousand rows far apart, a burst of a hundredth of the rows close together, and an outlier."""
+    orders = [i * 1_000_000_007 for i in range(1000)] + [5_000_000_000 + i for i in range(1, 11)] + [2**62]
+    df = spark.createDataFrame([(o,) for o in orders], "ord long")
+    bounds = sequences.range_bounds(df, "ord", 5)
+    sizes = [r["count"] for r in sequences.with_range(df, "ord", bounds).groupBy("__range").count().collect()]
+    assert sum(sizes) == len(orders) and max(sizes) <= 10 and len(sizes) <= 210
+    got = {r["ord"]: r["pos"] for r in sequences.with_positions(df, "ord", bounds).collect()}
+    assert got == {o: i for i, o in enumerate(sorted(orders))}
+    assert sequences.range_bounds(df.where("ord < 0"), "ord") == []
+
+
+def test_a_busy_key_counts_its_values_before_the_exchange(spark):
+    df = spark.range(100_000).selectExpr("id AS ord", "'busy' AS key", "CAST(id % 3 + 1 AS INT) AS value")
+    counts = keyed.value_counts(df, "key", "value", "ord")
+    assert sorted(tuple(r) for r in counts.collect()) == [("busy", 1, 33334, 99999), ("busy", 2, 33333, 99997), ("busy", 3, 33333, 99998)]
+    row = keyed.key_summary(df, "key", "value", "ord").first()
+    assert (row.last_value, row.value_product, row.total, row.n) == (1, None, 199_999, 100_000)
 
 
 def test_user_maps_and_filters_keep_large_integers(spark):

@@ -62,3 +62,9 @@ def test_lines_are_gathered_by_ranges_of_a_file(spark, folder):
     plan = plan_of(feed.feed_relanded_files(spark, folder))
     keys = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions \[\d+\]: \[(?:partial_)?collect_list\(struct\(line_no", plan)
     assert keys and all("part#" in k for k in keys)
+
+
+def test_removing_repeats_does_not_exchange_the_text(spark, folder):
+    plan = plan_of(feed.feed_category_count(spark, folder))
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert exchanged and not any(re.search(r"\bline#", columns) for columns in exchanged)

@@ -52,12 +52,26 @@ def key_last(df: DataFrame, key: str, value: str, order: str, alias: str = "valu
     return df.groupBy(key).agg(F.max_by(value, _nonnull_order(value, order)).alias(alias))
 
 
+def value_counts(df: DataFrame, key: str, value: str, order: str | None = None) -> DataFrame:
+    """One row per key and distinct value: ``__times`` it occurs, and its highest ``order`` as ``__order`` if given.
+
+    Spark counts before it shuffles, so a busy key sends a row per distinct value from each task.
+    """
+    last = [] if order is None else [F.max(order).alias("__order")]
+    return df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__times"), *last)
+
+
+def _times(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("__times"))), F.lit(0))
+
+
 def _product_parts(value: str) -> list[Column]:
     v = F.col(value).cast("long")
     return [
-        F.count_if(v == 0).alias("__zeros"),
-        F.count_if(v == -1).alias("__minus_ones"),
-        F.count_if(F.abs(v) >= 2).alias("__factors"),
+        _times(v.isNotNull()).alias("__n"),
+        _times(v == 0).alias("__zeros"),
+        _times(v == -1).alias("__minus_ones"),
+        _times(F.abs(v) >= 2).alias("__factors"),
     ]
 
 
@@ -75,25 +89,25 @@ def _finish_product(big_product: Column) -> Column:
     )
 
 
-def with_exact_product(stats: DataFrame, df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+def with_exact_product(stats: DataFrame, counts: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Attach ``alias`` = exact product of non-null values per key, null outside signed 64 bits.
 
-    ``stats`` must hold one row per key with the columns of ``_product_parts`` and ``__n`` (non-null count).
+    ``stats`` must hold one row per key with the columns of ``_product_parts``, computed from the same ``value_counts``.
     The product is 0 once any factor is 0; otherwise only factors of magnitude >= 2 move it, and more than
     63 of them overflow for certain. Only the remaining keys ("eligible") need their factors: an inner
     join brings at most 63 values per such key, multiplied exactly in decimal(38,0), where an intermediate
-    overflow also means the product is out of range. A key with a huge number of rows is never eligible,
-    and adaptive execution splits it if the join shuffles. Both branches keep every column of ``stats``,
-    so Spark computes the per-key aggregation once and reuses its exchange.
+    overflow also means the product is out of range. A key with a huge number of rows is never eligible.
+    Both branches keep every column of ``stats``, so Spark computes the per-key aggregation once and reuses its exchange.
     """
     eligible_if = (F.col("__zeros") == 0) & F.col("__factors").between(1, _MAX_RANGED_FACTORS)
     v = F.col(value).cast("long")
-    factors = df.where(F.abs(v) >= 2).select(F.col(key).alias("__k"), v.cast("decimal(38,0)").alias("__v"))
+    factors = counts.where((F.abs(v) >= 2) & (F.col("__times") <= _MAX_RANGED_FACTORS))
+    factors = factors.select(F.col(key).alias("__k"), F.array_repeat(v.cast("decimal(38,0)"), F.col("__times").cast("int")).alias("__v"))
     eligible = stats.where(eligible_if)
     joined = eligible.join(factors, eligible[key].eqNullSafe(factors["__k"]), "inner")
     one = F.lit(1).cast("decimal(38,0)")
     multiplied = joined.groupBy(*stats.columns).agg(
-        F.aggregate(F.collect_list("__v"), one, lambda acc, x: F.try_multiply(acc, x)).alias("__big")
+        F.aggregate(F.flatten(F.collect_list("__v")), one, lambda acc, x: F.try_multiply(acc, x)).alias("__big")
     )
     others = stats.where(~eligible_if).withColumn("__big", F.lit(None).cast("decimal(38,0)"))
     out = multiplied.unionByName(others)
@@ -102,21 +116,21 @@ def with_exact_product(stats: DataFrame, df: DataFrame, key: str, value: str, al
 
 def key_product(df: DataFrame, key: str, value: str, alias: str = "value") -> DataFrame:
     """Exact product of non-null values per key as a bigint; null when it leaves the signed 64-bit range."""
-    stats = df.groupBy(key).agg(F.count(value).alias("__n"), *_product_parts(value))
-    out = with_exact_product(stats, df, key, value, alias)
-    return out.select(key, alias)
+    counts = value_counts(df, key, value)
+    stats = counts.groupBy(key).agg(*_product_parts(value))
+    return with_exact_product(stats, counts, key, value, alias).select(key, alias)
 
 
 def key_summary(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """last, min, exact product, sum, count and average of non-null values per key, in one aggregation."""
-    stats = df.groupBy(key).agg(
-        F.max_by(value, _nonnull_order(value, order)).alias("last_value"),
+    """last, min, exact product, sum, count and average of non-null values per key, all from the counts of its values."""
+    counts = value_counts(df, key, value, order)
+    stats = counts.groupBy(key).agg(
+        F.max_by(value, _nonnull_order(value, "__order")).alias("last_value"),
         F.min(value).alias("min_value"),
-        F.sum(F.col(value).cast("long")).alias("total"),
-        F.count(value).alias("__n"),
+        F.sum(F.col(value).cast("long") * F.col("__times")).alias("total"),
         *_product_parts(value),
     )
-    out = with_exact_product(stats, df, key, value, "value_product")
+    out = with_exact_product(stats, counts, key, value, "value_product")
     return out.select(
         key,
         "last_value",

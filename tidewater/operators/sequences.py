@@ -1,48 +1,45 @@
 """Ordered sequences: dense positions, contiguous slices, per-slice reports and ordered output.
 
 A position is the 0-based rank of a row by a unique integral ordering column. It is computed without a
-single-partition window over all rows: rows are grouped into ranges of 2^range_bits consecutive ordering
-values (each range holds at most that many rows because the values are unique; by default the width is
-fitted to the data), the per-range counts are turned into running offsets on that much smaller table, and
-each row's rank within its own range is added.
+single-partition window over all rows: a quantile sketch cuts the ordering column into ranges of about equal numbers of
+rows, however its values are spread; the per-range counts are turned into running offsets on that much smaller table,
+and each row's rank within its own range is added.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a range should hold on average when its width is derived from the data.
-TARGET_RANGE_ROWS = 1 << 17
-QUANTILES = 64
+# Rows a range should hold, and the most ranges to cut.
+RANGE_ROWS = 1 << 17
+MOST_RANGES = 10_000
 
 
-def fit_range_bits(df: DataFrame, order: str) -> int:
-    """A range width (as a power of two) at which the densest part of the data has about TARGET_RANGE_ROWS rows per range.
-
-    One aggregate finds quantiles of the ordering column. The closest spacing between them sets the width, so that
-    outliers and sparse stretches make more ranges, never crowded ones.
-    """
-    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
-    edges, n = df.agg(F.percentile_approx(order, shares, 10_000), F.count(order)).first()
-    if not n:
-        return 0
-    spacing = min(int(b) - int(a) for a, b in zip(edges, edges[1:])) * QUANTILES / n
-    return min(62, math.ceil(math.log2(max(1.0, spacing) * TARGET_RANGE_ROWS)))
+def range_bounds(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> list[float]:
+    """Values of ``order`` that cut the rows into ranges of about ``range_rows`` rows, more only beyond MOST_RANGES ranges."""
+    n = min(MOST_RANGES, math.ceil(df.count() / range_rows))
+    if n <= 1:
+        return []
+    shares = [i / n for i in range(1, n)]
+    return sorted({float(b) for b in df.agg(F.percentile_approx(order, shares, 20 * n)).first()[0] or []})
 
 
-def range_of(order: str, range_bits: int) -> Column:
-    """The range an ordering value falls in: an arithmetic shift, i.e. exact floor division."""
-    return F.shiftright(F.col(order).cast("long"), range_bits)
+def with_range(df: DataFrame, order: str, bounds: list[float]) -> DataFrame:
+    """Add ``__range``, the number of the range that a row falls in. Ranges ascend with ``order``."""
+    if not bounds:
+        return df.withColumn("__range", F.lit(0))
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="__double", outputCol="__cut", handleInvalid="keep")
+    cut_up = cut.transform(df.withColumn("__double", F.col(order).cast("double")))
+    return cut_up.withColumn("__range", F.col("__cut").cast("int")).drop("__double", "__cut")
 
 
-def with_positions(df: DataFrame, order: str, range_bits: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, order: str, bounds: list[float] | None = None) -> DataFrame:
     """Add ``pos`` (0-based rank by the unique column ``order``) and ``n_total`` (row count)."""
-    if range_bits is None:
-        range_bits = fit_range_bits(df, order)
-    ranged = df.withColumn("__range", range_of(order, range_bits))
+    ranged = with_range(df, order, range_bounds(df, order) if bounds is None else bounds)
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
     everything = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,9 +64,9 @@ def slice_of(pos: Column | str, n_total: Column | str, n_slices: int) -> Column:
     return F.floor(((p + 1) * n_slices - 1) / n).cast("int")
 
 
-def with_slices(df: DataFrame, order: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
+def with_slices(df: DataFrame, order: str, n_slices: int, bounds: list[float] | None = None) -> DataFrame:
     """Add ``slice``: which of ``n_slices`` contiguous runs of the ``order`` sequence each row falls in."""
-    pos = with_positions(df, order, range_bits)
+    pos = with_positions(df, order, bounds)
     return pos.withColumn("slice", slice_of("pos", "n_total", n_slices)).drop("pos", "n_total")
 
 
@@ -77,7 +74,7 @@ def all_slices(spark, n_slices: int) -> DataFrame:
     return spark.range(n_slices).select(F.col("id").cast("int").alias("slice"))
 
 
-def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
+def slice_report(df: DataFrame, order: str, value: str, n_slices: int, bounds: list[float] | None = None) -> DataFrame:
     """One row per slice, empty slices included: its row count and its non-null values as text.
 
     ``joined`` writes each value in plain decimal followed by one space, in ``order``. The text is built in
@@ -85,11 +82,9 @@ def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_bit
     range order, so no task sorts a whole slice row by row.
     """
     spark = df.sparkSession
-    if range_bits is None:
-        range_bits = fit_range_bits(df, order)
-    sliced = with_slices(df, order, n_slices, range_bits).withColumn(
-        "__range", range_of(order, range_bits)
-    )
+    if bounds is None:
+        bounds = range_bounds(df, order)
+    sliced = with_range(with_slices(df, order, n_slices, bounds), order, bounds)
     piece_items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
     pieces = sliced.groupBy("slice", "__range").agg(
         F.count(F.lit(1)).alias("__rows"),
@@ -106,10 +101,10 @@ def slice_report(df: DataFrame, order: str, value: str, n_slices: int, range_bit
     )
 
 
-def slice_sizes(df: DataFrame, order: str, n_slices: int, range_bits: int | None = None) -> DataFrame:
+def slice_sizes(df: DataFrame, order: str, n_slices: int, bounds: list[float] | None = None) -> DataFrame:
     """Rows per slice, empty slices included."""
     spark = df.sparkSession
-    counts = with_slices(df.select(order), order, n_slices, range_bits).groupBy("slice").count()
+    counts = with_slices(df.select(order), order, n_slices, bounds).groupBy("slice").count()
     return all_slices(spark, n_slices).join(counts, "slice", "left").select(
         "slice", F.coalesce("count", F.lit(0)).cast("long").alias("n_rows")
     )

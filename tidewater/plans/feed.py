@@ -35,6 +35,15 @@ def feed_new_lines(spark: SparkSession, root: str) -> DataFrame:
     return ops.new_lines(feed_table(spark, root), START_US)
 
 
+def feed_records(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Valid records of new lines, each line once: file_name, line_no, tick and ``fields`` (key, category, value, modified_at).
+
+    Lines are parsed where they are read, so the exchange that removes repeats carries these columns, not the text.
+    """
+    lines = ops.arrived_since(feed_table(spark, root), START_US).withColumn("tick", ticks.tick_of("modified_at", START_US))
+    return ops.valid(lines).select(*ops.LINE_ID, "tick", *fields).distinct()
+
+
 def feed_new_line_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct new lines without their text (file_name, line_no, modified_at, tick), for counting."""
     return ops.new_line_ids(feed_table(spark, root), START_US)
@@ -45,8 +54,8 @@ def feed_new_line_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct line of the table (pre-existing files included) parsed strictly; valid records only."""
-    lines = ops.distinct_lines(read_table(spark, root, FEED_LINES, ["file_name", "line_no", "line"]))
-    return ops.valid(lines).select("file_name", "line_no", "key", "category", "value")
+    lines = read_table(spark, root, FEED_LINES, ["file_name", "line_no", "line"])
+    return ops.valid(lines).select("file_name", "line_no", "key", "category", "value").distinct()
 
 
 # The strict line rules in DuckDB, shared by the expected-result SQL below.
@@ -125,7 +134,7 @@ SELECT tick, coalesce(n, 0)::BIGINT AS n FROM ticks LEFT JOIN c USING (tick)
 
 def feed_medium_count(spark: SparkSession, root: str, category: str = "MEDIUM") -> DataFrame:
     """Valid records of one category per tick, every tick reported."""
-    recs = ops.valid(feed_new_lines(spark, root)).where(F.col("category") == category)
+    recs = feed_records(spark, root, "category").where(F.col("category") == category)
     return ticks.fill_ticks(spark, line_counts(recs), FEED_TICKS, ["n"])
 
 
@@ -178,7 +187,7 @@ FROM ticks LEFT JOIN c USING (tick)
 
 def feed_category_count(spark: SparkSession, root: str) -> DataFrame:
     """Valid records per tick and category; no row for a zero count."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
+    return feed_records(spark, root, "category").groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
 
 
 FEED_CATEGORY_COUNT_SQL = f"""WITH {_RULES_SQL}
@@ -228,7 +237,7 @@ SELECT tick, n, (sum(n) OVER (ORDER BY tick))::BIGINT AS total FROM f
 
 def feed_tick_value_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per tick with a valid record: n, min, max, sum and average of the values."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("tick").agg(*ops.value_stats())
+    return feed_records(spark, root, "value").groupBy("tick").agg(*ops.value_stats())
 
 
 FEED_TICK_VALUE_STATS_SQL = f"""WITH {_RULES_SQL}
@@ -240,7 +249,7 @@ FROM records WHERE is_new AND reason IS NULL GROUP BY tick
 
 def feed_category_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per category: n, min, max, sum and average of the valid values of the whole feed."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("category").agg(*ops.value_stats())
+    return feed_records(spark, root, "category", "value").groupBy("category").agg(*ops.value_stats())
 
 
 FEED_CATEGORY_STATS_SQL = f"""WITH {_RULES_SQL}
@@ -252,7 +261,7 @@ FROM records WHERE is_new AND reason IS NULL GROUP BY category
 
 def feed_key_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per item key: n, min, max, sum, average and the value of its last record in record order."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("key").agg(
+    return feed_records(spark, root, "modified_at", "key", "value").groupBy("key").agg(
         *ops.value_stats(), ops.last_in_record_order("value").alias("last_value")
     )
 
@@ -267,7 +276,7 @@ FROM records WHERE is_new AND reason IS NULL GROUP BY key
 
 def feed_key_count_per_tick(spark: SparkSession, root: str) -> DataFrame:
     """Valid records per tick and item key."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
+    return feed_records(spark, root, "key").groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 FEED_KEY_COUNT_PER_TICK_SQL = f"""WITH {_RULES_SQL}
@@ -277,7 +286,7 @@ SELECT tick, key, count(*) AS n FROM records WHERE is_new AND reason IS NULL GRO
 
 def feed_distinct_keys_per_tick(spark: SparkSession, root: str) -> DataFrame:
     """Distinct item keys among the valid records of each tick."""
-    return ops.valid(feed_new_lines(spark, root)).groupBy("tick").agg(F.count_distinct("key").alias("n_keys"))
+    return feed_records(spark, root, "key").groupBy("tick").agg(F.count_distinct("key").alias("n_keys"))
 
 
 FEED_DISTINCT_KEYS_PER_TICK_SQL = f"""WITH {_RULES_SQL}
@@ -293,13 +302,14 @@ def feed_distinct_keys_approx(spark: SparkSession, root: str, rsd: float = APPRO
 
     One rollup computes both levels from mergeable sketches, so no exact distinct set is ever built.
     """
-    recs = ops.valid(feed_new_lines(spark, root))
+    recs = feed_records(spark, root, "key")
     return recs.rollup("tick").agg(F.approx_count_distinct("key", rsd).cast("double").alias("n_keys"))
 
 
 def feed_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Malformed lines per tick and reason."""
-    return ops.rejected(feed_new_lines(spark, root)).groupBy("tick", "reason").agg(F.count(F.lit(1)).alias("n"))
+    lines = ops.arrived_since(feed_table(spark, root), START_US).withColumn("tick", ticks.tick_of("modified_at", START_US))
+    return ops.rejected(lines).select(*ops.LINE_ID, "tick", "reason").distinct().groupBy("tick", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 FEED_REJECT_COUNTS_SQL = f"""WITH {_RULES_SQL}
@@ -311,7 +321,7 @@ SELECT tick, reason, count(*) AS n FROM records WHERE is_new AND reason IS NOT N
 
 def feed_category_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid records per category over 5-second windows sliding every 2 seconds."""
-    per = ops.valid(feed_new_lines(spark, root)).groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
+    per = feed_records(spark, root, "category").groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
     return ticks.window_totals(per, ["n"], 5, 2, LAST_TICK, ["category"]).select("tick", "category", "n")
 
 
@@ -325,7 +335,7 @@ WHERE (t.tick + 1) % 2 = 0 GROUP BY t.tick, c.category
 
 def feed_negative_share_window(spark: SparkSession, root: str) -> DataFrame:
     """Share of negative values among valid records over 3-second windows sliding every second."""
-    recs = ops.valid(feed_new_lines(spark, root))
+    recs = feed_records(spark, root, "value")
     per = recs.groupBy("tick").agg(F.count(F.lit(1)).alias("n_valid"), F.count_if(F.col("value") < 0).alias("n_negative"))
     win = ticks.window_totals(per, ["n_valid", "n_negative"], 3, 1, LAST_TICK)
     filled = ticks.fill_ticks(spark, win, FEED_TICKS, ["n_valid", "n_negative"])
@@ -346,7 +356,7 @@ def feed_key_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
     Records are first counted per (tick, key), so a window sums at most three counts per key.
     """
-    per = ops.valid(feed_new_lines(spark, root)).groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
+    per = feed_records(spark, root, "key").groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
     return ticks.window_totals(per, ["n"], 3, 1, LAST_TICK, ["key"]).select("tick", "key", "n")
 
 
@@ -359,7 +369,7 @@ FROM ticks t JOIN c ON c.tick BETWEEN t.tick - 2 AND t.tick GROUP BY t.tick, c.k
 
 def feed_watch_key_windows(spark: SparkSession, root: str, key: str = ops.WATCHED_KEY) -> DataFrame:
     """Valid records of the watched key over 5-second windows every 2 seconds (0 when none)."""
-    recs = ops.valid(feed_new_lines(spark, root)).where(F.col("key") == key)
+    recs = feed_records(spark, root, "key").where(F.col("key") == key)
     win = ticks.window_totals(line_counts(recs), ["n"], 5, 2, LAST_TICK)
     ends = ticks.tick_range(spark, FEED_TICKS).where((F.col("tick") + 1) % 2 == 0)
     return ends.join(win, "tick", "left").select("tick", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -401,7 +411,7 @@ def running_peak(recs: DataFrame, group: str) -> DataFrame:
 
 
 def feed_key_running_peak_table(spark: SparkSession, root: str) -> DataFrame:
-    return running_peak(ops.valid(feed_new_lines(spark, root)), "key")
+    return running_peak(feed_records(spark, root, "key", "value"), "key")
 
 
 FEED_KEY_RUNNING_PEAK_SQL = f"""WITH {_RULES_SQL},
@@ -411,7 +421,7 @@ SELECT tick, key, max(m) OVER (PARTITION BY key ORDER BY tick) AS peak FROM c
 
 
 def stream_custom_state_table(spark: SparkSession, root: str) -> DataFrame:
-    return running_peak(ops.valid(feed_new_lines(spark, root)), "category")
+    return running_peak(feed_records(spark, root, "category", "value"), "category")
 
 
 STREAM_CUSTOM_STATE_SQL = f"""WITH {_RULES_SQL},
@@ -437,7 +447,7 @@ def tick_category_running(spark: SparkSession, per_tick_category: DataFrame, n_t
 
 
 def feed_tick_category_running_table(spark: SparkSession, root: str) -> DataFrame:
-    per = ops.valid(feed_new_lines(spark, root)).groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
+    per = feed_records(spark, root, "category").groupBy("tick", "category").agg(F.count(F.lit(1)).alias("n"))
     return tick_category_running(spark, per)
 
 
@@ -458,7 +468,7 @@ def first_seen(first_ticks: DataFrame, n_ticks: int = FEED_TICKS) -> DataFrame:
 
 
 def feed_first_seen_keys_table(spark: SparkSession, root: str) -> DataFrame:
-    keys = ops.valid(feed_new_lines(spark, root)).groupBy("key").agg(F.min("tick").alias("first_tick"))
+    keys = feed_records(spark, root, "key").groupBy("key").agg(F.min("tick").alias("first_tick"))
     return first_seen(keys)
 
 
@@ -479,7 +489,7 @@ def key_latest(recs: DataFrame) -> DataFrame:
 
 
 def feed_key_latest_table(spark: SparkSession, root: str) -> DataFrame:
-    return key_latest(ops.valid(feed_new_lines(spark, root)))
+    return key_latest(feed_records(spark, root, "modified_at", "key", "value"))
 
 
 FEED_KEY_LATEST_SQL = f"""WITH {_RULES_SQL}
@@ -495,7 +505,7 @@ FROM records WHERE is_new AND reason IS NULL GROUP BY key
 
 def stream_watch_key_table(spark: SparkSession, root: str, key: str = ops.WATCHED_KEY) -> DataFrame:
     """Every valid record of the watched key (exact text)."""
-    recs = ops.valid(feed_new_lines(spark, root)).where(F.col("key") == key)
+    recs = feed_records(spark, root, "key", "value").where(F.col("key") == key)
     return recs.select("tick", "file_name", "line_no", "value")
 
 
@@ -541,12 +551,12 @@ def publish(valid_records: DataFrame, out: str) -> DataFrame:
 def publish_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid new records written back as canonical text lines under ``out/tick=<k>/``, then read back."""
     out = out or output_folder(spark, "publish_feed", root)
-    return publish(ops.valid(feed_new_lines(spark, root)), out)
+    return publish(feed_records(spark, root, "key", "category", "value"), out)
 
 
 def category_keyed_records(spark: SparkSession, root: str) -> DataFrame:
     """Every valid new record keyed by its category, the record kept whole (flattened beside its key)."""
-    recs = ops.valid(feed_new_lines(spark, root)).select("tick", "file_name", "line_no", "key", "category", "value")
+    recs = feed_records(spark, root, "key", "category", "value").select("tick", "file_name", "line_no", "key", "category", "value")
     return keyed.key_by(recs, "category").select("group_key", "record.*")
 
 
@@ -564,7 +574,7 @@ def feed_key_profiles(spark: SparkSession, root: str) -> DataFrame:
     Records are first reduced to a row per key, tick and category, which bounds what a hot key gathers.
     """
     record = F.struct("modified_at", "file_name", "line_no", "tick", "category", "value")
-    cells = ops.valid(feed_new_lines(spark, root)).groupBy("key", "tick", "category").agg(F.count("*").alias("n"), F.max(record).alias("last"))
+    cells = feed_records(spark, root, "modified_at", "key", "category", "value").groupBy("key", "tick", "category").agg(F.count("*").alias("n"), F.max(record).alias("last"))
     latest = cells.groupBy("key").agg(F.max("last").alias("last")).select("key", F.struct("last.tick", "last.category", "last.value").alias("latest"))
     categories = cells.groupBy("key", "category").agg(F.sum("n").alias("n")).groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("by_category"))
     active = cells.groupBy("key", "tick").agg(F.sum("n").alias("n")).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("tick", "n"))).alias("by_tick"))
