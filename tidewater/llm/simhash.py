@@ -2,7 +2,7 @@
 
 Candidates come from bit counts. A fingerprint is cut into segments and mapped to the vector of their bit
 counts; the Manhattan distance of two such vectors never exceeds the number of differing bits. The segments
-form seven groups, so two fingerprints within four bits agree on the counts of at least three: each choice of three
+form six groups, so two fingerprints within four bits agree on the counts of at least two: each choice of two
 groups is a grid whose cells are compared on their own. Within a cell, pairs whose count vectors lie too far apart
 are passed over and the rest are compared bit by bit.
 """
@@ -22,7 +22,8 @@ from tidewater.llm.shared import stored
 from tidewater.sources.tables import read_table
 
 SEED = 42
-AGREE = 3  # groups of segments whose counts make a cell
+AGREE = 2  # groups of segments whose counts make a cell
+FEW = 16  # fingerprints of a cell that is compared together with others
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -91,12 +92,30 @@ def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.n
     return np.concatenate(left), np.concatenate(right)
 
 
+def _near_in_few(cells: list[np.ndarray], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints within ``max_bits`` of another of their cell. All cells are compared at once: each fingerprint with the
+    one after it, then with the next but one, and so on."""
+    prints = np.concatenate(cells)
+    cell = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    left, right = [], []
+    for k in range(1, max(map(len, cells))):
+        a, b = prints[:-k], prints[k:]
+        close = (cell[:-k] == cell[k:]) & (np.bitwise_count(a.view(np.uint64) ^ b.view(np.uint64)) <= max_bits)
+        left.append(a[close])
+        right.append(b[close])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def links(prints: DataFrame, max_bits: int, tile_size: int = 4096) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints ``fp`` within ``max_bits`` of each other in chains."""
 
     def compare(batches):
         for batch in batches:
-            for a, b in zip(batch["a_fp"], batch["b_fp"]):
+            few = batch["b_fp"].isna() & (batch["a_fp"].map(len) <= FEW) & (batch["a_fp"].map(len) > 1)
+            if few.any():
+                a, b = _near_in_few([np.asarray(c, np.int64) for c in batch["a_fp"][few]], max_bits)
+                yield pd.DataFrame({"a": a, "b": b})
+            for a, b in zip(batch["a_fp"][~few], batch["b_fp"][~few]):
                 a = np.asarray(a, np.int64)
                 both = a if b is None else np.concatenate([a, np.asarray(b, np.int64)])
                 other = a if b is None else both[len(a) :]
