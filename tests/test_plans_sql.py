@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import accounts, feed, geometry, glossary, pairs
+from tidewater.plans import accounts, feed, geometry, glossary, pairs, statement
 
 CASES = [
     (pairs.sequence_slices, pairs.SEQUENCE_SLICES_SQL),
@@ -60,6 +60,7 @@ CASES = [
     (feed.stream_new_files_table, feed.STREAM_NEW_FILES_SQL),
     (feed.category_keyed_records, feed.CATEGORY_KEYED_RECORDS_SQL),
     (feed.feed_relanded_files, feed.FEED_RELANDED_FILES_SQL),
+    (statement.feed_statement, statement.FEED_STATEMENT_SQL),
 ]
 
 

@@ -400,3 +400,23 @@ def test_sessions_start_from_history_and_end_when_keys_fall_idle(spark, tmp_path
     assert found(key_sessions(spark, src(), f"{root}/out", f"{root}/ck", recover=True)) == sorted([*want, *last])
     held = spark.read.format("statestore").option("path", f"{root}/ck").option("stateVarName", OPEN).load()
     assert {r.key.key for r in held.collect()} == {"a", "b"}  # c fell idle
+
+
+def test_category_history_joins_up_over_slots_batches_and_restarts(spark, tmp_path):
+    root = str(tmp_path)
+    files = [
+        ("a.txt", 1.0, ["k,SMALL,1", "k,LARGE,1", "other,HUGE,1"]),
+        ("b.txt", 70.0, ["k,LARGE,2"]),
+        ("c.txt", 200.0, ["k,HUGE,3", "k,bad,3"]),
+        ("d.txt", 201.0, ["k,HUGE,3"]),
+        ("e.txt", 400.0, ["k,SMALL,4"]),
+        ("late.txt", 130.0, ["k,SMALL,5"]),
+    ]
+    src = FeedSource(landing=land(root, files[:3]), names_from=root, start_us=START, files_per_trigger=1)
+    feed_jobs.key_category_history(spark, src, f"{root}/out", f"{root}/ck")
+    land(root, files[3:])
+    history = feed_jobs.key_category_history(spark, src, f"{root}/out", f"{root}/ck", recover=True)
+    second = lambda at: ((F.unix_micros(at) - START) / MICROS).cast("int").alias(at)
+    got = sorted(tuple(r) for r in history.where("key = 'k'").select(second("valid_from"), second("valid_to"), "category").collect())
+    assert got == [(1, 130, "LARGE"), (130, 200, "SMALL"), (200, 400, "HUGE"), (400, None, "SMALL")]
+    assert history.where("key = 'other' AND valid_to IS NULL").count() == 1

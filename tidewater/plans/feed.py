@@ -593,16 +593,28 @@ def file_contents(lines: DataFrame, range_lines: int = 4096) -> DataFrame:
     return parts.groupBy("file_name").agg(digest("part", "content"), F.min("modified_at").alias("modified_at"), F.sum("n_lines").alias("n_lines"))
 
 
-def feed_relanded_files(spark: SparkSession, root: str) -> DataFrame:
-    """Landed files whose lines repeat a whole earlier file under another name, with the first such file."""
-    files = file_contents(ops.distinct_lines(feed_table(spark, root)))
+def sent_again(files: DataFrame) -> DataFrame:
+    """Those of ``files`` (see ``file_contents``) that repeat a whole earlier file, with the first such file."""
     originals = files.groupBy("content").agg(F.min(F.struct("modified_at", "file_name")).alias("original"), F.count("*").alias("copies"))
     again = files.join(originals.where("copies > 1"), "content").where("file_name != original.file_name")
     return again.select("file_name", F.col("original.file_name").alias("original_file"), "n_lines")
 
 
+def feed_relanded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose lines repeat a whole earlier file under another name, with the first such file."""
+    return sent_again(file_contents(ops.distinct_lines(feed_table(spark, root))))
+
+
 FEED_RELANDED_FILES_SQL = """WITH lines AS (SELECT DISTINCT file_name, modified_at, line_no, line FROM feed_lines),
 files AS (SELECT file_name, min(modified_at) AS m, count(*) AS n_lines, list((line_no, line) ORDER BY line_no) AS content FROM lines GROUP BY file_name),
 ranked AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY m, file_name) AS original_file FROM files)
 SELECT file_name, original_file, n_lines FROM ranked WHERE file_name <> original_file
 """
+
+
+FEED_KEY_CATEGORY_HISTORY_SQL = f"""WITH {_RULES_SQL},
+settings AS (SELECT key, modified_at, arg_max(category, (file_name, line_no)) AS category FROM records WHERE is_new AND reason IS NULL GROUP BY key, modified_at),
+compared AS (SELECT *, lag(category) OVER (PARTITION BY key ORDER BY modified_at) AS before FROM settings)
+SELECT key, category, modified_at AS valid_from, lead(modified_at) OVER (PARTITION BY key ORDER BY modified_at) AS valid_to
+FROM compared WHERE before IS DISTINCT FROM category
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import feed as ops
 from tidewater.operators import ticks
+from tidewater.operators.history import value_history
 from tidewater.plans import feed as plans
 from tidewater.session import path_exists
 from tidewater.sources.landed import landed_lines, landed_rows, number_lines
@@ -144,8 +145,9 @@ def tick_partials(
     checkpoint: str,
     name: str,
     recover: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Run ``partial`` on every micro-batch and keep its rows; returns all of them.
+    """Run ``partial`` on every micro-batch and keep its rows; returns all of them. It gets line numbers if ``numbered``.
 
     ``partial`` turns a batch of lines into per-tick partial aggregates (counts, sums) that the caller
     merges by summing. Nothing is held in state between batches, so a tick whose files arrive in two
@@ -155,7 +157,7 @@ def tick_partials(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), out, batch_id)
 
-    _run(spark, src.lines(spark), handle, checkpoint, name, recover, src=src, numbered=False)
+    _run(spark, src.lines(spark), handle, checkpoint, name, recover, src=src, numbered=numbered)
     return read_batches(spark, out, schema + ", batch_id long").drop("batch_id")
 
 
@@ -400,6 +402,22 @@ def key_totals_from_history(spark: SparkSession, src: FeedSource, out: str, chec
     return both.groupBy("key").agg(n(0).alias("n_history"), n(1).alias("n_live"), F.sum("total").cast("long").alias("total"))
 
 
+def key_category_history(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
+    """Which category each key had from when until when: key, category, valid_from, valid_to.
+
+    A micro-batch adds what it set each key to, one row per key and arrival time, in a folder of its own that a replay
+    replaces. The stretches are joined up when the history is read, so files may land in any order.
+    """
+
+    def settings(lines: DataFrame) -> DataFrame:
+        return ops.valid(lines).groupBy("key", "modified_at").agg(F.max(F.struct("file_name", "line_no", "category")).alias("last"))
+
+    schema = "key string, modified_at timestamp, last struct<file_name: string, line_no: int, category: string>"
+    parts = tick_partials(spark, src, settings, schema, out, checkpoint, "key_category_history", recover, numbered=True)
+    latest = parts.groupBy(F.col("key"), F.col("modified_at").alias("valid_from")).agg(F.max("last").alias("last"))
+    return value_history(latest.select("key", "valid_from", "last.category"), "category")
+
+
 # ---------------------------------------------------------------- user callback
 
 BatchCallback = Callable[[DataFrame, object, int], None]
