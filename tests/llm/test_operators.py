@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -288,6 +289,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("a stone").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 20 == 0).cast("int").alias("toxic"))
+    seen = []
+    train = toxicity.train
+
+    def counted(shares, totals):
+        seen.append((shares.count(), totals.tolist()))
+        return train(shares, totals, min_steps=1, epochs=1)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "train", counted)
+        toxicity.fit(docs, labels, min_per_language=10_000)
+    usable = docs.where(~toxicity.held_out()).count()
+    assert seen[0][0] == sum(seen[0][1]) == usable > 20_000
+
+
 def test_shortage_goes_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     got = mixing.budgets(tokens, mixing.Mixture(weights={p: 1.0 for p in [("a",), ("b",), *tokens]}, share=0.5, epochs=1))
