@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.lines import with_parsed
+from tidewater.operators.spread import dealt
 from tidewater.operators.ticks import tick_of
 
 LINE_ID = ["file_name", "line_no"]
@@ -25,18 +26,21 @@ def record_order() -> Column:
     return F.struct(*[F.col(c) for c in RECORD_ORDER])
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Each (file_name, line_no) once.
 
     Repeated listings of a line are exact copies of the whole row, so a DISTINCT over the selected
     columns removes them. It plans as a hash aggregate with nothing but grouping keys, where keeping the
     first of each group (``dropDuplicates``) would buffer the line text and fall back to sorting the whole
     feed. The selection must include file_name and line_no.
+
+    Listings of a line meet before any is removed, so each task looks through a bounded number of lines. ``rows`` is
+    about how many there are; by default they are counted, which is cheap for a stored table alone.
     """
     missing = set(LINE_ID) - set(df.columns)
     if missing:
         raise ValueError(f"distinct lines need {sorted(missing)}")
-    return df.distinct()
+    return dealt(df, df.count() if rows is None else rows, *LINE_ID).distinct()
 
 
 def arrived_since(df: DataFrame, start_us: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.lines import CATEGORIES, format_line
 from tidewater.operators import feed as ops
 from tidewater.operators import keyed, ticks
+from tidewater.operators.spread import dealt
 from tidewater.session import output_folder
 from tidewater.sources import snapshots
 from tidewater.sources.tables import read_table
@@ -30,6 +31,11 @@ def feed_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEED_LINES, ["file_name", "modified_at", "line_no", "line"])
 
 
+def feed_size(spark: SparkSession, root: str) -> int:
+    """How many rows the table has, as its files' footers say."""
+    return feed_table(spark, root).count()
+
+
 def feed_new_lines(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines of files that arrived after the start, with their tick."""
     return ops.new_lines(feed_table(spark, root), START_US)
@@ -41,7 +47,7 @@ def feed_records(spark: SparkSession, root: str, *fields: str) -> DataFrame:
     Lines are parsed where they are read, so the exchange that removes repeats carries these columns, not the text.
     """
     lines = ops.arrived_since(feed_table(spark, root), START_US).withColumn("tick", ticks.tick_of("modified_at", START_US))
-    return ops.valid(lines).select(*ops.LINE_ID, "tick", *fields).distinct()
+    return ops.distinct_lines(ops.valid(lines).select(*ops.LINE_ID, "tick", *fields), feed_size(spark, root))
 
 
 def feed_new_line_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +61,7 @@ def feed_new_line_ids(spark: SparkSession, root: str) -> DataFrame:
 def parse_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct line of the table (pre-existing files included) parsed strictly; valid records only."""
     lines = read_table(spark, root, FEED_LINES, ["file_name", "line_no", "line"])
-    return ops.valid(lines).select("file_name", "line_no", "key", "category", "value").distinct()
+    return ops.distinct_lines(ops.valid(lines).select("file_name", "line_no", "key", "category", "value"), feed_size(spark, root))
 
 
 # The strict line rules in DuckDB, shared by the expected-result SQL below.
@@ -276,7 +282,7 @@ FROM records WHERE is_new AND reason IS NULL GROUP BY key
 
 def feed_key_count_per_tick(spark: SparkSession, root: str) -> DataFrame:
     """Valid records per tick and item key."""
-    return feed_records(spark, root, "key").groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
+    return dealt(feed_records(spark, root, "key").select("tick", "key"), feed_size(spark, root), "tick", "key").groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 FEED_KEY_COUNT_PER_TICK_SQL = f"""WITH {_RULES_SQL}
@@ -309,7 +315,7 @@ def feed_distinct_keys_approx(spark: SparkSession, root: str, rsd: float = APPRO
 def feed_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Malformed lines per tick and reason."""
     lines = ops.arrived_since(feed_table(spark, root), START_US).withColumn("tick", ticks.tick_of("modified_at", START_US))
-    return ops.rejected(lines).select(*ops.LINE_ID, "tick", "reason").distinct().groupBy("tick", "reason").agg(F.count(F.lit(1)).alias("n"))
+    return ops.distinct_lines(ops.rejected(lines).select(*ops.LINE_ID, "tick", "reason"), feed_size(spark, root)).groupBy("tick", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 FEED_REJECT_COUNTS_SQL = f"""WITH {_RULES_SQL}
@@ -354,9 +360,10 @@ SELECT tick, coalesce(n, 0)::BIGINT AS n_valid, CASE WHEN n > 0 THEN neg::DOUBLE
 def feed_key_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid records per item key over 3-second windows sliding every second.
 
-    Records are first counted per (tick, key), so a window sums at most three counts per key.
+    Records are first counted per (tick, key), so a window sums at most three counts per key. The counts of a key, one
+    per tick at most, meet in one task, which adds up all its windows.
     """
-    per = feed_records(spark, root, "key").groupBy("tick", "key").agg(F.count(F.lit(1)).alias("n"))
+    per = dealt(feed_key_count_per_tick(spark, root), 3 * feed_size(spark, root), "key")
     return ticks.window_totals(per, ["n"], 3, 1, LAST_TICK, ["key"]).select("tick", "key", "n")
 
 
