@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.test_plan_shape import plan_of
 from tidewater.operators import feed as ops
 from tidewater.operators.spread import PARTITION_ROWS, dealt
+from tidewater.plans import feed as plans
 
 
 def test_partitions_follow_the_number_of_rows(spark):
@@ -20,3 +21,9 @@ def test_repeats_are_removed_after_the_lines_are_dealt_out(spark):
     assert once.count() == 3 and once.rdd.getNumPartitions() == 40
     tree = plan_of(once).split("\n\n")[0]
     assert "HashAggregate" in tree and "HashAggregate" not in tree[tree.index("Exchange") :]
+
+
+def test_text_of_files_is_exchanged_once(spark):
+    lines = spark.createDataFrame([("a", None, 1, "x"), ("b", None, 1, "x")], "file_name string, modified_at timestamp, line_no int, line string")
+    tree = plan_of(plans.file_contents(lines)).split("\n\n")[0]
+    assert tree.count("Exchange") == 2  # by ranges of a file, then the ranges' digests by file

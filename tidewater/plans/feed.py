@@ -589,13 +589,16 @@ def feed_key_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_contents(lines: DataFrame, range_lines: int = 4096) -> DataFrame:
-    """Per file: a digest of its numbered lines, its first modified_at and its number of lines.
+    """Per file: a digest of its numbered lines, its first modified_at and its number of lines. Repeated listings of a
+    line count once.
 
     Lines are hashed one by one, then by ranges of ``range_lines`` line numbers, then by file, so that no task
-    gathers a large file's text.
+    gathers a large file's text. The text is exchanged once, by these ranges.
     """
     digest = lambda *columns: F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*columns)))), 256).alias("content")
-    hashed = lines.select("file_name", "modified_at", "line_no", F.sha2("line", 256).alias("line"), F.floor(F.col("line_no") / range_lines).alias("part"))
+    ranges = lines.select("file_name", "modified_at", "line_no", "line", F.floor(F.col("line_no") / range_lines).alias("part"))
+    once = dealt(ranges, lines.count(), "file_name", "part").distinct()
+    hashed = once.withColumn("line", F.sha2("line", 256))
     parts = hashed.groupBy("file_name", "part").agg(digest("line_no", "line"), F.min("modified_at").alias("modified_at"), F.count("*").alias("n_lines"))
     return parts.groupBy("file_name").agg(digest("part", "content"), F.min("modified_at").alias("modified_at"), F.sum("n_lines").alias("n_lines"))
 
@@ -609,7 +612,7 @@ def sent_again(files: DataFrame) -> DataFrame:
 
 def feed_relanded_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files whose lines repeat a whole earlier file under another name, with the first such file."""
-    return sent_again(file_contents(ops.distinct_lines(feed_table(spark, root))))
+    return sent_again(file_contents(feed_table(spark, root)))
 
 
 FEED_RELANDED_FILES_SQL = """WITH lines AS (SELECT DISTINCT file_name, modified_at, line_no, line FROM feed_lines),
