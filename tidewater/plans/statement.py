@@ -37,15 +37,16 @@ def close_feed(lines: DataFrame, out: str) -> str:
     checked on what was written. If they don't add up, or the run fails, readers keep the statement before.
     """
     spark = lines.sparkSession
+    n_rows = lines.count()
 
     def write(folder: str) -> None:
         def stored(df: DataFrame, name: str) -> DataFrame:
             df.write.parquet(f"{folder}/{name}")
             return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-        files = stored(feed.file_contents(ops.distinct_lines(lines)), "files")
+        files = stored(feed.file_contents(lines), "files")
         resends = stored(feed.sent_again(files), "resends")
-        first_sent = lambda parsed, *fields: parsed.select(*ops.LINE_ID, *fields).distinct().join(resends.select("file_name"), "file_name", "left_anti")
+        first_sent = lambda parsed, *fields: ops.distinct_lines(parsed.select(*ops.LINE_ID, *fields), n_rows).join(resends.select("file_name"), "file_name", "left_anti")
         quarantine = stored(first_sent(ops.rejected(lines), "line", "reason"), "quarantine")
         totals = first_sent(ops.valid(lines), "key", "category", "value").groupBy("key", "category")
         statement = stored(totals.agg(F.count("*").alias("n"), F.sum(F.col("value").cast("long")).alias("total")), "statement")
