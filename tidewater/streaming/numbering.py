@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.spread import dealt
+
 
 def ranked(records: DataFrame, key: str) -> DataFrame:
     """Add ``rank``, 1 for the first record of its ``key`` in its file."""
@@ -27,10 +29,12 @@ def _earlier(count: str, window) -> Column:
 
 def numbered(records: DataFrame, files: DataFrame, key: str) -> DataFrame:
     """``records`` with ``n`` in place of ``rank``: a record's number within its key over all ``files``."""
-    ticks = files.groupBy(key, "tick").agg(F.sum("n").alias("n"))
+    n_records, n_files = records.count(), files.count()
+    files = dealt(files, n_files, key, "tick")
+    ticks = dealt(files.groupBy(key, "tick").agg(F.sum("n").alias("n")), n_files, key)
     ticks = ticks.select(key, "tick", _earlier("n", Window.partitionBy(key).orderBy("tick")).alias("__ticks"))
     in_tick = Window.partitionBy(key, "tick").orderBy("modified_at", "file_name")
     offsets = files.select(key, "tick", "file_name", _earlier("n", in_tick).alias("__files")).join(ticks, [key, "tick"])
     offsets = offsets.select(key, "file_name", (F.col("__ticks") + F.col("__files")).alias("__offset"))
     number = (F.col("rank") + F.col("__offset")).cast("long").alias("n")
-    return records.join(offsets, [key, "file_name"]).select(*[c for c in records.columns if c != "rank"], number)
+    return dealt(records, n_records, key, "file_name").join(offsets, [key, "file_name"]).select(*[c for c in records.columns if c != "rank"], number)
