@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import feed as ops
 from tidewater.operators import ticks
 from tidewater.operators.history import value_history
+from tidewater.operators.spread import dealt
 from tidewater.plans import feed as plans
 from tidewater.session import path_exists
 from tidewater.sources.landed import landed_lines, landed_rows, number_lines
@@ -341,7 +342,7 @@ def key_running_peaks(spark: SparkSession, src: FeedSource, out: str, checkpoint
 
     _run(spark, src.lines(spark), handle, checkpoint, "key_running_peaks", recover, src=src, numbered=False)
     reports = read_batches(spark, out, schema + ", batch_id long")
-    return reports.groupBy("tick", "key").agg(F.max("peak").alias("peak"))
+    return dealt(reports.select("tick", "key", "peak"), reports.count(), "tick", "key").groupBy("tick", "key").agg(F.max("peak").alias("peak"))
 
 
 def first_seen_keys(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:
