@@ -415,8 +415,9 @@ def key_category_history(spark: SparkSession, src: FeedSource, out: str, checkpo
 
     schema = "key string, modified_at timestamp, last struct<file_name: string, line_no: int, category: string>"
     parts = tick_partials(spark, src, settings, schema, out, checkpoint, "key_category_history", recover, numbered=True)
-    latest = parts.groupBy(F.col("key"), F.col("modified_at").alias("valid_from")).agg(F.max("last").alias("last"))
-    return value_history(latest.select("key", "valid_from", "last.category"), "category")
+    n_rows = parts.count()
+    latest = dealt(parts, n_rows, "key", "modified_at").groupBy(F.col("key"), F.col("modified_at").alias("valid_from")).agg(F.max("last").alias("last"))
+    return value_history(latest.select("key", "valid_from", "last.category"), "category", n_rows=n_rows)
 
 
 # ---------------------------------------------------------------- user callback
