@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.feed import distinct_lines
+from tidewater.operators.spread import dealt
 from tidewater.plans.feed import feed_table
 from tidewater.session import new_folder
 from tidewater.sources import snapshots
@@ -88,24 +89,28 @@ def archive(lines: DataFrame, out: str, full: int = FULL_LINES) -> None:
         contents = spark.read.schema(CONTENTS).parquet(snapshots.current(spark, out))
     except snapshots.NothingPublished:
         contents = spark.createDataFrame([], CONTENTS)
-    landed = lines.select("file_name", "line_no").distinct().groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    n_rows = lines.count()
+    landed = distinct_lines(lines.select("file_name", "line_no"), n_rows).groupBy("file_name").agg(F.count("*").alias("n_lines"))
     run = uuid.uuid4().hex
 
     def write(folder: str) -> None:
         full_now = F.col("archive_lines") >= full
         assign(new.unionByName(contents.where(~full_now).select("file_name", "n_lines")), full, run).write.parquet(f"{out}/plans/{run}")
         added = spark.read.schema(CONTENTS).parquet(f"{out}/plans/{run}")
-        arrived = distinct_lines(lines.select(*LINES)).join(new.select("file_name"), "file_name", "left_semi")
+        arrived = dealt(lines.select(*LINES), n_rows, "file_name")
         if not contents.isEmpty():
-            arrived = arrived.unionByName(_stored(spark, out, contents.where(~full_now)).select(*LINES))
+            arrived = arrived.join(new.select("file_name"), "file_name", "left_semi").unionByName(_stored(spark, out, contents.where(~full_now)).select(*LINES))
         packed = arrived.join(added.select("file_name", "archive"), "file_name")
-        # All lines of an archive file reach one task, which writes it as one file.
-        packed.repartition("archive").write.partitionBy("archive").parquet(f"{out}/files/run={run}")
+        # All lines of an archive file reach one task, which removes repeats and writes it as one file.
+        dealt(packed, n_rows, "archive").distinct().write.partitionBy("archive").parquet(f"{out}/files/run={run}")
         contents.where(full_now).unionByName(added).write.parquet(folder)
 
-    new = landed.join(contents, "file_name", "left_anti")
-    if not new.isEmpty():
-        snapshots.publish(spark, out, write)
+    new = landed.join(contents, "file_name", "left_anti").persist()  # a row per file, used by every step
+    try:
+        if not new.isEmpty():
+            snapshots.publish(spark, out, write)
+    finally:
+        new.unpersist()
 
 
 def _stored(spark: SparkSession, out: str, contents: DataFrame) -> DataFrame:
