@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from tests.test_plan_shape import plan_of
 from tidewater.llm import embeddings, grammar, mixing, packing, repeats, simhash, sketches, toxicity, url_filter, warc
 from tidewater.llm.tokens import WordIds, default_tokenizer, encode
 
@@ -306,6 +308,26 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert seen[0][0] == sum(seen[0][1]) == usable > 20_000
 
 
+def test_toxicity_exchanges_a_text_once(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("a stone "), F.col("id")).alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 20 == 0).cast("int").alias("toxic"))
+    plans = []
+
+    def planned(shares, totals):
+        plans.append((plan_of(shares), shares.rdd.getNumPartitions()))
+        return toxicity.ToxicityModel(*[np.zeros(1)] * 4, 0.0)
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for labels too many to copy to each task
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(toxicity, "train", planned)
+            toxicity.fit(docs, labels, min_per_language=10_000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\s+Input \[\d+\]: \[[^\]]*text#", plans[0][0])) == 1 and plans[0][1] == 1
+
+
 def test_shortage_goes_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     got = mixing.budgets(tokens, mixing.Mixture(weights={p: 1.0 for p in [("a",), ("b",), *tokens]}, share=0.5, epochs=1))
