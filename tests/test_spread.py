@@ -15,6 +15,16 @@ def test_partitions_follow_the_number_of_rows(spark):
     assert spread.groupBy("part").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
 
 
+def test_partitions_of_well_compressed_rows_are_not_joined(spark):
+    parts = spark.sparkContext.defaultParallelism + 2
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * parts))
+    try:
+        assert dealt(spark.range(1000), parts * PARTITION_ROWS, "id").rdd.getNumPartitions() == parts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_repeats_are_removed_after_the_lines_are_dealt_out(spark):
     lines = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("b", 1, None)], "file_name string, line_no int, line string")
     once = ops.distinct_lines(lines, rows=40 * PARTITION_ROWS)

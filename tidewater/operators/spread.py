@@ -18,8 +18,7 @@ def dealt(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     """``df``, of about ``rows`` rows, with rows of equal ``columns`` in one partition.
 
     Grouping or removing repeats by these columns and more then needs no further exchange, and no table of what is
-    grouped is built where the rows are read.
+    grouped is built where the rows are read. The number of partitions is fixed here: left to Spark, small ones are
+    joined by their compressed bytes, and well-compressed rows then make tasks of many times ``PARTITION_ROWS``.
     """
-    needed = math.ceil(rows / PARTITION_ROWS)
-    fewer = needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(*columns) if fewer else df.repartition(needed, *columns)
+    return df.repartition(max(math.ceil(rows / PARTITION_ROWS), df.sparkSession.sparkContext.defaultParallelism), *columns)
