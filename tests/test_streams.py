@@ -108,6 +108,17 @@ def test_running_counts_do_not_depend_on_the_order_of_landing(spark, tmp_path):
     assert found[0] == found[1] and len(found[0]) == 10
 
 
+def test_running_counts_go_on_over_slots_and_keep_one_count_per_key_and_slot(spark, tmp_path):
+    root = str(tmp_path)
+    files = [(f"f{i}.txt", second, ["k,SMALL,1", "k,HUGE,2"]) for i, second in enumerate([1.0, 2.0, 3.0, 25.0, 70.0])]
+    src = FeedSource(landing=land(root, files), names_from=root, start_us=START)
+    feed_jobs.key_running_counts(spark, src, f"{root}/out", f"{root}/ck")
+    assert rows(spark.read.parquet(f"{root}/out/slots"), "key", "slot", "n") == [("k", 0, 6), ("k", 1, 2), ("k", 3, 2)]
+    land(root, [("late.txt", 30.0, ["k,SMALL,3", "other,SMALL,1"])])
+    got = feed_jobs.key_running_counts(spark, src, f"{root}/out", f"{root}/ck", recover=True).where("key = 'k'")
+    assert rows(got, "n", "tick", "line_no") == [(i + 1, tick, i % 2 + 1) for i, tick in enumerate([1, 1, 2, 2, 3, 3, 25, 25])] + [(9, 30, 1), (10, 70, 1), (11, 70, 2)]
+
+
 def test_a_file_cut_into_blocks_has_the_lines_of_one_read_whole(spark, tmp_path):
     from tidewater.sources.landed import landed_lines
 

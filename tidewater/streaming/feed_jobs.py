@@ -304,21 +304,21 @@ def record_running_counts(spark: SparkSession, src: FeedSource, group: str, out:
     """For every valid record, how many valid records of its ``group`` (key or category) there are up to it in record
     order, 1 for the first.
 
-    A micro-batch stores each record's rank within its file, and how many records of each group the file has. What the
-    files before add is summed when the result is read, so the stream keeps no state and the numbers are the same in
-    whatever order files land.
+    A micro-batch stores its records, and how many of each group it has per slot of arrival time. What the slots before
+    add is summed when the result is read, so the stream keeps no state and the numbers are the same in whatever order
+    files land.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = numbering.ranked(ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at"), group).persist()
-        write_batch(ranked.drop("modified_at"), f"{out}/records", batch_id)
-        write_batch(numbering.per_file(ranked, group), f"{out}/files", batch_id)
-        ranked.unpersist()
+        records = ops.valid(batch).select("tick", "file_name", "line_no", group, "modified_at").persist()
+        write_batch(records, f"{out}/records", batch_id)
+        write_batch(numbering.per_slot(records, group), f"{out}/slots", batch_id)
+        records.unpersist()
 
     _run(spark, src.lines(spark), handle, checkpoint, f"running_counts_{group}", recover, src=src)
-    records = read_batches(spark, f"{out}/records", f"tick int, file_name string, line_no int, {group} string, rank long, batch_id long")
-    files = read_batches(spark, f"{out}/files", f"{group} string, tick int, modified_at timestamp, file_name string, n long, batch_id long")
-    return numbering.numbered(records.drop("batch_id"), files.drop("batch_id"), group)
+    records = read_batches(spark, f"{out}/records", f"tick int, file_name string, line_no int, {group} string, modified_at timestamp, batch_id long")
+    counts = read_batches(spark, f"{out}/slots", f"{group} string, slot int, n long, batch_id long")
+    return numbering.numbered(records.drop("batch_id"), counts.drop("batch_id"), group)
 
 
 def key_running_counts(spark: SparkSession, src: FeedSource, out: str, checkpoint: str, recover: bool = False) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Number records within their key in record order, from ranks within files and counts per file.
+"""Number records within their key in record order, from counts per key and slot of arrival time.
 
-No task holds a whole key, however busy: records are ranked within their key and file, files are offset within their key
-and tick, and ticks within their key. Ticks follow the arrival time, and within a file all records share it, so this is
-record order.
+No task holds a whole key, however busy: records are numbered within their key and slot, and slots are offset within
+their key. A slot is a run of ticks, which follow the arrival time, so this is record order.
 """
 
 from __future__ import annotations
@@ -10,31 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.feed import RECORD_ORDER
 from tidewater.operators.spread import dealt
 
+# Longer slots leave fewer counts to keep, shorter ones fewer records of a busy key to sort at once.
+SLOT_TICKS = 20
 
-def ranked(records: DataFrame, key: str) -> DataFrame:
-    """Add ``rank``, 1 for the first record of its ``key`` in its file."""
-    return records.withColumn("rank", F.row_number().over(Window.partitionBy(key, "file_name").orderBy("line_no")).cast("long"))
 
+def _slot() -> Column:
+    return F.floor(F.col("tick") / SLOT_TICKS).cast("int").alias("slot")
 
-def per_file(records: DataFrame, key: str) -> DataFrame:
-    """How many records of each key a file has."""
-    return records.groupBy(key, "tick", "modified_at", "file_name").agg(F.count("*").alias("n"))
 
+def per_slot(records: DataFrame, key: str) -> DataFrame:
+    """How many records of each key a slot has."""
+    return records.groupBy(key, _slot()).agg(F.count("*").alias("n"))
 
-def _earlier(count: str, window) -> Column:
-    return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
+def numbered(records: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """``records`` with ``n`` in place of ``modified_at``: a record's number within its key.
 
-def numbered(records: DataFrame, files: DataFrame, key: str) -> DataFrame:
-    """``records`` with ``n`` in place of ``rank``: a record's number within its key over all ``files``."""
-    n_records, n_files = records.count(), files.count()
-    files = dealt(files, n_files, key, "tick")
-    ticks = dealt(files.groupBy(key, "tick").agg(F.sum("n").alias("n")), n_files, key)
-    ticks = ticks.select(key, "tick", _earlier("n", Window.partitionBy(key).orderBy("tick")).alias("__ticks"))
-    in_tick = Window.partitionBy(key, "tick").orderBy("modified_at", "file_name")
-    offsets = files.select(key, "tick", "file_name", _earlier("n", in_tick).alias("__files")).join(ticks, [key, "tick"])
-    offsets = offsets.select(key, "file_name", (F.col("__ticks") + F.col("__files")).alias("__offset"))
-    number = (F.col("rank") + F.col("__offset")).cast("long").alias("n")
-    return dealt(records, n_records, key, "file_name").join(offsets, [key, "file_name"]).select(*[c for c in records.columns if c != "rank"], number)
+    ``counts`` are those of ``per_slot``; a key and slot may have several, which add up.
+    """
+    slots = dealt(counts, counts.count(), key).groupBy(key, "slot").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slots.select(key, "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__offset"))
+    in_slot = Window.partitionBy(key, "slot").orderBy(*RECORD_ORDER)
+    ranked = dealt(records.select("*", _slot()), records.count(), key, "slot").withColumn("__rank", F.row_number().over(in_slot))
+    number = (F.col("__rank") + F.col("__offset")).cast("long").alias("n")
+    return ranked.join(offsets, [key, "slot"]).select(*[c for c in records.columns if c != "modified_at"], number)
