@@ -413,6 +413,18 @@ def test_sessions_start_from_history_and_end_when_keys_fall_idle(spark, tmp_path
     assert {r.key.key for r in held.collect()} == {"a", "b"}  # c fell idle
 
 
+def test_a_task_sends_each_session_of_a_key_to_its_state_once():
+    import pandas as pd
+    from tidewater.streaming.sessions import span_fold
+
+    second = lambda at: pd.DataFrame({"key": ["a", "b"], "started": [at, at], "ended": [at, at], "n": [1, 1], "total": [at, -1]})
+    at = [*range(50, 100), *range(50), *range(200, 210)]  # the pause before 200 is over the gap
+    want = [("a", 0, 99, 100, sum(range(100))), ("a", 200, 209, 10, sum(range(200, 210))), ("b", 0, 99, 100, -100), ("b", 200, 209, 10, -10)]
+    for most_rows in (500_000, 20):
+        spans = pd.concat(span_fold(100, most_rows)(second(t) for t in at))
+        assert sorted(spans.itertuples(index=False, name=None)) == want
+
+
 def test_category_history_joins_up_over_slots_batches_and_restarts(spark, tmp_path):
     root = str(tmp_path)
     files = [
