@@ -166,6 +166,14 @@ def test_repeated_bytes_as_by_brute_force(spark, length):
     assert repeats.remove_repeats(table.where("doc_id < 0"), length).count() == 0
 
 
+def test_key_ranges_of_the_repeat_search_are_equally_full():
+    data = np.random.default_rng(8).integers(97, 123, 1 << 18).astype(np.uint8)
+    start, strings, anchor, whole = repeats.stretches(data, np.ones(len(data) - 399, bool), 400, 250)
+    rows = repeats._runs(0, [(np.zeros(len(start), np.int64), start, strings, anchor, whole)], 8, False)
+    keys = [len(shared) for shared in rows["shared"][1:]]
+    assert len(keys) == 8 and max(keys) < 1.5 * sum(keys) / 8
+
+
 def test_planted_passages_go_if_they_are_long_enough(spark):
     """Passages of over 50 words, each in two documents of its own: those of 400 bytes or more go, all of the rest stays."""
     words = lambda n: " ".join("".join(RNG.choice(list("abcdefghijklmnop"), RNG.integers(2, 12))) for _ in range(n))
